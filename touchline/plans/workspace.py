@@ -1,0 +1,32 @@
+"""Where jobs that write (archives, marts, streaming state) keep their files.
+
+Files go under the session's ``spark.checkpoint.dir`` -- on a cluster a shared,
+fault-tolerant folder -- in a fresh sub-folder per run, so runs never collide and
+nothing outside the run's own folder is touched.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; an error when the session names none."""
+    root = spark.conf.get(CHECKPOINT_DIR, None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a Connect session has no SparkContext
+            root = None
+    if not root:
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a shared folder for job outputs and streaming state")
+    return root.rstrip("/")
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the checkpoint folder."""
+    return f"{checkpoint_root(spark)}/touchline/{job}-{uuid.uuid4().hex}"
