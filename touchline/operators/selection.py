@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TEXT_RANK = "text_rank"
+TEXT_HASH = "text_hash"
 
 # Row cap under which the set of paths that carry several texts is broadcast.
 # Above it the joins fall back to ordinary shuffle joins.
@@ -59,7 +60,9 @@ def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Data
     return df.withColumn(rn, F.row_number().over(window)).filter(F.col(rn) == 1).drop(rn)
 
 
-def with_text_rank(raw: DataFrame, max_broadcast_rows: int = COLLISION_BROADCAST_ROWS) -> DataFrame:
+def with_text_rank(
+    raw: DataFrame, max_broadcast_rows: int = COLLISION_BROADCAST_ROWS, keep_hash: bool = False
+) -> DataFrame:
     """Add ``text_rank`` to raw rows (columns ``source_file``, ``snapshot_at``, ``raw_data``).
 
     1. Hash every text and count distinct hashes per (source_file, snapshot_at);
@@ -69,12 +72,14 @@ def with_text_rank(raw: DataFrame, max_broadcast_rows: int = COLLISION_BROADCAST
     3. Attach the rank to every raw row by (path, time, hash); 1 elsewhere.
 
     The set of colliding paths is counted before it is broadcast; beyond
-    ``max_broadcast_rows`` the joins are left to the planner.
+    ``max_broadcast_rows`` the joins are left to the planner.  With ``keep_hash``
+    the SHA-256 of each text is kept as ``text_hash``.
     """
     if TEXT_RANK in raw.columns:
         return raw
     keys = ["source_file", "snapshot_at"]
     hashed = raw.withColumn("__text_hash", F.sha2(F.col("raw_data"), 256))
+    hash_out = TEXT_HASH if keep_hash else None
     colliding = (
         hashed.select(*keys, "__text_hash")
         .groupBy(*keys)
@@ -98,5 +103,6 @@ def with_text_rank(raw: DataFrame, max_broadcast_rows: int = COLLISION_BROADCAST
     return (
         hashed.join(ranked_side, [*keys, "__text_hash"], "left")
         .withColumn(TEXT_RANK, F.coalesce(F.col(TEXT_RANK), F.lit(1)))
+        .withColumnRenamed("__text_hash", hash_out or "__text_hash")
         .drop("__text_hash")
     )

@@ -9,8 +9,9 @@ late never overwrite a better row, and re-applying a batch changes nothing.
 Versions are folders ``v=<batch id>``; a version becomes current once its id is
 appended to a small commit log.  A replayed batch rewrites its own version from
 the last committed one, so a crash between the two steps is harmless.  The order
-ends in the document text, kept as a hidden column of the stored rows, so the
-choice among texts stored under one path is exact across batches too.
+ends in the document text; rows keep only a hash of it and the referenced texts
+are stored once each, so the choice among texts stored under one path is exact
+across batches too without any row carrying a whole document.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import staging
-from touchline.operators.selection import TEXT_RANK, top_one, with_text_rank
-from touchline.sources.raw import RAW_SCHEMA
+from touchline.operators.selection import TEXT_HASH, TEXT_RANK, top_one, with_text_rank
+from touchline.sources.raw import RAW_COLUMNS, RAW_SCHEMA
 from touchline.streaming.sources import raw_stream, run_to_completion
 
 LOG_SCHEMA = "version long"
@@ -46,27 +47,23 @@ def _lineage(text: Column) -> list[Column]:
     ]
 
 
-def _by_text() -> Column:
-    return F.col("raw_data").desc_nulls_last()
-
-
 def _by_text_rank() -> Column:
     return F.col(TEXT_RANK).asc_nulls_last()
 
 
-def team_order(text: Column | None = None) -> list[Column]:
+def team_order(text: Column) -> list[Column]:
     """Each team's own latest row first (NULL update, points, goal difference sort first)."""
     return [
         F.col("updated_at").desc_nulls_first(),
         F.col("points").desc_nulls_first(),
         F.col("goals_diff").desc_nulls_first(),
-        *_lineage(_by_text() if text is None else text),
+        *_lineage(text),
     ]
 
 
-def fixture_order(text: Column | None = None) -> list[Column]:
+def fixture_order(text: Column) -> list[Column]:
     """Most recently fetched version of a fixture first."""
-    return _lineage(_by_text() if text is None else text)
+    return _lineage(text)
 
 
 SPECS = {
@@ -84,35 +81,46 @@ def _committed(spark: SparkSession, state: str, before: int | None = None) -> in
 
 
 def read_state(spark: SparkSession, state: str) -> DataFrame | None:
-    """The current stored table (with its hidden ``raw_data`` column), or None before the first batch."""
+    """The current stored rows (with hidden ``text_hash``), or None before the first batch."""
     version = _committed(spark, state)
-    return None if version is None else spark.read.parquet(f"{state}/v={version}")
-
-
-def _candidates(batch: DataFrame, kind: str) -> DataFrame:
-    """One row per key from a batch of raw rows, carrying the winner's document text."""
-    stage, key, columns, order, drop_null_key = SPECS[kind]
-    ranked = with_text_rank(batch)
-    staged = stage(ranked)
-    if drop_null_key:
-        staged = staged.filter(F.col(key).isNotNull())
-    winners = top_one(staged, [key], order(_by_text_rank()))
-    texts = ranked.select("source_file", "snapshot_at", TEXT_RANK, "raw_data").dropDuplicates(
-        ["source_file", "snapshot_at", TEXT_RANK]
-    )
-    return winners.join(texts, ["source_file", "snapshot_at", TEXT_RANK]).select(*columns, "raw_data")
+    return None if version is None else spark.read.parquet(f"{state}/v={version}/rows")
 
 
 def _merge_batch(spark: SparkSession, state: str, kind: str):
-    _, key, columns, order, _ = SPECS[kind]
+    """Merge one micro-batch into the stored rows.
+
+    The stored rows keep a hash of their document; the texts themselves are kept
+    once per referenced document in ``docs``.  Texts of the batch and of the
+    referenced documents are ranked together (only paths carrying several texts
+    are actually compared), so the text tie-break is exact across batches while
+    no row carries a document.
+    """
+    stage, key, columns, order, drop_null_key = SPECS[kind]
+    doc_key = ["source_file", "snapshot_at", TEXT_HASH]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        candidates = _candidates(batch, kind)
         previous = _committed(spark, state, before=batch_id)
+        texts = batch.select(*RAW_COLUMNS, F.lit(True).alias("__batch"))
         if previous is not None:
-            candidates = candidates.unionByName(spark.read.parquet(f"{state}/v={previous}"))
-        merged = top_one(candidates, [key], order())
-        merged.write.mode("overwrite").parquet(f"{state}/v={batch_id}")
+            stored_docs = spark.read.parquet(f"{state}/v={previous}/docs")
+            texts = texts.unionByName(stored_docs.select(*RAW_COLUMNS, F.lit(False).alias("__batch")))
+        ranked = with_text_rank(texts, keep_hash=True).persist()
+        try:
+            ranks = ranked.select(*doc_key, TEXT_RANK).dropDuplicates(doc_key)
+            staged = stage(ranked.filter(F.col("__batch")))
+            if drop_null_key:
+                staged = staged.filter(F.col(key).isNotNull())
+            candidates = top_one(staged, [key], order(_by_text_rank())).select(*columns, TEXT_HASH, TEXT_RANK)
+            if previous is not None:
+                stored = spark.read.parquet(f"{state}/v={previous}/rows").join(ranks, doc_key, "left")
+                candidates = candidates.unionByName(stored.select(*columns, TEXT_HASH, TEXT_RANK))
+            rows = top_one(candidates, [key], order(_by_text_rank())).drop(TEXT_RANK)
+            rows.write.mode("overwrite").parquet(f"{state}/v={batch_id}/rows")
+            written = spark.read.parquet(f"{state}/v={batch_id}/rows").select(*doc_key).distinct()
+            docs = ranked.select(*RAW_COLUMNS, TEXT_HASH).join(written, doc_key, "left_semi")
+            docs.dropDuplicates(doc_key).write.mode("overwrite").parquet(f"{state}/v={batch_id}/docs")
+        finally:
+            ranked.unpersist()
         spark.createDataFrame([(batch_id,)], LOG_SCHEMA).write.mode("append").parquet(f"{state}/_log")
 
     return merge
