@@ -6,10 +6,15 @@ returns what it stored, read back from storage.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-from touchline.plans import refresh
+from touchline.operators import outcome, ratings
+from touchline.plans import jobs, refresh
 from touchline.plans.jobs import COMPETITION, LOADED_AT
 from touchline.plans.workspace import new_run_dir
 from touchline.sources import raw as R
@@ -115,3 +120,53 @@ def streaming_error_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine.quarantined(spark, f"{run}/quarantine")
 
 
+
+
+# ---------------------------------------------------------------- outcome model and ratings
+# Fixtures kicking off before this instant train the model; the rest test it.
+TRAIN_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
+RATING_ITERATIONS = 30
+RATING_PERSIST_EVERY = 5
+
+
+def _examples(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """Labelled examples, written once to the run folder so training passes read them cheaply."""
+    path = f"{run}/examples"
+    outcome.labelled_examples(
+        jobs.fixture_latest_state(spark, root), jobs.stage_standings(spark, root)
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _trained(spark: SparkSession, examples: DataFrame, run: str) -> PipelineModel:
+    model = outcome.train(examples.filter(F.col("fixture_date") < F.lit(TRAIN_BEFORE)))
+    model.write().overwrite().save(f"{run}/model")
+    return PipelineModel.load(f"{run}/model")
+
+
+def outcome_model_training(spark: SparkSession, root: str) -> DataFrame:
+    """Train on fixtures before the split instant, save the model, report both splits."""
+    run = new_run_dir(spark, "outcome_model_training")
+    examples = _examples(spark, root, run)
+    return outcome.evaluate(_trained(spark, examples, run), examples, TRAIN_BEFORE)
+
+
+def outcome_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Score every distinct unplayed match with the saved outcome model."""
+    run = new_run_dir(spark, "outcome_probabilities")
+    model = _trained(spark, _examples(spark, root, run), run)
+    return outcome.score_unplayed(model, jobs.unplayed_fixtures(spark, root), jobs.stage_standings(spark, root))
+
+
+def team_strength_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Iterative least-squares strength ratings per league, season and team."""
+    run = new_run_dir(spark, "team_strength_ratings")
+
+    def materialise(df: DataFrame, label: str) -> DataFrame:
+        path = f"{run}/{label}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return ratings.strength_ratings(
+        jobs.fixture_latest_state(spark, root), RATING_ITERATIONS, RATING_PERSIST_EVERY, materialise
+    )
