@@ -6,14 +6,14 @@ returns what it stored, read back from storage.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from touchline.operators import outcome, ratings
+from touchline.operators import outcome, ratings, reports
 from touchline.plans import jobs, refresh
 from touchline.plans.jobs import COMPETITION, LOADED_AT
 from touchline.plans.workspace import new_run_dir
@@ -22,6 +22,10 @@ from touchline.sources import snapshots
 from touchline.streaming import load, quarantine, staging as streaming_staging, upserts
 
 
+# Day from which the upcoming-matches report lists fixtures (fixed so reports are reproducible).
+REPORT_DAY = date(2025, 6, 1)
+
+
 def _landing(root: str, names=R.RAW_TABLES) -> dict[str, str]:
     return {name: R.table_path(root, name) for name in names}
 
@@ -64,6 +68,22 @@ def ppg_ranking(spark: SparkSession, root: str) -> DataFrame:
     return refresh.ppg_ranking(spark, root, new_run_dir(spark, "ppg_ranking"), COMPETITION, LOADED_AT)
 
 
+def league_table(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's league table, read from the stored team mart, by the feed's rank."""
+    mart = refresh.stored_team_mart(spark, root, new_run_dir(spark, "league_table"), COMPETITION, LOADED_AT)
+    return reports.league_table(mart)
+
+
+def upcoming_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's upcoming matches from the stored prediction mart, from the report day on."""
+    run = new_run_dir(spark, "upcoming_matches")
+    models = refresh.publish_models(
+        spark, R.read_raw(spark, root, R.STANDINGS), R.read_raw(spark, root, R.FIXTURES),
+        f"{run}/marts", COMPETITION, LOADED_AT,
+    )
+    return reports.upcoming_matches(models[refresh.MART_PREDICTIONS], REPORT_DAY)
+
+
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily refresh twice over the same landing; the second run must change nothing."""
     run = new_run_dir(spark, "daily_refresh")
