@@ -132,7 +132,15 @@ SELECT m.competition_name, m.max_updated_at,
      AND s.updated_at = m.max_updated_at) AS teams_at_max
 FROM m"""
 
-_PPG = "round(points::DECIMAL(38,0) / NULLIF(played, 0)::DECIMAL(38,0), 2)::DECIMAL(15,2)"
+def _half_up_2(n: str, d: str, width: int) -> str:
+    """n / d to 2 places, half away from zero, in integer arithmetic; NULL when d is 0 or NULL."""
+    return (
+        f"CASE WHEN ({d}) > 0 THEN ((sign({n}) * ((200 * abs({n})::HUGEINT + ({d})) // (2 * ({d}))))"
+        f"::DECIMAL(38,0) * 0.01::DECIMAL(3,2))::DECIMAL({width},2) END"
+    )
+
+
+_PPG = _half_up_2("points", "played", 15)
 
 TEAM_PERFORMANCE_SQL = f"""
 WITH s AS (SELECT * FROM ({STAGED_STANDINGS}) WHERE competition_name = 'Premier Division'),
@@ -341,6 +349,234 @@ UNION ALL SELECT 'completed_without_goals', count(*) FILTER (WHERE status_short
 UNION ALL SELECT 'unplayed_with_goals', count(*) FILTER (WHERE status_short IN ('NS', 'TBD', 'PST', 'CANC')
   AND (home_goals IS NOT NULL OR away_goals IS NOT NULL)) FROM f"""
 
+_ACCEPTED = f"(doc IS NOT NULL AND NOT {_errors_present('doc')})"
+_DATASET = "NULLIF(regexp_extract(source_file, '([^/]+)/[^/]*$', 1), '')"
+
+STANDINGS_HEADERS_SQL = f"""
+SELECT source_file, snapshot_at, {_str('doc', '$.parameters.league')} AS league_id,
+  {_str('doc', '$.parameters.season')} AS season, {_str('doc', '$.response[0].league.country')} AS country,
+  {_str('doc', '$.response[0].league.name')} AS competition_name,
+  {_int('doc', '$.response[0].league.season')} AS competition_season,
+  CAST(CASE WHEN json_type(json_extract(doc, '$.response[0].league.standings')) = 'ARRAY'
+    THEN json_array_length(json_extract(doc, '$.response[0].league.standings')) ELSE 0 END AS INTEGER) AS groups,
+  CAST(CASE WHEN json_type(json_extract(doc, '$.response[0].league.standings[0]')) = 'ARRAY'
+    THEN json_array_length(json_extract(doc, '$.response[0].league.standings[0]')) ELSE 0 END AS INTEGER)
+    AS first_group_teams
+FROM ({_docs('standings_raw')}) WHERE doc IS NOT NULL"""
+
+DROPPED_GROUP_ROWS_SQL = f"""
+WITH p AS (SELECT source_file, raw_data, {_DOC} AS doc FROM (SELECT DISTINCT source_file, raw_data FROM standings_raw)),
+r AS (SELECT p.source_file, p.raw_data, p.doc, CAST(e.key AS INTEGER) AS ri, e.value AS resp
+      FROM p, json_each(json_extract(p.doc, '$.response')) e
+      WHERE p.doc IS NOT NULL AND json_type(json_extract(p.doc, '$.response')) = 'ARRAY'),
+g AS (SELECT r.source_file, r.raw_data, r.doc, r.ri, CAST(x.key AS INTEGER) AS gi, x.value AS grp
+      FROM r, json_each(json_extract(r.resp, '$.league.standings')) x
+      WHERE json_type(json_extract(r.resp, '$.league.standings')) = 'ARRAY'),
+c AS (SELECT source_file, raw_data, any_value({_str('doc', '$.parameters.league')}) AS league_id,
+        any_value({_str('doc', '$.parameters.season')}) AS season,
+        sum(CASE WHEN (ri > 0 OR gi > 0) AND json_type(grp) = 'ARRAY' THEN json_array_length(grp) ELSE 0 END)
+          AS dropped
+      FROM g GROUP BY source_file, raw_data)
+SELECT league_id, season, count(*) AS documents, sum(dropped)::BIGINT AS dropped_rows
+FROM c WHERE dropped > 0 GROUP BY league_id, season"""
+
+CATALOGUE_NAME_COLLISIONS_SQL = f"""
+WITH r AS (SELECT *, lower(league_name) AS name_lower FROM ({CATALOGUE_LEAGUES_SQL})
+           WHERE league_name IS NOT NULL AND league_id IS NOT NULL),
+s AS (SELECT country_param, season_param, name_lower, source_file, snapshot_at,
+        first(league_id ORDER BY item_pos, league_id) AS first_id
+      FROM r GROUP BY ALL HAVING count(DISTINCT league_id) >= 2),
+c AS (SELECT r.country_param, r.season_param, r.name_lower, count(DISTINCT r.source_file) AS snapshots,
+        count(DISTINCT r.league_id) AS ids
+      FROM r JOIN s ON r.country_param = s.country_param AND r.season_param = s.season_param
+        AND r.name_lower = s.name_lower AND r.source_file = s.source_file AND r.snapshot_at = s.snapshot_at
+      GROUP BY ALL),
+n AS (SELECT country_param, season_param, name_lower, first_id FROM s
+      QUALIFY row_number() OVER (PARTITION BY country_param, season_param, name_lower
+                                 ORDER BY snapshot_at DESC, source_file DESC) = 1)
+SELECT c.country_param, c.season_param, c.name_lower, c.snapshots, c.ids, n.first_id
+FROM c JOIN n ON c.country_param = n.country_param AND c.season_param = n.season_param
+  AND c.name_lower = n.name_lower"""
+
+REQUEST_MANIFEST_SQL = _RESOLVED + """
+SELECT country, league_name, season, league_id, 'standings' AS endpoint, 'standings' AS dataset,
+  MAP {'league': CAST(league_id AS VARCHAR), 'season': CAST(season AS VARCHAR)} AS params,
+  'standings_' || replace(lower(league_name), ' ', '_') || '_season_' || CAST(season AS VARCHAR) AS file_name
+FROM m
+UNION ALL
+SELECT country, league_name, season, league_id, 'fixtures', 'fixtures_completed',
+  MAP {'league': CAST(league_id AS VARCHAR), 'season': CAST(season AS VARCHAR), 'status': 'FT-AET-PEN'},
+  'fixtures_completed_' || replace(lower(league_name), ' ', '_') || '_season_' || CAST(season AS VARCHAR)
+FROM m"""
+
+SNAPSHOT_INVENTORY_SQL = f"""
+WITH a AS (
+  SELECT {_DATASET} AS dataset, {_str('doc', '$.parameters.league')} AS scope,
+    {_str('doc', '$.parameters.season')} AS season, source_file, snapshot_at, {_ACCEPTED} AS accepted
+  FROM ({_docs('standings_raw')})
+  UNION ALL
+  SELECT {_DATASET}, {_str('doc', '$.parameters.league')}, {_str('doc', '$.parameters.season')}, source_file,
+    snapshot_at, {_ACCEPTED} FROM ({_docs('fixtures_raw')})
+  UNION ALL
+  SELECT {_DATASET}, {_str('doc', '$.parameters.country')}, {_str('doc', '$.parameters.season')}, source_file,
+    snapshot_at, {_ACCEPTED} FROM ({_docs('league_catalogue_raw')}))
+SELECT dataset, scope, season, count(*) AS raw_rows, count(DISTINCT source_file) AS files,
+  count(*) FILTER (WHERE NOT accepted) AS rejected, min(snapshot_at) AS first_snapshot_at,
+  max(snapshot_at) AS last_snapshot_at
+FROM a GROUP BY dataset, scope, season"""
+
+INGEST_COVERAGE_SQL = _RESOLVED + f""",
+a AS (
+  SELECT 's' AS kind, {_str('doc', '$.parameters.league')} AS lp, {_str('doc', '$.parameters.season')} AS sp,
+    source_file, snapshot_at, {_ACCEPTED} AS accepted FROM ({_docs('standings_raw')})
+  UNION ALL
+  SELECT 'f', {_str('doc', '$.parameters.league')}, {_str('doc', '$.parameters.season')}, source_file, snapshot_at,
+    {_ACCEPTED} FROM ({_docs('fixtures_raw')})),
+g AS (SELECT lp, sp,
+        count(DISTINCT source_file) FILTER (WHERE accepted AND kind = 's') AS standings_files,
+        count(DISTINCT source_file) FILTER (WHERE accepted AND kind = 'f') AS fixtures_files,
+        max(snapshot_at) FILTER (WHERE accepted AND kind = 's') AS last_standings_at,
+        max(snapshot_at) FILTER (WHERE accepted AND kind = 'f') AS last_fixtures_at,
+        count(*) FILTER (WHERE NOT accepted) AS rejected
+      FROM a WHERE lp IS NOT NULL AND sp IS NOT NULL GROUP BY lp, sp)
+SELECT m.country, m.league_name, m.season, m.league_id, COALESCE(g.standings_files, 0) AS standings_files,
+  COALESCE(g.fixtures_files, 0) AS fixtures_files, g.last_standings_at, g.last_fixtures_at,
+  COALESCE(g.rejected, 0) AS rejected
+FROM m LEFT JOIN g ON g.lp = CAST(m.league_id AS VARCHAR) AND g.sp = CAST(m.season AS VARCHAR)"""
+
+_SIGHTINGS = f"""
+SELECT team_id, team_name, competition_name, snapshot_at, source_file FROM ({STAGE_STANDINGS_SQL})
+UNION ALL SELECT home_team_id, home_team_name, competition_name, snapshot_at, source_file FROM ({STAGE_FIXTURES_SQL})
+UNION ALL SELECT away_team_id, away_team_name, competition_name, snapshot_at, source_file FROM ({STAGE_FIXTURES_SQL})"""
+
+TEAM_DIMENSION_SQL = f"""
+WITH t AS (SELECT * FROM ({_SIGHTINGS}) WHERE team_id IS NOT NULL),
+a AS (SELECT team_id, count(DISTINCT team_name) AS names, count(DISTINCT competition_name) AS competitions,
+        min(snapshot_at) AS first_seen, max(snapshot_at) AS last_seen FROM t GROUP BY team_id),
+n AS (SELECT team_id, team_name AS latest_name FROM t WHERE team_name IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY snapshot_at DESC, source_file DESC, team_name ASC) = 1)
+SELECT a.team_id, n.latest_name, a.names, a.competitions, a.first_seen, a.last_seen
+FROM a LEFT JOIN n ON a.team_id = n.team_id"""
+
+COMPETITION_DIMENSION_SQL = f"""
+WITH s AS (SELECT * FROM ({STAGED_STANDINGS}) WHERE league_id IS NOT NULL AND season IS NOT NULL),
+f AS (SELECT * FROM ({STAGED_FIXTURES}) WHERE league_id IS NOT NULL AND season IS NOT NULL),
+x AS (SELECT league_id, season, 's' AS kind, source_file, snapshot_at, team_id FROM s
+      UNION ALL SELECT league_id, season, 'f', source_file, snapshot_at, home_team_id FROM f
+      UNION ALL SELECT league_id, season, 'f', source_file, snapshot_at, away_team_id FROM f),
+a AS (SELECT league_id, season, count(DISTINCT source_file) FILTER (WHERE kind = 's') AS standings_files,
+        count(DISTINCT source_file) FILTER (WHERE kind = 'f') AS fixtures_files, count(DISTINCT team_id) AS teams,
+        min(snapshot_at) AS first_snapshot_at, max(snapshot_at) AS last_snapshot_at FROM x GROUP BY league_id, season),
+sn AS (SELECT league_id, season, competition_name, country FROM s
+       QUALIFY row_number() OVER (PARTITION BY league_id, season ORDER BY {_NEWEST_COPY}) = 1),
+fn AS (SELECT league_id, season, competition_name FROM f
+       QUALIFY row_number() OVER (PARTITION BY league_id, season ORDER BY {_NEWEST_COPY}) = 1)
+SELECT a.league_id, a.season,
+  CASE WHEN EXISTS (SELECT 1 FROM sn WHERE sn.league_id = a.league_id AND sn.season = a.season)
+       THEN (SELECT sn.competition_name FROM sn WHERE sn.league_id = a.league_id AND sn.season = a.season)
+       ELSE (SELECT fn.competition_name FROM fn WHERE fn.league_id = a.league_id AND fn.season = a.season) END
+    AS competition_name,
+  (SELECT sn.country FROM sn WHERE sn.league_id = a.league_id AND sn.season = a.season) AS country,
+  a.standings_files, a.fixtures_files, a.teams, a.first_snapshot_at, a.last_snapshot_at
+FROM a"""
+
+FIXTURE_RESCHEDULES_SQL = f"""
+WITH d AS (SELECT fixture_id, count(DISTINCT fixture_date) AS dates, min(fixture_date) AS first_date,
+             max(fixture_date) AS last_date
+           FROM ({STAGE_FIXTURES_SQL}) WHERE fixture_id IS NOT NULL AND fixture_date IS NOT NULL
+           GROUP BY fixture_id HAVING count(DISTINCT fixture_date) >= 2)
+SELECT d.fixture_id, d.dates, d.first_date, d.last_date, l.status_short AS last_status
+FROM d LEFT JOIN ({FIXTURE_LATEST_STATE_SQL}) l ON d.fixture_id = l.fixture_id"""
+
+FIXTURE_STATUS_TRANSITIONS_SQL = f"""
+WITH o AS (SELECT DISTINCT fixture_id, snapshot_at, status_short FROM ({STAGE_FIXTURES_SQL})
+           WHERE fixture_id IS NOT NULL AND status_short IS NOT NULL),
+t AS (SELECT fixture_id, lag(status_short) OVER (PARTITION BY fixture_id ORDER BY snapshot_at, status_short)
+        AS from_status, status_short AS to_status FROM o)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT fixture_id) AS fixtures
+FROM t WHERE from_status IS NOT NULL AND from_status <> to_status GROUP BY from_status, to_status"""
+
+_DONE = "status_short IN ('FT', 'AET', 'PEN')"
+_OPEN = "status_short IN ('NS', 'TBD', 'PST', 'CANC')"
+_SCORED = f"({_DONE} AND home_goals IS NOT NULL AND away_goals IS NOT NULL)"
+
+COMPETITION_SEASON_SUMMARY_SQL = f"""
+WITH a AS (
+  SELECT league_id, season, count(*) AS fixtures, count(*) FILTER (WHERE {_DONE}) AS completed,
+    count(*) FILTER (WHERE {_OPEN}) AS unplayed,
+    count(*) FILTER (WHERE status_short IS NULL OR NOT ({_DONE} OR {_OPEN})) AS other,
+    count(*) FILTER (WHERE {_SCORED}) AS scored,
+    count(*) FILTER (WHERE {_SCORED} AND home_goals > away_goals) AS home_wins,
+    count(*) FILTER (WHERE {_SCORED} AND home_goals = away_goals) AS draws,
+    count(*) FILTER (WHERE {_SCORED} AND home_goals < away_goals) AS away_wins,
+    COALESCE(sum(home_goals + away_goals) FILTER (WHERE {_SCORED}), 0)::BIGINT AS goals
+  FROM ({FIXTURE_LATEST_STATE_SQL}) WHERE league_id IS NOT NULL AND season IS NOT NULL GROUP BY league_id, season)
+SELECT *, {_half_up_2('goals', 'scored', 10)} AS goals_per_game FROM a"""
+
+STANDINGS_FOR_COMPETITIONS_SQL = f"""
+SELECT league_id, season, country, competition_name, team_id, team_name, points, updated_at, source_file,
+  snapshot_at, item_pos
+FROM ({STAGE_STANDINGS_SQL}) WHERE competition_name IN ('Premier Division')"""
+
+TEAMS_MISSING_FROM_NEWEST_SQL = f"""
+WITH s AS (SELECT * FROM ({STAGE_STANDINGS_SQL}) WHERE competition_name IS NOT NULL),
+m AS (SELECT competition_name, max(updated_at) AS m FROM s GROUP BY competition_name HAVING max(updated_at) IS NOT NULL),
+t AS (SELECT competition_name, team_id, max(updated_at) AS last_updated_at FROM s WHERE team_id IS NOT NULL
+      GROUP BY competition_name, team_id),
+ls AS (SELECT s.competition_name, s.team_id, max(s.season) AS last_season FROM s JOIN t
+         ON s.competition_name = t.competition_name AND s.team_id = t.team_id
+         AND s.updated_at IS NOT DISTINCT FROM t.last_updated_at
+       GROUP BY s.competition_name, s.team_id)
+SELECT t.competition_name, t.team_id, t.last_updated_at, ls.last_season
+FROM t JOIN m ON t.competition_name = m.competition_name
+LEFT JOIN ls ON ls.competition_name = t.competition_name AND ls.team_id = t.team_id
+WHERE t.last_updated_at IS NULL OR t.last_updated_at <> m.m"""
+
+UPDATE_REGRESSIONS_SQL = f"""
+WITH d AS (SELECT league_id, season, source_file, snapshot_at, max(updated_at) AS doc_update
+           FROM ({STAGE_STANDINGS_SQL})
+           WHERE league_id IS NOT NULL AND season IS NOT NULL AND updated_at IS NOT NULL
+           GROUP BY league_id, season, source_file, snapshot_at),
+p AS (SELECT d.*, (SELECT max(e.doc_update) FROM d e WHERE e.league_id = d.league_id AND e.season = d.season
+                   AND e.snapshot_at < d.snapshot_at) AS previous_max_update FROM d)
+SELECT * FROM p WHERE previous_max_update > doc_update"""
+
+_NOT_NULL_SPECS = [
+    ("stg_standings", STAGE_STANDINGS_SQL, ["team_id"]),
+    ("stg_fixtures", STAGE_FIXTURES_SQL, ["fixture_id"]),
+    ("mart_team_performance", TEAM_PERFORMANCE_SQL, ["team_id", "team_name"]),
+    ("mart_match_prediction", MATCH_PREDICTION_SQL,
+     ["fixture_id", "home_team_id", "away_team_id", "home_win_index", "draw_index", "away_win_index",
+      "suggested_pick"]),
+]
+
+QUALITY_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{model}' AS model, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {col} IS NULL) = 0 AS passed FROM ({sql})"
+    for model, sql, cols in _NOT_NULL_SPECS
+    for col in cols
+)
+
+MODEL_TESTS_SQL = f"""
+SELECT model, column_name, 'not_null' AS test, nulls AS failures, passed FROM ({QUALITY_NOT_NULL_SQL})
+UNION ALL
+SELECT 'mart_match_prediction', 'fixture_id', 'unique', count(*), count(*) = 0 FROM ({QUALITY_UNIQUE_SQL})"""
+
+PREDICTION_INDEX_AUDIT_SQL = f"""
+SELECT (home_win_index + draw_index + away_win_index)::INTEGER AS index_sum, suggested_pick,
+  count(*) AS predictions,
+  count(*) FILTER (WHERE least(home_win_index, draw_index, away_win_index) < 0
+                      OR greatest(home_win_index, draw_index, away_win_index) > 100) AS out_of_range
+FROM ({MATCH_PREDICTION_SQL}) GROUP BY ALL"""
+
+PREDICTION_BACKTEST_SQL = f"""
+WITH l AS (SELECT fixture_id, CASE WHEN home_goals > away_goals THEN 'HOME' WHEN home_goals < away_goals THEN 'AWAY'
+                                   ELSE 'DRAW' END AS actual
+           FROM ({FIXTURE_LATEST_STATE_SQL})
+           WHERE {_DONE} AND home_goals IS NOT NULL AND away_goals IS NOT NULL)
+SELECT p.suggested_pick, l.actual, count(*) AS predictions, count(DISTINCT p.fixture_id) AS fixtures
+FROM ({MATCH_PREDICTION_SQL}) p JOIN l ON p.fixture_id = l.fixture_id GROUP BY ALL"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "stage_standings": STAGE_STANDINGS_SQL,
@@ -369,4 +605,22 @@ REFERENCE_SQL = {
     "unresolved_leagues": UNRESOLVED_LEAGUES_SQL,
     "standings_sanity_checks": STANDINGS_SANITY_CHECKS_SQL,
     "fixture_sanity_checks": FIXTURE_SANITY_CHECKS_SQL,
+    "standings_headers": STANDINGS_HEADERS_SQL,
+    "dropped_group_rows": DROPPED_GROUP_ROWS_SQL,
+    "catalogue_name_collisions": CATALOGUE_NAME_COLLISIONS_SQL,
+    "request_manifest": REQUEST_MANIFEST_SQL,
+    "snapshot_inventory": SNAPSHOT_INVENTORY_SQL,
+    "ingest_coverage": INGEST_COVERAGE_SQL,
+    "team_dimension": TEAM_DIMENSION_SQL,
+    "competition_dimension": COMPETITION_DIMENSION_SQL,
+    "fixture_reschedules": FIXTURE_RESCHEDULES_SQL,
+    "fixture_status_transitions": FIXTURE_STATUS_TRANSITIONS_SQL,
+    "competition_season_summary": COMPETITION_SEASON_SUMMARY_SQL,
+    "standings_for_competitions": STANDINGS_FOR_COMPETITIONS_SQL,
+    "teams_missing_from_newest": TEAMS_MISSING_FROM_NEWEST_SQL,
+    "update_regressions": UPDATE_REGRESSIONS_SQL,
+    "quality_not_null": QUALITY_NOT_NULL_SQL,
+    "model_tests": MODEL_TESTS_SQL,
+    "prediction_index_audit": PREDICTION_INDEX_AUDIT_SQL,
+    "prediction_backtest": PREDICTION_BACKTEST_SQL,
 }
