@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import ratio
-from touchline.operators.selection import lineage_order, top_one
+from touchline.operators.selection import lineage_order, newest_copy_key, top_one
 
 # Status codes of a finished match: full time, after extra time, after penalties.
 COMPLETED = ["FT", "AET", "PEN"]
@@ -63,21 +63,23 @@ def latest_state(fixtures: DataFrame) -> DataFrame:
     return top_one(keyed, ["fixture_id"], lineage_order()).select(*LATEST_STATE_COLUMNS)
 
 
-def reschedules(fixtures: DataFrame, latest: DataFrame) -> DataFrame:
-    """Fixtures whose kick-off instant changed between snapshots."""
-    dated = fixtures.filter(F.col("fixture_id").isNotNull() & F.col("fixture_date").isNotNull())
+def reschedules(fixtures: DataFrame) -> DataFrame:
+    """Fixtures whose kick-off instant changed between snapshots, with their latest status.
+
+    One aggregation per fixture: distinct kick-off instants, first and last, and
+    (``max_by`` on the lineage key) the status of its most recently fetched row.
+    """
     per_fixture = (
-        dated.groupBy("fixture_id")
+        fixtures.filter(F.col("fixture_id").isNotNull())
+        .groupBy("fixture_id")
         .agg(
             F.count_distinct("fixture_date").alias("dates"),
             F.min("fixture_date").alias("first_date"),
             F.max("fixture_date").alias("last_date"),
+            F.max_by(F.col("status_short"), newest_copy_key()).alias("last_status"),
         )
-        .filter(F.col("dates") >= 2)
-    )
-    return per_fixture.join(
-        latest.select("fixture_id", F.col("status_short").alias("last_status")), "fixture_id", "left"
     )
+    return per_fixture.filter(F.col("dates") >= 2)
 
 
 def status_transitions(fixtures: DataFrame) -> DataFrame:

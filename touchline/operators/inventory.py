@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import documents as docs
 from touchline.functions import paths
 from touchline.operators import gate
-from touchline.operators.selection import lineage_order, top_one
+from touchline.operators.selection import newest_copy_key
 from touchline.sources.raw import CATALOGUE
 
 
@@ -153,77 +153,90 @@ def ingest_coverage(resolved: DataFrame, standings_raw: DataFrame, fixtures_raw:
 
 
 def team_dimension(standings: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """One row per team id: latest name, name variants, competitions, first and last sighting."""
-    sight_cols = ["team_id", "team_name", "competition_name", "snapshot_at", "source_file"]
-    sightings = _union(
-        [
-            standings.select(*sight_cols),
-            fixtures.select(
-                F.col("home_team_id").alias("team_id"), F.col("home_team_name").alias("team_name"),
-                "competition_name", "snapshot_at", "source_file",
-            ),
-            fixtures.select(
-                F.col("away_team_id").alias("team_id"), F.col("away_team_name").alias("team_name"),
-                "competition_name", "snapshot_at", "source_file",
-            ),
-        ]
-    ).filter(F.col("team_id").isNotNull())
-    summary = sightings.groupBy("team_id").agg(
-        F.count_distinct("team_name").alias("names"),
-        F.count_distinct("competition_name").alias("competitions"),
-        F.min("snapshot_at").alias("first_seen"),
-        F.max("snapshot_at").alias("last_seen"),
+    """One row per team id: latest name, name variants, competitions, first and last sighting.
+
+    Each fixture row yields its home and away sighting in one projection, so every
+    document is parsed once.  One aggregation (partial before the shuffle) reduces
+    sightings to one row per (team, name, competition) with its first, last and
+    latest sighting; a window over that small table per team then gives the
+    counts and the latest name (newest sighting, then greatest path, then the
+    smallest name; NULL names last).
+    """
+    sight = ["team_id", "team_name", "competition_name", "snapshot_at", "source_file"]
+    sides = F.inline(
+        F.array(
+            F.struct(F.col("home_team_id").alias("team_id"), F.col("home_team_name").alias("team_name")),
+            F.struct(F.col("away_team_id").alias("team_id"), F.col("away_team_name").alias("team_name")),
+        )
+    )
+    variants = (
+        _union(
+            [
+                standings.select(*sight),
+                fixtures.select(sides, "competition_name", "snapshot_at", "source_file").select(*sight),
+            ]
+        )
+        .filter(F.col("team_id").isNotNull())
+        .groupBy("team_id", "team_name", "competition_name")
+        .agg(
+            F.min("snapshot_at").alias("first_seen"),
+            F.max("snapshot_at").alias("last_seen"),
+            F.max(F.struct("snapshot_at", "source_file")).alias("__last"),
+        )
+    )
+    team = Window.partitionBy("team_id")
+    ordered = team.orderBy(
+        F.col("team_name").isNull().asc(), F.col("__last").desc(), F.col("team_name").asc()
     )
-    latest = top_one(
-        sightings.filter(F.col("team_name").isNotNull()),
-        ["team_id"],
-        [F.col("snapshot_at").desc(), F.col("source_file").desc(), F.col("team_name").asc()],
-    ).select("team_id", F.col("team_name").alias("latest_name"))
-    return summary.join(latest, "team_id", "left").select(
-        "team_id", "latest_name", "names", "competitions", "first_seen", "last_seen"
+    return (
+        variants.withColumn("names", F.size(F.collect_set("team_name").over(team)).cast("bigint"))
+        .withColumn("competitions", F.size(F.collect_set("competition_name").over(team)).cast("bigint"))
+        .withColumn("first_seen", F.min("first_seen").over(team))
+        .withColumn("last_seen", F.max("last_seen").over(team))
+        .withColumn("__rn", F.row_number().over(ordered))
+        .filter(F.col("__rn") == 1)
+        .select("team_id", F.col("team_name").alias("latest_name"), "names", "competitions", "first_seen", "last_seen")
     )
 
 
 def competition_dimension(standings: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """One row per (league id, season): name, country, files, teams and fetch span."""
+    """One row per (league id, season): name, country, files, teams and fetch span.
+
+    A single aggregation over standings and fixture rows (each document parsed
+    once): file and team counts, the fetch span, and -- with ``max_by`` on the
+    lineage key -- the name and country of the newest standings row, or of the
+    newest fixture row when the league-season has no standings.
+    """
     key = ["league_id", "season"]
     has_key = F.col("league_id").isNotNull() & F.col("season").isNotNull()
-    s_rows, f_rows = standings.filter(has_key), fixtures.filter(has_key)
-    sightings = _union(
-        [
-            s_rows.select(*key, F.lit("s").alias("kind"), "source_file", "snapshot_at", "team_id"),
-            f_rows.select(
-                *key, F.lit("f").alias("kind"), "source_file", "snapshot_at",
-                F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"),
-            ),
-        ]
+    cols = [*key, "kind", "source_file", "snapshot_at", "team_id", "order", "competition_name", "country"]
+    s_rows = standings.filter(has_key).select(
+        *key, F.lit("s").alias("kind"), "source_file", "snapshot_at", "team_id",
+        newest_copy_key().alias("order"), "competition_name", "country",
+    )
+    f_rows = fixtures.filter(has_key).select(
+        *key, F.lit("f").alias("kind"), "source_file", "snapshot_at",
+        F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"),
+        newest_copy_key().alias("order"), "competition_name", F.lit(None).cast("string").alias("country"),
     )
     is_s = F.col("kind") == "s"
-    summary = sightings.groupBy(*key).agg(
+    summary = _union([s_rows.select(*cols), f_rows.select(*cols)]).groupBy(*key).agg(
         F.count_distinct(F.when(is_s, F.col("source_file"))).alias("standings_files"),
         F.count_distinct(F.when(~is_s, F.col("source_file"))).alias("fixtures_files"),
         F.count_distinct("team_id").alias("teams"),
         F.min("snapshot_at").alias("first_snapshot_at"),
         F.max("snapshot_at").alias("last_snapshot_at"),
+        F.max(is_s).alias("__has_s"),
+        F.max_by(F.struct("competition_name", "country"), F.when(is_s, F.col("order"))).alias("__s"),
+        F.max_by(F.col("competition_name"), F.when(~is_s, F.col("order"))).alias("__f"),
     )
-    s_name = top_one(s_rows, key, lineage_order()).select(
+    return summary.select(
         *key,
-        F.col("competition_name").alias("__s_name"),
-        F.col("country").alias("__s_country"),
-        F.lit(True).alias("__has_s"),
-    )
-    f_name = top_one(f_rows, key, lineage_order()).select(*key, F.col("competition_name").alias("__f_name"))
-    named = summary.join(s_name, key, "left").join(f_name, key, "left")
-    return named.select(
-        *key,
-        F.when(F.col("__has_s"), F.col("__s_name"))
-        .otherwise(F.col("__f_name"))
-        .alias("competition_name"),
-        F.col("__s_country").alias("country"),
+        F.when(F.col("__has_s"), F.col("__s.competition_name")).otherwise(F.col("__f")).alias("competition_name"),
+        F.col("__s.country").alias("country"),
         "standings_files",
         "fixtures_files",
         "teams",
         "first_snapshot_at",
         "last_snapshot_at",
     )
-

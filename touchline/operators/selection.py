@@ -48,6 +48,20 @@ def document_order() -> list[Column]:
     ]
 
 
+def newest_copy_key() -> Column:
+    """A struct whose maximum is the row that :func:`lineage_order` puts first.
+
+    For ``max_by`` inside an aggregation: newest snapshot_at, greatest
+    source_file, lowest item_pos, lowest text_rank (greatest text).
+    """
+    return F.struct(
+        F.col("snapshot_at"),
+        F.col("source_file"),
+        (-F.col("item_pos")).alias("neg_item_pos"),
+        (-F.col(TEXT_RANK)).alias("neg_text_rank"),
+    )
+
+
 def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key under ``order``; NULL keys form one group.
 
@@ -70,6 +84,7 @@ def with_text_rank(
     2. For the paths with several texts, rank the texts by value.  Only those raw
        rows are shuffled.
     3. Attach the rank to every raw row by (path, time, hash); 1 elsewhere.
+       When no path carries two texts, every rank is 1 and no join is planned.
 
     The set of colliding paths is counted before it is broadcast; beyond
     ``max_broadcast_rows`` the joins are left to the planner.  With ``keep_hash``
@@ -80,14 +95,21 @@ def with_text_rank(
     keys = ["source_file", "snapshot_at"]
     hashed = raw.withColumn("__text_hash", F.sha2(F.col("raw_data"), 256))
     hash_out = TEXT_HASH if keep_hash else None
+    # Small tables are checkpointed (written to the checkpoint folder) once
+    # computed, so the final plan reads them instead of re-deriving them from raw.
     colliding = (
         hashed.select(*keys, "__text_hash")
         .groupBy(*keys)
         .agg(F.count_distinct("__text_hash").alias("__texts"))
         .filter(F.col("__texts") > 1)
         .select(*keys)
+        .checkpoint()
     )
-    small = colliding.count() <= max_broadcast_rows
+    collisions = colliding.count()
+    if collisions == 0:
+        plain = raw.withColumn(TEXT_RANK, F.lit(1))
+        return plain.withColumn(TEXT_HASH, F.sha2(F.col("raw_data"), 256)) if keep_hash else plain
+    small = collisions <= max_broadcast_rows
     side = F.broadcast(colliding) if small else colliding
     ranked = (
         hashed.join(side, keys, "left_semi")
@@ -98,6 +120,7 @@ def with_text_rank(
             F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.col("raw_data").desc())),
         )
         .drop("raw_data")
+        .checkpoint()
     )
     ranked_side = F.broadcast(ranked) if small else ranked
     return (

@@ -125,8 +125,7 @@ def fixture_latest_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fixture_reschedules(spark: SparkSession, root: str) -> DataFrame:
-    staged = staged_fixtures(spark, root)
-    return fixtures.reschedules(staged, fixtures.latest_state(staged))
+    return fixtures.reschedules(staged_fixtures(spark, root))
 
 
 def fixture_status_transitions(spark: SparkSession, root: str) -> DataFrame:
