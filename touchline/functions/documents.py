@@ -48,15 +48,14 @@ def parse_document(raw: Column) -> Column:
 def with_document(df: DataFrame, raw_col: str = "raw_data", out: str = "doc") -> DataFrame:
     """Add ``out``: the parsed document of ``raw_col`` (see :func:`parse_document`).
 
-    The parse sits in its own projection; Catalyst does not inline a costly
-    expression into several uses, so every text is parsed exactly once.
+    The parse is the output of a one-element generator.  Predicates on fields of
+    the document (``league_id IS NOT NULL``, a competition name) can then not be
+    pushed below it, so Catalyst never copies the parse into a filter near the
+    scan: every text is parsed exactly once, after the input has been spread.
     """
     tmp = "__wrapped_doc"
-    return (
-        df.withColumn(tmp, _wrapped(F.col(raw_col)))
-        .withColumn(out, _document_from(F.col(raw_col), F.col(tmp)))
-        .drop(tmp)
-    )
+    parsed = df.select("*", F.inline(F.array(F.struct(_wrapped(F.col(raw_col)).alias(tmp)))))
+    return parsed.withColumn(out, _document_from(F.col(raw_col), F.col(tmp))).drop(tmp)
 
 
 def is_document(raw: Column) -> Column:

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.sources.workspace import new_run_dir
+
 TEXT_RANK = "text_rank"
 TEXT_HASH = "text_hash"
 
@@ -74,6 +76,11 @@ def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Data
     return df.withColumn(rn, F.row_number().over(window)).filter(F.col(rn) == 1).drop(rn)
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def with_text_rank(
     raw: DataFrame, max_broadcast_rows: int = COLLISION_BROADCAST_ROWS, keep_hash: bool = False
 ) -> DataFrame:
@@ -86,24 +93,28 @@ def with_text_rank(
     3. Attach the rank to every raw row by (path, time, hash); 1 elsewhere.
        When no path carries two texts, every rank is 1 and no join is planned.
 
-    The set of colliding paths is counted before it is broadcast; beyond
-    ``max_broadcast_rows`` the joins are left to the planner.  With ``keep_hash``
+    The set of colliding paths and the ranks are small tables written to a
+    fresh folder under the session's checkpoint folder; the colliding set is
+    counted there before it is broadcast, and beyond ``max_broadcast_rows`` the
+    joins are left to the planner.  With ``keep_hash``
     the SHA-256 of each text is kept as ``text_hash``.
     """
     if TEXT_RANK in raw.columns:
         return raw
     keys = ["source_file", "snapshot_at"]
+    spark = raw.sparkSession
+    work = new_run_dir(spark, "text-rank")
     hashed = raw.withColumn("__text_hash", F.sha2(F.col("raw_data"), 256))
     hash_out = TEXT_HASH if keep_hash else None
-    # Small tables are checkpointed (written to the checkpoint folder) once
-    # computed, so the final plan reads them instead of re-deriving them from raw.
-    colliding = (
+    # The two small tables are written to the run folder once computed, so the
+    # final plan reads them instead of re-deriving them from the raw table.
+    colliding = _stored(
         hashed.select(*keys, "__text_hash")
         .groupBy(*keys)
         .agg(F.count_distinct("__text_hash").alias("__texts"))
         .filter(F.col("__texts") > 1)
-        .select(*keys)
-        .checkpoint()
+        .select(*keys),
+        f"{work}/colliding",
     )
     collisions = colliding.count()
     if collisions == 0:
@@ -111,7 +122,7 @@ def with_text_rank(
         return plain.withColumn(TEXT_HASH, F.sha2(F.col("raw_data"), 256)) if keep_hash else plain
     small = collisions <= max_broadcast_rows
     side = F.broadcast(colliding) if small else colliding
-    ranked = (
+    ranked = _stored(
         hashed.join(side, keys, "left_semi")
         .select(*keys, "__text_hash", "raw_data")
         .dropDuplicates([*keys, "__text_hash"])
@@ -119,8 +130,8 @@ def with_text_rank(
             TEXT_RANK,
             F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.col("raw_data").desc())),
         )
-        .drop("raw_data")
-        .checkpoint()
+        .drop("raw_data"),
+        f"{work}/ranked",
     )
     ranked_side = F.broadcast(ranked) if small else ranked
     return (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline.operators import outcome, ratings, reports
 from touchline.plans import jobs, refresh
 from touchline.plans.jobs import COMPETITION, LOADED_AT
-from touchline.plans.workspace import new_run_dir
+from touchline.sources.workspace import new_run_dir
 from touchline.sources import raw as R
 from touchline.sources import snapshots
 from touchline.streaming import load, quarantine, staging as streaming_staging, upserts

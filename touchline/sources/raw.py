@@ -25,9 +25,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Raw rows are whole documents whose parsing dominates the work; a small table
+    stored as one file would otherwise be parsed by one or two tasks.  Inputs
+    that already have enough partitions (any large archive) are returned as
+    they are, so no data is shuffled at scale.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view keep their input layout
+        return df
+    return df.repartition(cores) if partitions < cores else df
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table (only the three raw columns, so the scan prunes the rest)."""
-    return spark.read.parquet(table_path(root, name)).select(*RAW_COLUMNS)
+    return spread(spark.read.parquet(table_path(root, name)).select(*RAW_COLUMNS))
 
 
 def read_wanted(spark: SparkSession, root: str) -> DataFrame:
