@@ -37,8 +37,8 @@ def snapshot_archive(spark: SparkSession, root: str) -> DataFrame:
     for name in R.RAW_TABLES:
         part = R.read_raw(spark, root, name)
         raw = part if raw is None else raw.unionByName(part)
-    snapshots.write_archive(spark, raw, f"{run}/archive")
-    return snapshots.archive_report(spark, raw, f"{run}/archive")
+    snapshots.write_archive(spark, raw, f"{run}/archive", f"{run}/manifest")
+    return snapshots.archive_report(spark, f"{run}/archive", f"{run}/manifest")
 
 
 def incremental_raw_load(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +145,7 @@ def streaming_error_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- outcome model and ratings
 # Fixtures kicking off before this instant train the model; the rest test it.
 TRAIN_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
-RATING_ITERATIONS = 30
+RATING_ITERATIONS = 60
 RATING_PERSIST_EVERY = 5
 
 
