@@ -59,3 +59,13 @@ def test_path_parts(spark):
     assert got[0]["t"] == 1704164645
     assert got[1]["d"] == "fixtures" and got[1]["n"] is None and got[1]["t"] is None
     assert got[2]["d"] is None
+
+
+def test_stamp_round_trip(spark):
+    from datetime import datetime
+
+    df = spark.createDataFrame([(datetime(2024, 5, 20, 13, 4, 45),)], "ts timestamp")
+    row = df.select(paths.format_stamp(F.col("ts")).alias("s")).first()
+    assert row["s"] == "20240520T130445Z"
+    back = spark.createDataFrame([(f"feed/standings/{row['s']}_x.json",)], "p string")
+    assert back.select(paths.stamp_at(F.col("p")).alias("t")).first()["t"] == datetime(2024, 5, 20, 13, 4, 45)

@@ -50,3 +50,20 @@ def test_repeats_are_kept(spark):
     doc = standings_doc(7, 2024, "L", [[team_row(1, "A", 3)]])
     raw = raw_table(spark, [("a.json", "2024-01-01T00:00:00", doc)] * 2)
     assert staging.stage_standings(raw).count() == 2
+
+
+def test_strict_resolution_names_the_misses(spark):
+    import pytest
+
+    from touchline.operators import catalogue
+
+    # Made-up catalogue with one league, asked for a league it does not list.
+    doc = {"get": "leagues", "parameters": {"country": "Testland", "season": "2024"}, "errors": [],
+           "response": [{"league": {"id": 70, "name": "Premier Division"}}]}
+    cat = raw_table(spark, [("leagues/20240101T000000Z_leagues_testland_season_2024.json", "2024-01-01T00:00:00", doc)])
+    wanted = spark.createDataFrame([("Testland", "premier division", 2024), ("Testland", "Cup ", 2024)],
+                                   "country string, league_name string, season int")
+    with pytest.raises(ValueError, match="Cup"):
+        catalogue.require_resolved(wanted, cat)
+    ok = catalogue.require_resolved(wanted.filter("league_name = 'premier division'"), cat).collect()
+    assert [(r["league_id"], r["matched_name"]) for r in ok] == [(70, "Premier Division")]

@@ -146,6 +146,20 @@ def unresolved_leagues(wanted: DataFrame, catalogue_raw: DataFrame) -> DataFrame
     )
 
 
+def require_resolved(wanted: DataFrame, catalogue_raw: DataFrame, examples: int = 20) -> DataFrame:
+    """Strict resolution: the resolved leagues, or an error naming the leagues that do not resolve.
+
+    For runs that must stop when a wanted league is unknown.  Only a bounded
+    sample of misses is fetched for the message.
+    """
+    misses = unresolved_leagues(wanted, catalogue_raw)
+    sample = misses.limit(examples).collect()
+    if sample:
+        listed = "; ".join(f"{r['country']}/{r['league_name']}/{r['season']}: {r['reason']}" for r in sample)
+        raise ValueError(f"wanted leagues do not resolve: {listed}")
+    return resolve_leagues(wanted, catalogue_raw)
+
+
 def league_slug(name) -> F.Column:
     """Lower-cased name with every space replaced by ``_``."""
     return F.replace(F.lower(name), F.lit(" "), F.lit("_"))
