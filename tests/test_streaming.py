@@ -58,7 +58,7 @@ def test_incremental_load_restart_and_rerun(spark, scratch):
 def test_replayed_batch_is_not_doubled(spark, scratch):
     first, _ = _standings_files(spark)
     target = f"{scratch}/raw"
-    spark.createDataFrame([], load.LOADED_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(target)
+    spark.createDataFrame([], load.LOADED_SCHEMA).write.mode("append").partitionBy(*load.PARTITIONS).parquet(target)
     batch = first.select(F.lit("standings_raw").alias("table_name"), "*")
     write = load._load_batch(spark, target)
     write(batch, 0)
