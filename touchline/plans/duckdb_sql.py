@@ -13,8 +13,13 @@ from __future__ import annotations
 _DOC = "CASE WHEN json_valid(raw_data) AND json_type(raw_data::JSON) = 'OBJECT' THEN raw_data::JSON END"
 
 
+# Timestamps are returned as plain UTC timestamps, as Spark returns them.
+def _utc(expr: str) -> str:
+    return f"timezone('UTC', {expr})"
+
+
 def _docs(table: str) -> str:
-    return f"SELECT source_file, snapshot_at, raw_data, {_DOC} AS doc FROM {table}"
+    return f"SELECT source_file, {_utc('snapshot_at')} AS snapshot_at, raw_data, {_DOC} AS doc FROM {table}"
 
 
 def _int(expr: str, path: str) -> str:
@@ -26,7 +31,7 @@ def _str(expr: str, path: str) -> str:
 
 
 def _ts(expr: str, path: str) -> str:
-    return f"TRY_CAST(json_extract_string({expr}, '{path}') AS TIMESTAMPTZ)"
+    return _utc(f"TRY_CAST(json_extract_string({expr}, '{path}') AS TIMESTAMPTZ)")
 
 
 def _errors_present(doc: str) -> str:
@@ -148,7 +153,7 @@ n AS (SELECT * FROM s WHERE updated_at = (SELECT max(updated_at) FROM s)),
 d AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY {_NEWEST_COPY}) = 1)
 SELECT season, country, competition_name, team_id, team_name, rank, points, played, wins, draws, losses,
   goals_for, goals_against, goals_diff, home_wins, home_draws, home_losses, away_wins, away_draws, away_losses,
-  form, {_PPG} AS points_per_game, updated_at, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS loaded_at
+  form, {_PPG} AS points_per_game, updated_at, TIMESTAMP '2026-07-01 00:00:00' AS loaded_at
 FROM d"""
 
 TEAM_PERFORMANCE_ALL_COMPETITIONS_SQL = f"""
@@ -157,7 +162,7 @@ m AS (SELECT competition_name, max(updated_at) AS m FROM s GROUP BY competition_
 n AS (SELECT s.* FROM s JOIN m ON s.competition_name = m.competition_name AND s.updated_at = m.m),
 d AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY competition_name, team_id ORDER BY {_NEWEST_COPY}) = 1)
 SELECT competition_name, team_id, season, country, team_name, rank, points, played, goals_for, goals_against,
-  goals_diff, form, {_PPG} AS points_per_game, updated_at, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS loaded_at
+  goals_diff, form, {_PPG} AS points_per_game, updated_at, TIMESTAMP '2026-07-01 00:00:00' AS loaded_at
 FROM d"""
 
 _LATEST_PER_TEAM = f"""
@@ -225,7 +230,7 @@ SELECT {_KEY}, home_points, away_points,
   CASE WHEN home_win_index >= draw_index AND home_win_index >= away_win_index THEN 'HOME'
        WHEN draw_index >= home_win_index AND draw_index >= away_win_index THEN 'DRAW' ELSE 'AWAY' END
     AS suggested_pick,
-  TIMESTAMPTZ '2026-07-01 00:00:00+00' AS loaded_at
+  TIMESTAMP '2026-07-01 00:00:00' AS loaded_at
 FROM w"""
 
 QUALITY_UNIQUE_SQL = f"""
@@ -249,7 +254,7 @@ WINDOW w AS (PARTITION BY league_id, season, team_id ORDER BY updated_at)"""
 
 STANDINGS_AS_OF_SQL = f"""
 SELECT league_id, season, team_id, updated_at, rank, points, played, goals_diff, form
-FROM ({STANDINGS_HISTORY_SQL}) WHERE updated_at <= TIMESTAMPTZ '2024-06-01 00:00:00+00'
+FROM ({STANDINGS_HISTORY_SQL}) WHERE updated_at <= TIMESTAMP '2024-06-01 00:00:00'
 QUALIFY row_number() OVER (PARTITION BY league_id, season, team_id ORDER BY updated_at DESC) = 1"""
 
 TABLE_FROM_RESULTS_SQL = f"""
@@ -266,23 +271,24 @@ FROM r GROUP BY league_id, season, team_id"""
 
 DUPLICATE_SNAPSHOTS_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name, sha256(raw_data) AS content_sha256, count(*) AS copies,
-  count(DISTINCT source_file) AS paths, min(snapshot_at) AS first_snapshot_at, max(snapshot_at) AS last_snapshot_at
+  count(DISTINCT source_file) AS paths, {_utc('min(snapshot_at)')} AS first_snapshot_at,
+  {_utc('max(snapshot_at)')} AS last_snapshot_at
 FROM {t} GROUP BY raw_data HAVING count(*) >= 2"""
     for t in ("standings_raw", "fixtures_raw", "league_catalogue_raw")
 )
 
 SNAPSHOT_PATH_PARTS_SQL = """
 WITH p AS (
-  SELECT source_file, min(snapshot_at) AS lo, max(snapshot_at) AS hi FROM (
+  SELECT source_file, timezone('UTC', min(snapshot_at)) AS lo, timezone('UTC', max(snapshot_at)) AS hi FROM (
     SELECT source_file, snapshot_at FROM standings_raw UNION ALL SELECT source_file, snapshot_at FROM fixtures_raw
     UNION ALL SELECT source_file, snapshot_at FROM league_catalogue_raw) GROUP BY source_file),
 q AS (SELECT *, regexp_extract(source_file, '([^/]*)$', 1) AS fname,
   NULLIF(regexp_extract(source_file, '([^/]+)/[^/]*$', 1), '') AS dataset FROM p),
 r AS (SELECT *, try_strptime(NULLIF(regexp_extract(fname, '^([0-9]{8}T[0-9]{6}Z)_(.+)\\.json$', 1), ''),
   '%Y%m%dT%H%M%SZ')::TIMESTAMP AS st, regexp_extract(fname, '^([0-9]{8}T[0-9]{6}Z)_(.+)\\.json$', 2) AS nm FROM q)
-SELECT source_file, dataset, timezone('UTC', st) AS stamp_at,
+SELECT source_file, dataset, st AS stamp_at,
   CASE WHEN st IS NOT NULL AND nm <> '' THEN nm END AS name,
-  CASE WHEN st IS NOT NULL THEN timezone('UTC', st) = lo AND timezone('UTC', st) = hi END AS matches_snapshot_at
+  CASE WHEN st IS NOT NULL THEN st = lo AND st = hi END AS matches_snapshot_at
 FROM r"""
 
 _ACCEPTED_CATALOGUE = f"""
