@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import fixture_item, fixtures_doc, raw_table, standings_doc, team_row
@@ -77,13 +78,15 @@ def test_streaming_staging_equals_batch_staging(spark, scratch):
     assert _rows(streaming_staging.read_staged(spark, f"{scratch}/staged")) == _rows(expected)
 
 
-def test_upsert_ignores_late_older_files(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 2, 8])
+def test_upsert_ignores_late_older_files(spark, scratch, compact_every):
     first, newer = _standings_files(spark)
     landing = f"{scratch}/landing"
     _land(newer, landing)
-    upserts.stream_upsert(spark, landing, f"{scratch}/state", f"{scratch}/ckpt", "team")
+    upserts.stream_upsert(spark, landing, f"{scratch}/state", f"{scratch}/ckpt", "team", compact_every=compact_every)
     _land(first, landing)
-    upserts.stream_upsert(spark, landing, f"{scratch}/state", f"{scratch}/ckpt", "team")
+    upserts.stream_upsert(spark, landing, f"{scratch}/state", f"{scratch}/ckpt", "team",
+                          max_files_per_trigger=1, compact_every=compact_every)
     expected = st.latest_per_team(staging.stage_standings(with_text_rank(first.unionByName(newer))))
     cols = ["team_id", "points", "updated_at", "source_file"]
     assert _rows(upserts.current(spark, f"{scratch}/state", "team"), cols) == _rows(expected, cols)

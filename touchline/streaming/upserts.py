@@ -1,17 +1,20 @@
 """Keyed upserts maintained by a stream: latest standing per team, latest state per fixture.
 
-The stored table holds one row per key.  Each micro-batch reduces its own rows to
-one candidate per key, then merges candidates and the stored rows under the same
-total order as the batch reports (``latest_per_team`` / ``fixture_latest_state``):
-a stored row is replaced only by a row that sorts before it, so files arriving
-late never overwrite a better row, and re-applying a batch changes nothing.
-
-Versions are folders ``v=<batch id>``; a version becomes current once its id is
-appended to a small commit log.  A replayed batch rewrites its own version from
-the last committed one, so a crash between the two steps is harmless.  The order
-ends in the document text; rows keep only a hash of it and the referenced texts
-are stored once each, so the choice among texts stored under one path is exact
-across batches too without any row carrying a whole document.
+The stored table is log-structured.  Each micro-batch reduces its own rows to one
+candidate per key -- under the same total order as the batch reports
+(``latest_per_team`` / ``fixture_latest_state``) -- and appends only those, so a
+batch costs in proportion to its own size, not to the size of the table.
+Reading merges the newest base with the deltas after it under that order: a
+stored row is replaced only by a row that sorts before it, files arriving late
+never overwrite a better row, and re-applying a batch changes nothing.  Every
+few batches the merged view is written as a new base (compaction).
+
+Deltas and bases are folders ``v=<batch id>`` that count once their id is in a
+small commit log; a replayed batch rewrites its own folder first, so a crash
+between the two steps is harmless.  The order ends in the document text; rows
+keep only a hash of it and each referenced text is stored once, so the choice
+among texts stored under one path is exact across batches without any row
+carrying a whole document.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from touchline.sources.raw import RAW_COLUMNS, RAW_SCHEMA
 from touchline.streaming.sources import raw_stream, run_to_completion
 
 LOG_SCHEMA = "version long"
+# Micro-batches between compactions of the deltas into a new base.
+COMPACT_EVERY = 8
 
 TEAM_COLUMNS = [
     "team_id", "league_id", "season", "competition_name", "team_name", "points", "played", "goals_diff",
@@ -72,56 +77,75 @@ SPECS = {
 }
 
 
-def _committed(spark: SparkSession, state: str, before: int | None = None) -> int | None:
-    log = spark.read.schema(LOG_SCHEMA).parquet(f"{state}/_log")
-    if before is not None:
-        log = log.filter(F.col("version") < before)
-    row = log.agg(F.max("version")).first()
-    return None if row is None else row[0]
+def _versions(spark: SparkSession, log: str, upto: int | None = None) -> list[int]:
+    """Committed ids recorded in a small log table (one row per micro-batch or compaction)."""
+    df = spark.read.schema(LOG_SCHEMA).parquet(log)
+    if upto is not None:
+        df = df.filter(F.col("version") <= upto)
+    return sorted({r[0] for r in df.distinct().collect()})
 
 
-def read_state(spark: SparkSession, state: str) -> DataFrame | None:
-    """The current stored rows (with hidden ``text_hash``), or None before the first batch."""
-    version = _committed(spark, state)
-    return None if version is None else spark.read.parquet(f"{state}/v={version}/rows")
+def _merged(spark: SparkSession, state: str, kind: str, upto: int | None = None):
+    """Current rows and their referenced texts: the base merged with later deltas.
 
-
-def _merge_batch(spark: SparkSession, state: str, kind: str):
-    """Merge one micro-batch into the stored rows.
-
-    The stored rows keep a hash of their document; the texts themselves are kept
-    once per referenced document in ``docs``.  Texts of the batch and of the
-    referenced documents are ranked together (only paths carrying several texts
-    are actually compared), so the text tie-break is exact across batches while
-    no row carries a document.
+    Returns ``(rows, docs)`` or ``None`` before the first batch.  Texts of all
+    parts are ranked together (only paths carrying several texts are compared),
+    then one row per key is kept under the job's total order.
+    """
+    _, key, columns, order, _ = SPECS[kind]
+    doc_key = ["source_file", "snapshot_at", TEXT_HASH]
+    batches = _versions(spark, f"{state}/_log", upto)
+    bases = _versions(spark, f"{state}/_bases", upto)
+    base = bases[-1] if bases else None
+    folders = ([f"{state}/base/v={base}"] if base is not None else []) + [
+        f"{state}/deltas/v={b}" for b in batches if base is None or b > base
+    ]
+    if not folders:
+        return None
+    rows = spark.read.parquet(*[f"{f}/rows" for f in folders])
+    docs = spark.read.parquet(*[f"{f}/docs" for f in folders]).dropDuplicates(doc_key)
+    if len(folders) == 1:
+        # A base or a single delta already holds one row per key.
+        return rows.select(*columns, TEXT_HASH), docs
+    ranks = with_text_rank(docs.select(*RAW_COLUMNS), keep_hash=True).select(*doc_key, TEXT_RANK)
+    winners = top_one(rows.join(ranks.dropDuplicates(doc_key), doc_key, "left"), [key], order(_by_text_rank()))
+    winners = winners.select(*columns, TEXT_HASH)
+    return winners, docs.join(winners.select(*doc_key).distinct(), doc_key, "left_semi")
+
+
+def _merge_batch(spark: SparkSession, state: str, kind: str, compact_every: int):
+    """Append one micro-batch's per-key winners; fold deltas into a new base every few batches.
+
+    A batch writes only its own rows (one per key it touches) and the texts they
+    reference, into ``deltas/v=<batch id>`` (rewritten on replay), then records
+    its id in the commit log.  Every ``compact_every`` batches the merged view is
+    written as ``base/v=<batch id>`` and recorded; readers take the newest base
+    and the deltas after it.
     """
     stage, key, columns, order, drop_null_key = SPECS[kind]
     doc_key = ["source_file", "snapshot_at", TEXT_HASH]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = _committed(spark, state, before=batch_id)
-        texts = batch.select(*RAW_COLUMNS, F.lit(True).alias("__batch"))
-        if previous is not None:
-            stored_docs = spark.read.parquet(f"{state}/v={previous}/docs")
-            texts = texts.unionByName(stored_docs.select(*RAW_COLUMNS, F.lit(False).alias("__batch")))
-        ranked = with_text_rank(texts, keep_hash=True).persist()
+        ranked = with_text_rank(batch.select(*RAW_COLUMNS), keep_hash=True).persist()
         try:
-            ranks = ranked.select(*doc_key, TEXT_RANK).dropDuplicates(doc_key)
-            staged = stage(ranked.filter(F.col("__batch")))
+            staged = stage(ranked)
             if drop_null_key:
                 staged = staged.filter(F.col(key).isNotNull())
-            candidates = top_one(staged, [key], order(_by_text_rank())).select(*columns, TEXT_HASH, TEXT_RANK)
-            if previous is not None:
-                stored = spark.read.parquet(f"{state}/v={previous}/rows").join(ranks, doc_key, "left")
-                candidates = candidates.unionByName(stored.select(*columns, TEXT_HASH, TEXT_RANK))
-            rows = top_one(candidates, [key], order(_by_text_rank())).drop(TEXT_RANK)
-            rows.write.mode("overwrite").parquet(f"{state}/v={batch_id}/rows")
-            written = spark.read.parquet(f"{state}/v={batch_id}/rows").select(*doc_key).distinct()
+            rows = top_one(staged, [key], order(_by_text_rank())).select(*columns, TEXT_HASH)
+            folder = f"{state}/deltas/v={batch_id}"
+            rows.write.mode("overwrite").parquet(f"{folder}/rows")
+            written = spark.read.parquet(f"{folder}/rows").select(*doc_key).distinct()
             docs = ranked.select(*RAW_COLUMNS, TEXT_HASH).join(written, doc_key, "left_semi")
-            docs.dropDuplicates(doc_key).write.mode("overwrite").parquet(f"{state}/v={batch_id}/docs")
+            docs.dropDuplicates(doc_key).write.mode("overwrite").parquet(f"{folder}/docs")
         finally:
             ranked.unpersist()
         spark.createDataFrame([(batch_id,)], LOG_SCHEMA).write.mode("append").parquet(f"{state}/_log")
+        if (batch_id + 1) % compact_every == 0:
+            merged = _merged(spark, state, kind, upto=batch_id)
+            base = f"{state}/base/v={batch_id}"
+            merged[0].write.mode("overwrite").parquet(f"{base}/rows")
+            merged[1].write.mode("overwrite").parquet(f"{base}/docs")
+            spark.createDataFrame([(batch_id,)], LOG_SCHEMA).write.mode("append").parquet(f"{state}/_bases")
 
     return merge
 
@@ -133,18 +157,20 @@ def stream_upsert(
     checkpoint: str,
     kind: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Merge a raw table's landed files into the keyed table at ``state``."""
-    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(f"{state}/_log")
+    for log in ("_log", "_bases"):
+        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(f"{state}/{log}")
     stream = raw_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_merge_batch(spark, state, kind))
+    writer = stream.writeStream.foreachBatch(_merge_batch(spark, state, kind, compact_every))
     return run_to_completion(writer, checkpoint)
 
 
 def current(spark: SparkSession, state: str, kind: str) -> DataFrame:
-    """The stored keyed table without its hidden columns (empty before the first batch)."""
+    """The keyed table as of the last committed batch, without hidden columns."""
     stage, _, columns, _, _ = SPECS[kind]
-    table = read_state(spark, state)
-    if table is None:
+    merged = _merged(spark, state, kind)
+    if merged is None:
         return stage(spark.createDataFrame([], RAW_SCHEMA)).select(*columns)
-    return table.select(*columns)
+    return merged[0].select(*columns)
