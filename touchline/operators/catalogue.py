@@ -115,9 +115,12 @@ def _wanted_keys(wanted: DataFrame) -> DataFrame:
     )
 
 
-def resolve_leagues(wanted: DataFrame, catalogue_raw: DataFrame) -> DataFrame:
-    """League id and catalogue spelling for each distinct wanted league that resolves."""
-    firsts = _first_items(chosen_catalogues(catalogue_raw))
+def resolve_leagues(wanted: DataFrame, catalogue_raw: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """League id and catalogue spelling for each distinct wanted league that resolves.
+
+    ``chosen`` may pass in :func:`chosen_catalogues` when the caller already has it.
+    """
+    firsts = _first_items(chosen if chosen is not None else chosen_catalogues(catalogue_raw))
     keys = _wanted_keys(wanted)
     cond = (
         (keys["country"] == firsts["country_param"])
@@ -129,8 +132,9 @@ def resolve_leagues(wanted: DataFrame, catalogue_raw: DataFrame) -> DataFrame:
 
 def unresolved_leagues(wanted: DataFrame, catalogue_raw: DataFrame) -> DataFrame:
     """Each distinct wanted league that does not resolve, with the reason."""
-    chosen = chosen_catalogues(catalogue_raw).select("country_param", "season_param")
-    resolved = resolve_leagues(wanted, catalogue_raw)
+    documents = chosen_catalogues(catalogue_raw)
+    chosen = documents.select("country_param", "season_param")
+    resolved = resolve_leagues(wanted, catalogue_raw, documents)
     keys = _wanted_keys(wanted)
     missing = keys.join(resolved, ["country", "league_name", "season"], "left_anti")
     has_doc = missing.join(

@@ -218,11 +218,14 @@ def match_prediction(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- checks & audits
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four checked models; both marts share one ranked staging of the standings."""
+    ranked = staged_standings(spark, root)
+    fixtures_staged = stage_fixtures(spark, root)
     return {
         "stg_standings": stage_standings(spark, root),
-        "stg_fixtures": stage_fixtures(spark, root),
-        "mart_team_performance": team_performance(spark, root),
-        "mart_match_prediction": match_prediction(spark, root),
+        "stg_fixtures": fixtures_staged,
+        "mart_team_performance": marts.team_performance(ranked, COMPETITION, LOADED_AT),
+        "mart_match_prediction": marts.match_prediction(fixtures_staged, ranked, LOADED_AT),
     }
 
 
