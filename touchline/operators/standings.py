@@ -19,7 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.selection import lineage_order, top_one
+from touchline.operators.selection import lineage_order, newest_copy_key, top_one
 
 HISTORY_KEY = ["league_id", "season", "team_id", "updated_at"]
 
@@ -128,9 +128,10 @@ def latest_per_team(standings: DataFrame) -> DataFrame:
 def standings_history(standings: DataFrame) -> DataFrame:
     """One row per (league, season, team, feed update), repeat loads removed.
 
-    ``snapshots`` counts the distinct files that carried the key; it is computed
-    by a window over the same partitioning as the top-1 selection, so both share
-    one shuffle.
+    A single aggregation per key: the number of distinct files that carried it
+    and, with ``max_by`` on the lineage key, the values of its newest copy.  Both
+    combine map-side, so a key repeated across very many files never gathers
+    its rows in one task.
     """
     keyed = standings.filter(
         F.col("league_id").isNotNull()
@@ -138,24 +139,11 @@ def standings_history(standings: DataFrame) -> DataFrame:
         & F.col("team_id").isNotNull()
         & F.col("updated_at").isNotNull()
     )
-    window = Window.partitionBy(*HISTORY_KEY)
-    ordered = window.orderBy(*lineage_order())
-    return (
-        keyed.withColumn("snapshots", F.size(F.collect_set("source_file").over(window)).cast("bigint"))
-        .withColumn("__rn", F.row_number().over(ordered))
-        .filter(F.col("__rn") == 1)
-        .select(
-            *HISTORY_KEY,
-            "competition_name",
-            "team_name",
-            "rank",
-            "points",
-            "played",
-            "goals_diff",
-            "form",
-            "snapshots",
-        )
-    )
+    values = ["competition_name", "team_name", "rank", "points", "played", "goals_diff", "form"]
+    return keyed.groupBy(*HISTORY_KEY).agg(
+        F.max_by(F.struct(*values), newest_copy_key()).alias("__v"),
+        F.count_distinct("source_file").alias("snapshots"),
+    ).select(*HISTORY_KEY, *[F.col(f"__v.{c}").alias(c) for c in values], "snapshots")
 
 
 def rank_changes(history: DataFrame) -> DataFrame:
@@ -187,27 +175,43 @@ def standings_as_of(history: DataFrame, at: datetime) -> DataFrame:
 def update_regressions(standings: DataFrame) -> DataFrame:
     """Snapshots whose feed update is older than one fetched earlier for the same league-season.
 
-    Documents are reduced to (league, season, file, fetch time, newest update)
-    first; a running maximum over earlier fetch times then finds regressions.
-    Rows sharing a fetch time are peers in the range frame, so only strictly
-    earlier documents count.
+    Documents are reduced to (league, season, file, fetch time, newest update).
+    The greatest update among strictly earlier fetches is a prefix maximum,
+    computed in two levels so that no task holds a whole league-season: the
+    maxima of earlier fetch days (a small per-day table and a window over its
+    days) and the running maximum of earlier fetches within the same day.
     """
+    league = ["league_id", "season"]
     documents = (
         standings.filter(
             F.col("league_id").isNotNull() & F.col("season").isNotNull() & F.col("updated_at").isNotNull()
         )
-        .groupBy("league_id", "season", "source_file", "snapshot_at")
+        .groupBy(*league, "source_file", "snapshot_at")
         .agg(F.max("updated_at").alias("doc_update"))
+        .withColumn("__day", F.to_date("snapshot_at"))
+    )
+    earlier_days = (
+        documents.groupBy(*league, "__day")
+        .agg(F.max("doc_update").alias("__day_max"))
+        .withColumn(
+            "__before_day",
+            F.max("__day_max").over(
+                Window.partitionBy(*league).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        )
+        .select(*league, "__day", "__before_day")
     )
-    earlier = (
-        Window.partitionBy("league_id", "season")
+    same_day = (
+        Window.partitionBy(*league, "__day")
         .orderBy(F.unix_micros("snapshot_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     return (
-        documents.withColumn("previous_max_update", F.max("doc_update").over(earlier))
+        documents.withColumn("__within_day", F.max("doc_update").over(same_day))
+        .join(earlier_days, [*league, "__day"])
+        .withColumn("previous_max_update", F.greatest("__before_day", "__within_day"))
         .filter(F.col("previous_max_update") > F.col("doc_update"))
-        .select("league_id", "season", "source_file", "snapshot_at", "doc_update", "previous_max_update")
+        .select(*league, "source_file", "snapshot_at", "doc_update", "previous_max_update")
     )
 
 
