@@ -83,10 +83,15 @@ def reschedules(fixtures: DataFrame) -> DataFrame:
 
 
 def status_transitions(fixtures: DataFrame) -> DataFrame:
-    """How fixtures move between status codes from one fetch to the next."""
+    """How fixtures move between status codes from one fetch to the next.
+
+    Rows are hashed by fixture once; the de-duplication and the per-fixture
+    ordering both run on that partitioning, so the plan has a single shuffle.
+    """
     observed = (
         fixtures.filter(F.col("fixture_id").isNotNull() & F.col("status_short").isNotNull())
         .select("fixture_id", "snapshot_at", "status_short")
+        .repartition("fixture_id")
         .distinct()
     )
     window = Window.partitionBy("fixture_id").orderBy("snapshot_at", F.col("status_short").asc())
