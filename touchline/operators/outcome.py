@@ -48,7 +48,8 @@ def team_states(standings: DataFrame) -> DataFrame:
     venue_games_away = F.col("away_wins") + F.col("away_draws") + F.col("away_losses")
     ppg = F.coalesce(ratio(F.col("points"), F.col("played")), F.lit(0)).cast("double")
     gdpg = F.coalesce(ratio(F.col("goals_diff"), F.col("played")), F.lit(0)).cast("double")
-    # Long-run strength: running mean of the per-game rates over all of the team's updates so far.
+    # Long-run strength: points and goal difference per game over all of the team's updates so far,
+    # weighted by games played, so the noisy first weeks of a season count little.
     history = Window.partitionBy("team_id").orderBy("updated_at").rowsBetween(Window.unboundedPreceding, 0)
     return one.select(
         "team_id",
@@ -59,8 +60,12 @@ def team_states(standings: DataFrame) -> DataFrame:
             F.coalesce(ratio(F.col("home_wins"), venue_games_home), F.lit(0)).cast("double").alias("home_rate"),
             F.coalesce(ratio(F.col("away_wins"), venue_games_away), F.lit(0)).cast("double").alias("away_rate"),
             _form_ppg(F.col("form")).cast("double").alias("form_ppg"),
-            F.avg(ppg).over(history).alias("long_ppg"),
-            F.avg(gdpg).over(history).alias("long_gdpg"),
+            (F.sum(F.coalesce(F.col("points"), F.lit(0))).over(history)
+             / F.greatest(F.sum(F.coalesce(F.col("played"), F.lit(0))).over(history), F.lit(1))).cast("double")
+            .alias("long_ppg"),
+            (F.sum(F.coalesce(F.col("goals_diff"), F.lit(0))).over(history)
+             / F.greatest(F.sum(F.coalesce(F.col("played"), F.lit(0))).over(history), F.lit(1))).cast("double")
+            .alias("long_gdpg"),
             F.coalesce(F.col("played"), F.lit(0)).cast("double").alias("played"),
         ).alias("state"),
     )
