@@ -9,7 +9,7 @@ and resolved leagues expand into the two feed requests the ingest makes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import documents as docs
@@ -164,7 +164,7 @@ def require_resolved(wanted: DataFrame, catalogue_raw: DataFrame, examples: int
     return resolve_leagues(wanted, catalogue_raw)
 
 
-def league_slug(name) -> F.Column:
+def league_slug(name: Column) -> Column:
     """Lower-cased name with every space replaced by ``_``."""
     return F.replace(F.lower(name), F.lit(" "), F.lit("_"))
 
