@@ -244,3 +244,47 @@ def standings_sanity_checks(standings: DataFrame) -> DataFrame:
         ]
     )
     return totals.select(F.inline(rows))
+
+
+def newest_per_league_team(standings: DataFrame) -> DataFrame:
+    """Each (league, season, team)'s newest standing: latest update, then the lineage tie-break."""
+    keyed = standings.filter(
+        F.col("league_id").isNotNull() & F.col("season").isNotNull() & F.col("team_id").isNotNull()
+    )
+    order = [F.col("updated_at").desc_nulls_last(), *lineage_order()]
+    return top_one(keyed, ["league_id", "season", "team_id"], order)
+
+
+def standings_vs_results(standings: DataFrame, results_table: DataFrame) -> DataFrame:
+    """The feed's newest standing next to the table rebuilt from results, with the differences.
+
+    A full outer join on (league, season, team): a team only in the feed or only
+    in the results shows NULLs on the other side.  Differences are feed minus
+    results.
+    """
+    key = ["league_id", "season", "team_id"]
+    feed = newest_per_league_team(standings).select(
+        *key,
+        F.col("played").alias("feed_played"),
+        F.col("points").alias("feed_points"),
+        F.col("goals_diff").alias("feed_goal_diff"),
+    )
+    results = results_table.select(
+        *key,
+        F.col("played").alias("results_played"),
+        F.col("points").alias("results_points"),
+        F.col("goal_diff").alias("results_goal_diff"),
+    )
+    joined = feed.join(results, key, "full_outer")
+    return joined.select(
+        *key,
+        "feed_played",
+        "feed_points",
+        "feed_goal_diff",
+        "results_played",
+        "results_points",
+        "results_goal_diff",
+        (F.col("feed_played") - F.col("results_played")).alias("played_diff"),
+        (F.col("feed_points") - F.col("results_points")).alias("points_diff"),
+        (F.col("feed_goal_diff") - F.col("results_goal_diff")).alias("goal_diff_diff"),
+    )

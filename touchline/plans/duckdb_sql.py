@@ -583,6 +583,21 @@ WITH l AS (SELECT fixture_id, CASE WHEN home_goals > away_goals THEN 'HOME' WHEN
 SELECT p.suggested_pick, l.actual, count(*) AS predictions, count(DISTINCT p.fixture_id) AS fixtures
 FROM ({MATCH_PREDICTION_SQL}) p JOIN l ON p.fixture_id = l.fixture_id GROUP BY ALL"""
 
+STANDINGS_VS_RESULTS_SQL = f"""
+WITH f AS (SELECT league_id, season, team_id, played AS feed_played, points AS feed_points,
+             goals_diff AS feed_goal_diff
+           FROM ({STAGED_STANDINGS})
+           WHERE league_id IS NOT NULL AND season IS NOT NULL AND team_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY league_id, season, team_id
+                                      ORDER BY updated_at DESC NULLS LAST, {_NEWEST_COPY}) = 1),
+r AS (SELECT league_id, season, team_id, played AS results_played, points AS results_points,
+        goal_diff AS results_goal_diff FROM ({TABLE_FROM_RESULTS_SQL}))
+SELECT COALESCE(f.league_id, r.league_id) AS league_id, COALESCE(f.season, r.season) AS season,
+  COALESCE(f.team_id, r.team_id) AS team_id, feed_played, feed_points, feed_goal_diff,
+  results_played, results_points, results_goal_diff, feed_played - results_played AS played_diff,
+  feed_points - results_points AS points_diff, feed_goal_diff - results_goal_diff AS goal_diff_diff
+FROM f FULL OUTER JOIN r ON f.league_id = r.league_id AND f.season = r.season AND f.team_id = r.team_id"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "stage_standings": STAGE_STANDINGS_SQL,
@@ -629,4 +644,5 @@ REFERENCE_SQL = {
     "model_tests": MODEL_TESTS_SQL,
     "prediction_index_audit": PREDICTION_INDEX_AUDIT_SQL,
     "prediction_backtest": PREDICTION_BACKTEST_SQL,
+    "standings_vs_results": STANDINGS_VS_RESULTS_SQL,
 }

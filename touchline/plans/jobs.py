@@ -195,6 +195,11 @@ def standings_sanity_checks(spark: SparkSession, root: str) -> DataFrame:
     return st.standings_sanity_checks(stage_standings(spark, root))
 
 
+def standings_vs_results(spark: SparkSession, root: str) -> DataFrame:
+    """The feed's newest standing per league, season and team against the table rebuilt from results."""
+    return st.standings_vs_results(staged_standings(spark, root), table_from_results(spark, root))
+
+
 # ---------------------------------------------------------------- marts
 def team_performance(spark: SparkSession, root: str) -> DataFrame:
     return marts.team_performance(staged_standings(spark, root), COMPETITION, LOADED_AT)
