@@ -33,3 +33,12 @@ def test_top_one_is_limited_before_the_shuffle(spark, data_dir):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_small_inputs_are_spread_and_large_ones_are_not(spark, data_dir, monkeypatch):
+    from touchline.sources import raw
+
+    cores = spark.sparkContext.defaultParallelism
+    assert raw.read_raw(spark, f"{data_dir}/sf0.001", raw.FIXTURES).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(raw, "SPREAD_MAX_BYTES", 0)
+    assert raw.read_raw(spark, f"{data_dir}/sf0.001", raw.FIXTURES).rdd.getNumPartitions() < cores

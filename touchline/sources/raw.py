@@ -25,20 +25,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Largest planned input size (bytes) that is spread over the cores by a shuffle.
+SPREAD_MAX_BYTES = 1 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
+    """Spread a small input that arrives in fewer partitions than the cluster has cores.
 
     Raw rows are whole documents whose parsing dominates the work; a small table
-    stored as one file would otherwise be parsed by one or two tasks.  Inputs
-    that already have enough partitions (any large archive) are returned as
-    they are, so no data is shuffled at scale.
+    stored as one file would otherwise be parsed by one or two tasks.  Only
+    inputs of at most ``SPREAD_MAX_BYTES`` (by the planner's size estimate) are
+    spread; anything larger keeps its own layout, so large archives are never
+    shuffled for this.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view keep their input layout
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # sessions without these views keep their input layout
         return df
-    return df.repartition(cores) if partitions < cores else df
+    return df.repartition(cores) if partitions < cores and size <= SPREAD_MAX_BYTES else df
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
