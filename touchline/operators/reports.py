@@ -91,3 +91,36 @@ def prediction_backtest(predictions: DataFrame, latest: DataFrame) -> DataFrame:
         .groupBy("suggested_pick", "actual")
         .agg(F.count(F.lit(1)).alias("predictions"), F.count_distinct("fixture_id").alias("fixtures"))
     )
+
+
+def prediction_calibration(predictions: DataFrame, latest: DataFrame) -> DataFrame:
+    """How often each pick came true, per 10-point band of the picked index.
+
+    The dashboard shows the indices as percentages; within a band, ``hit_rate``
+    is the share of predictions (of fixtures later completed with both scores)
+    whose pick matched the result -- a calibrated index would land inside its band.
+    """
+    finished = latest.filter(
+        F.col("status_short").isin(COMPLETED) & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
+    ).select(
+        "fixture_id",
+        F.when(F.col("home_goals") > F.col("away_goals"), "HOME")
+        .when(F.col("home_goals") < F.col("away_goals"), "AWAY")
+        .otherwise("DRAW")
+        .alias("actual"),
+    )
+    picked = (
+        F.when(F.col("suggested_pick") == "HOME", F.col("home_win_index"))
+        .when(F.col("suggested_pick") == "DRAW", F.col("draw_index"))
+        .otherwise(F.col("away_win_index"))
+    )
+    band = (F.floor(picked / 10) * 10).cast("int")
+    scored = predictions.select("fixture_id", "suggested_pick", band.alias("index_band")).join(finished, "fixture_id")
+    return (
+        scored.groupBy("suggested_pick", "index_band")
+        .agg(
+            F.count(F.lit(1)).alias("predictions"),
+            F.count_if(F.col("actual") == F.col("suggested_pick")).alias("hits"),
+        )
+        .withColumn("hit_rate", F.round(F.col("hits") / F.col("predictions"), 6))
+    )

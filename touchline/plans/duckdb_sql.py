@@ -598,6 +598,20 @@ SELECT COALESCE(f.league_id, r.league_id) AS league_id, COALESCE(f.season, r.sea
   feed_points - results_points AS points_diff, feed_goal_diff - results_goal_diff AS goal_diff_diff
 FROM f FULL OUTER JOIN r ON f.league_id = r.league_id AND f.season = r.season AND f.team_id = r.team_id"""
 
+PREDICTION_CALIBRATION_SQL = f"""
+WITH l AS (SELECT fixture_id, CASE WHEN home_goals > away_goals THEN 'HOME' WHEN home_goals < away_goals THEN 'AWAY'
+                                   ELSE 'DRAW' END AS actual
+           FROM ({FIXTURE_LATEST_STATE_SQL})
+           WHERE {_DONE} AND home_goals IS NOT NULL AND away_goals IS NOT NULL),
+p AS (SELECT fixture_id, suggested_pick,
+        (CASE suggested_pick WHEN 'HOME' THEN home_win_index WHEN 'DRAW' THEN draw_index
+         ELSE away_win_index END // 10 * 10)::INTEGER AS index_band
+      FROM ({MATCH_PREDICTION_SQL}))
+SELECT p.suggested_pick, p.index_band, count(*) AS predictions,
+  count(*) FILTER (WHERE l.actual = p.suggested_pick) AS hits,
+  round(count(*) FILTER (WHERE l.actual = p.suggested_pick) / count(*), 6) AS hit_rate
+FROM p JOIN l ON p.fixture_id = l.fixture_id GROUP BY p.suggested_pick, p.index_band"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "stage_standings": STAGE_STANDINGS_SQL,
@@ -645,4 +659,5 @@ REFERENCE_SQL = {
     "prediction_index_audit": PREDICTION_INDEX_AUDIT_SQL,
     "prediction_backtest": PREDICTION_BACKTEST_SQL,
     "standings_vs_results": STANDINGS_VS_RESULTS_SQL,
+    "prediction_calibration": PREDICTION_CALIBRATION_SQL,
 }

@@ -253,3 +253,7 @@ def prediction_index_audit(spark: SparkSession, root: str) -> DataFrame:
 def prediction_backtest(spark: SparkSession, root: str) -> DataFrame:
     return reports.prediction_backtest(match_prediction(spark, root), fixture_latest_state(spark, root))
 
+
+
+def prediction_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return reports.prediction_calibration(match_prediction(spark, root), fixture_latest_state(spark, root))
