@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import smallest_reachable, stored
-from touchline.llm.words import Words, grams, joined, mix, slices, split_words
+from touchline.llm.words import LOWER, Words, grams, joined, mix, slices, split_words
 
 #: 30 bands of 5 values: documents alike at 0.8 share no band in 1 of 150,000 cases.
 BANDS, BAND_ROWS = 30, 5
@@ -90,7 +90,7 @@ def _signed(length: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                values, bounds = shingle_sets(split_words(part["text"], lower=True), length)
+                values, bounds = shingle_sets(split_words(part["text"], LOWER), length)
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)
                 samples = min_hashes(values, bounds)
@@ -126,7 +126,7 @@ def _linked(length: int, percent: int):
     """Links of one comparison: its documents are connected step by step, each compared with those not reached yet."""
 
     def link(table: pa.Table) -> pa.Table:
-        values, bounds = shingle_sets(split_words(table["text"], lower=True), length)
+        values, bounds = shingle_sets(split_words(table["text"], LOWER), length)
         ids, sizes = table["id"].to_numpy(), np.diff(bounds)
         _, shingle = np.unique(values, return_inverse=True)
         order = np.argsort(shingle, kind="stable")  # for each shingle, the documents that have it

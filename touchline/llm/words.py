@@ -15,8 +15,11 @@ import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Byte tables for ``split_words``: A-Z folded, and with ASCII punctuation as white space besides.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+PLAIN = LOWER.copy()
+PLAIN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
 #: Keeps the first n bytes of an 8-byte little-endian load.
 _FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -63,11 +66,11 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return held[at[0] : at[-1]], at - at[0]
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Find and hash all words of a text column; ``lower`` folds A-Z first."""
+def split_words(texts: pa.Array | pa.ChunkedArray, fold: np.ndarray | None = None) -> Words:
+    """Find and hash all words of a text column, after replacing its bytes by the table ``fold``."""
     data, offsets = text_bytes(texts)
-    if lower:
-        data = _LOWER[data]
+    if fold is not None:
+        data = fold[data]
     inside = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)  # a text ends a word even if no space does
     edge[offsets] = True
