@@ -39,57 +39,80 @@ class PieceEncoder:
         self.scores = {piece: model.get_score(k) for piece, k in self.ids.items()}
         self.bytes = {int(model.id_to_piece(k)[3:5], 16): k for k in all_ids if model.is_byte(k)}
         self.unknown = model.unk_id()
+        #: For each piece that merging can give, the two it was last merged from (none for a character).
+        self.halves = {piece: parts for piece in self.ids if (parts := self.last_merge(piece)) is not None}
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            if self.merged(piece) == [piece]:  # others never come out of merging
-                self.automaton.add_word(piece, piece)
+        for piece in self.halves:
+            self.automaton.add_word(piece, (len(piece) - 1, piece))
         self.automaton.make_automaton()
+        self.shorter = {piece: next((piece[:k] for k in range(len(piece) - 1, 0, -1) if piece[:k] in self.halves), None) for piece in self.halves}
         self.stable: dict[tuple[str, str], bool] = {}
         # Where no piece goes on past a space, the words of a text are encoded apart.
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.units = Units(self.encode_unit)
 
-    def merged(self, text: str) -> list[str]:
-        """Merge the neighbours that form the piece of the highest score, again and again (for short texts)."""
-        parts = list(text)
+    def last_merge(self, piece: str) -> tuple[str, ...] | None:
+        """Merge the neighbours with the best score, again and again; None if other pieces than this one are left."""
+        parts, last = list(piece), ()
         while len(parts) > 1:
             score, at = max((self.scores.get(a + b, -np.inf), -k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             if score == -np.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
+                return None
+            last = (parts[-at], parts[1 - at])
+            parts[-at : 2 - at] = ["".join(last)]
+        return last
 
     def is_stable(self, first: str, second: str) -> bool:
-        found = self.stable.get((first, second))
+        """Whether merging the text of two pieces gives these two again.
+
+        Merges are undone from the last to the first, on both sides of the border. The pieces that face each other
+        then must not form a piece that would have been merged before the merge just undone.
+        """
+        key = first, second
+        found = self.stable.get(key)
         if found is None:
-            if len(self.stable) >= 500_000:
+            scores, until, found = self.scores, -np.inf, True
+            equal_counts = False  # of two merges with one score, the left one comes first
+            while True:
+                both = scores.get(first + second)
+                if both is not None and (both > until or equal_counts and both == until):
+                    found = False
+                    break
+                left, right = self.halves[first], self.halves[second]
+                if left and (not right or scores[first] < scores[second]):
+                    until, equal_counts, first = scores[first], False, left[1]
+                elif right:
+                    until, equal_counts, second = scores[second], True, right[0]
+                else:
+                    break
+            if len(self.stable) >= 300_000:
                 self.stable.clear()
-            found = self.stable[first, second] = self.merged(first + second) == [first, second]
+            self.stable[key] = found
         return found
 
     def backtrack(self, text: str) -> list[str]:
         """The pieces of a text in which every character is a piece."""
-        fits: list[list[str]] = [[] for _ in text]  # at each place, from short to long
-        for end, piece in self.automaton.iter(text):
-            fits[end + 1 - len(piece)].append(piece)
-        failed, pieces, at = bytearray(len(text) + 1), [], 0
-        left = [len(fits[0])]  # candidates not tried yet, at the place of each piece
+        longest: list[str | None] = [None] * (len(text) + 1)
+        for end, (back, piece) in self.automaton.iter(text):
+            longest[end - back] = piece  # longer ones come later
+        failed, pieces, at, piece = bytearray(len(text) + 1), [], 0, longest[0]
         while at < len(text):
-            while left[-1]:
-                left[-1] -= 1
-                piece = fits[at][left[-1]]
-                if not failed[at + len(piece)] and (not pieces or self.is_stable(pieces[-1], piece)):
-                    pieces.append(piece)
-                    at += len(piece)
-                    left.append(len(fits[at]) if at < len(text) else 0)
-                    break
+            while piece and (failed[at + len(piece)] or pieces and not self.is_stable(pieces[-1], piece)):
+                piece = self.shorter[piece]
+            if piece:
+                pieces.append(piece)
+                at += len(piece)
+                piece = longest[at]
             else:
                 failed[at] = 1
-                left.pop()
-                at -= len(pieces.pop())
+                last = pieces.pop()
+                at -= len(last)
+                piece = self.shorter[last]
         return pieces
 
     def encode_unit(self, text: str) -> bytes:
+        if self.ids.keys() >= set(text):
+            return np.array([self.ids[piece] for piece in self.backtrack(text)], np.int32).tobytes()
         out: list[int] = []
         known: list[str] = []
         for char in [*text, None]:

@@ -13,12 +13,15 @@ writes and commits the files, so a task that is run again leaves no half or doub
 from __future__ import annotations
 
 import json
+import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,45 +36,59 @@ STRIPE = 1 << 20
 _STRIPES = "shard int, stripe int, first long, size long, doc_ids array<long>, doc_sizes array<long>, blocks array<array<binary>>"
 #: A single space between two characters that aren't white space.
 _GAP = re.compile(r"(?<=\S) (?=\S)")
-
-
-class _Unsafe(Exception):
-    """A unit borders on white space, so it can't be encoded apart from its neighbours."""
+_LETTERS = regex.compile(r"\p{L}+")
+#: Byte-level tokenizers write bytes as characters; those that aren't printable come after 255, in order.
+_BYTE_LEVEL = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
+#: A space that has white space or an end of the text beside it.
+_WIDE = re.compile(r" (?:\s|\Z)|(?:[^\S ]|\A) ")
 
 
 class Encoder:
     """Encodes whole texts with a tokenizer file, giving little-endian 32-bit ids.
 
-    Byte-level tokenizers split a text before each single space anyway, so its words are encoded apart and
-    remembered. Other tokenizers get each text whole.
+    Byte-level tokenizers split a text before each single space and after each run of letters anyway. So its words
+    are encoded apart, each new one once, and remembered; that never changes a result. Other tokenizers get each
+    text whole.
     """
 
+    MOST = 300_000
+
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for each core
         self.tokenizer = Tokenizer.from_file(path)
         settings = json.loads(self.tokenizer.to_str())
         split = settings["pre_tokenizer"] or {}
         self.by_word = settings["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
-        self.after_space = Units(self._after_space)
-
-    def _after_space(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _Unsafe
-        return self.whole(" " + word)
+        self.special = [token["content"] for token in settings["added_tokens"]]
+        self.after_space = Units(self._after_space, self.MOST)
+        self.letters = Units(self._letters, self.MOST)
+        self.rest = Units(self.whole, self.MOST // 4)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _letters(self, word: str) -> bytes:
+        """A space and letters: one unit of merging, which the model takes in the byte-level alphabet."""
+        found = self.tokenizer.model.tokenize(f" {word}".encode().decode("latin-1").translate(_BYTE_LEVEL))
+        return array("I", [token.id for token in found]).tobytes()
+
+    def _after_space(self, word: str) -> bytes:
+        head = _LETTERS.match(word)
+        if not head:
+            return self.whole(" " + word)
+        return self.letters[head[0]] + (self.rest[word[head.end() :]] if head.end() < len(word) else b"")
+
     def __call__(self, text: str) -> bytes:
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self.special):
             return self.whole(text)
-        first, *rest = text.split(" ")
-        if first and not first[-1].isspace():
-            try:
-                return self.whole(first) + b"".join(map(self.after_space.__getitem__, rest))
-            except _Unsafe:
-                pass
-        first, *rest = _GAP.split(text)
-        return self.whole(first) + b"".join(self.after_space.get(word) or self.whole(" " + word) for word in rest)
+        first, rest = _words(text)
+        return self.whole(first) + b"".join(map(self.after_space.__getitem__, rest))
+
+
+def _words(text: str) -> tuple[str, list[str]]:
+    """Cut a text at each single space between two characters that aren't white space."""
+    first, *rest = _GAP.split(text) if _WIDE.search(text) else text.split(" ")
+    return first, rest
 
 
 @lru_cache(maxsize=1)
