@@ -95,6 +95,23 @@ def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def loads(words: Words, at: np.ndarray) -> np.ndarray:
+    """The eight bytes from each given byte on, as one number."""
+    padded = np.concatenate([words.data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(words.data) + 1, "<u8", padded, strides=(1,))[at]
+
+
+def prefixes(words: Words, length: int) -> np.ndarray:
+    """The first ``length`` bytes (8 at most) of each word, as one number."""
+    return loads(words, words.starts) & _FIRST[np.minimum(words.ends - words.starts, length)]
+
+
+def suffixes(words: Words, length: int) -> np.ndarray:
+    """The last ``length`` bytes (8 at most) of each word, as one number."""
+    size = np.minimum(words.ends - words.starts, length)
+    return loads(words, words.ends - size) & _FIRST[size]
+
+
 def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hash of two word sequences, one after the other."""
     return mix(first * _A + second)
