@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 
 from touchline.llm.words import Words, grams, split_words
 
-#: Groups per shuffle partition: small enough for a worker's memory, large enough to ask in bulk.
-GROUPS_PER_PARTITION = 4
+#: Groups of documents, and buckets of hashes, per shuffle partition. A group must fit a worker's memory; each group asks
+#: each bucket, so that one more of these means fewer of the others.
+GROUPS, BUCKETS = 2.0, 0.5
 _ASKED = "group int, bucket int, size int, hashes binary, ids binary, alive binary"
 _ANSWERED = "group int, bucket int, size int, bits binary"
 
@@ -153,18 +154,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, first: int = 5,
     """
     docs = docs.drop("n_words", "n_removed")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = GROUPS_PER_PARTITION * partitions
+    groups, buckets = int(GROUPS * partitions), max(1, int(BUCKETS * partitions))
     dealt = docs.select(F.pmod(F.xxhash64(id_column), F.lit(groups)).cast("int").alias("group"), F.struct(*docs.columns).alias("row"))
     lengths = levels(window, first)
 
     def ask_first(key: tuple, table: pa.Table) -> pa.Table:
         group = _Group(table, id_column, text_column)
-        return _questions(key[0].as_py(), group, group.words.windows(window), lengths[0], window, partitions)
+        return _questions(key[0].as_py(), group, group.words.windows(window), lengths[0], window, buckets)
 
     def ask_next(length: int, longer: int):
         def ask(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
             group = _Group(table, id_column, text_column)
-            return _questions(key[0].as_py(), group, _survivors(group, answers, length, window), longer, window, partitions)
+            return _questions(key[0].as_py(), group, _survivors(group, answers, length, window), longer, window, buckets)
 
         return ask
 
