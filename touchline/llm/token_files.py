@@ -39,8 +39,10 @@ _GAP = re.compile(r"(?<=\S) (?=\S)")
 _LETTERS = regex.compile(r"\p{L}+")
 #: Byte-level tokenizers write bytes as characters; those that aren't printable come after 255, in order.
 _BYTE_LEVEL = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
-#: A space that has white space or an end of the text beside it.
-_WIDE = re.compile(r" (?:\s|\Z)|(?:[^\S ]|\A) ")
+
+
+class _Unsafe(Exception):
+    """A word borders on more white space, so it can't be encoded apart from it."""
 
 
 class Encoder:
@@ -51,7 +53,7 @@ class Encoder:
     text whole.
     """
 
-    MOST = 300_000
+    MOST = 500_000
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for each core
@@ -61,8 +63,7 @@ class Encoder:
         self.by_word = settings["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
         self.special = [token["content"] for token in settings["added_tokens"]]
         self.after_space = Units(self._after_space, self.MOST)
-        self.letters = Units(self._letters, self.MOST)
-        self.rest = Units(self.whole, self.MOST // 4)
+        self.rest = Units(self.whole, self.MOST // 10)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -73,22 +74,26 @@ class Encoder:
         return array("I", [token.id for token in found]).tobytes()
 
     def _after_space(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _Unsafe
         head = _LETTERS.match(word)
         if not head:
             return self.whole(" " + word)
-        return self.letters[head[0]] + (self.rest[word[head.end() :]] if head.end() < len(word) else b"")
+        if head.end() == len(word):
+            return self._letters(word)
+        return self.after_space[head[0]] + self.rest[word[head.end() :]]
 
     def __call__(self, text: str) -> bytes:
         if not self.by_word or any(token in text for token in self.special):
             return self.whole(text)
-        first, rest = _words(text)
-        return self.whole(first) + b"".join(map(self.after_space.__getitem__, rest))
-
-
-def _words(text: str) -> tuple[str, list[str]]:
-    """Cut a text at each single space between two characters that aren't white space."""
-    first, *rest = _GAP.split(text) if _WIDE.search(text) else text.split(" ")
-    return first, rest
+        first, *rest = text.split(" ")
+        if first and not first[-1].isspace():
+            try:
+                return self.whole(first) + b"".join(map(self.after_space.__getitem__, rest))
+            except _Unsafe:
+                pass
+        first, *rest = _GAP.split(text)
+        return self.whole(first) + b"".join(self.after_space.get(word) or self.whole(" " + word) for word in rest)
 
 
 @lru_cache(maxsize=1)

@@ -8,17 +8,22 @@ from collections.abc import Callable
 class Units(dict):
     """Maps a text unit to its encoding; a new unit is encoded when it is asked for.
 
-    Only the time depends on what is remembered, never the result. Long units seldom recur and aren't kept.
+    Only the time depends on what is remembered, never the result. Of up to ``most`` units, those not asked for
+    since half as many came are forgotten. Long units seldom recur and aren't kept.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], most: int = 300_000, longest: int = 16):
+    def __init__(self, encode: Callable[[str], bytes], most: int = 400_000, longest: int = 16):
         super().__init__()
         self.encode, self.most, self.longest = encode, most, longest
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, unit: str) -> bytes:
-        out = self.encode(unit)
+        out = self.before.get(unit)
+        if out is None:
+            out = self.encode(unit)
         if len(unit) <= self.longest:
-            if len(self) >= self.most:
+            if len(self) >= self.most // 2:
+                self.before = dict(self)
                 self.clear()
             self[unit] = out
         return out
