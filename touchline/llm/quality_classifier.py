@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.components import stored
 from touchline.llm.training import minimise, sample
 from touchline.llm.words import grams, mix, slices, split_words
 
@@ -135,6 +136,7 @@ def train(docs: DataFrame, most: int = SAMPLE, id_column: str = "doc_id", text_c
 
     kind = docs.schema[id_column].dataType.simpleString()
     voted = rows.where(r"text rlike '[^\\x20\\x09-\\x0D]'").mapInArrow(vote, f"doc_id {kind}, pattern long")
+    voted = stored(voted, "votes")
     # There are at most 3 ** 6 patterns.
     found = voted.groupBy("pattern").agg(F.count("*").alias("n")).toArrow()
     codes, counts = found["pattern"].to_numpy(), found["n"].to_numpy()

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,10 +26,12 @@ def minimise(gradients: Callable[[list[np.ndarray]], list[np.ndarray]], weights:
 def sample(docs: DataFrame, labels: DataFrame, most: int, id_column: str = "doc_id", text_column: str = "text") -> pa.Table:
     """Texts and labels (text, label) of up to ``most`` documents of each label, chosen by a hash of their ids.
 
-    ``labels`` has the id and ``label``. Only the chosen ids are sent to the tasks, so no text is shuffled.
+    ``labels`` has the id and ``label``, of which there must be few different ones. Only the chosen ids are sent to the tasks, so no text is shuffled.
     """
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(id_column), id_column))
-    chosen = labels.select(id_column, "label").where("label is not null").withColumn("_rank", rank).where(F.col("_rank") <= most).drop("_rank")
+    kinds = [row.label for row in labels.select("label").where("label is not null").distinct().collect()]
+    order = [F.xxhash64(id_column), F.col(id_column)]
+    chosen = [labels.where(F.col("label") == kind).select(id_column, "label").orderBy(*order).limit(most) for kind in kinds]
+    chosen = reduce(DataFrame.unionByName, chosen or [labels.select(id_column, "label").limit(0)])
     texts = docs.select(id_column, F.col(text_column).alias("text")).where("text is not null")
     table = texts.join(F.broadcast(chosen), id_column).select(id_column, "text", "label").toArrow()
     return table.sort_by([(id_column, "ascending"), ("text", "ascending")]).select(["text", "label"])
