@@ -20,12 +20,12 @@ def ratio(numerator: Column, denominator: Column, scale: int = 6) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``scale`` places.
 
     NULL when either side is NULL or the denominator is zero.  Both operands are
-    integers; they are cast to ``decimal(38,0)`` so the quotient is exact before
-    rounding.
+    integers; they are cast to ``decimal(19,0)``, which holds every ``bigint`` and leaves the
+    quotient 18 places or more, so that it is rounded once only.
     """
-    num = numerator.cast("decimal(38,0)")
-    den = denominator.cast("decimal(38,0)")
-    quotient = F.try_divide(num, F.nullif(den, F.lit(0).cast("decimal(38,0)")))
+    num = numerator.cast("decimal(19,0)")
+    den = denominator.cast("decimal(19,0)")
+    quotient = F.try_divide(num, F.nullif(den, F.lit(0).cast("decimal(19,0)")))
     return F.round(quotient, scale)
 
 

@@ -18,15 +18,20 @@ JSON_BLANKS = " \t\n\r"
 EMPTY_ERROR_VALUES = ["null", "[]", "{}", '""', "0", "false"]
 
 
+# Stands after the text in the array that is parsed; missing there when the text closed the array itself.
+_END = "end of text"
+
+
 def _wrapped(raw: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_END}"]')))
 
 
 def _document_from(raw: Column, wrapped: Column) -> Column:
     starts_object = F.left(F.ltrim(raw, F.lit(JSON_BLANKS)), F.lit(1)) == F.lit("{")
     ends_object = F.right(F.rtrim(raw, F.lit(JSON_BLANKS)), F.lit(1)) == F.lit("}")
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    ok = starts_object & ends_object & wrapped.isNotNull() & single
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END)
+    single = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    ok = starts_object & ends_object & wrapped.isNotNull() & whole & single
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
@@ -34,10 +39,11 @@ def parse_document(raw: Column) -> Column:
     """Parse text that holds exactly one JSON object; NULL for anything else.
 
     Spark's JSON parser stops after the first complete value, so ``{...} junk`` or
-    ``{...}{...}`` would parse.  Wrapping the text in ``[`` ``]`` turns a trailing
-    value into a syntax error (or a second element); the wrapped array must hold a
-    single element, the text must start with ``{`` and end with ``}`` once
-    surrounding white space is ignored.
+    ``{...}{...}`` would parse.  The text is therefore parsed as the first element
+    of an array whose second is a marker: trailing values become a syntax error or
+    further elements, and a text that closes the array itself hides the marker.
+    The text must also start with ``{`` and end with ``}`` once surrounding white
+    space is ignored.
 
     As a column expression the parse may be evaluated more than once per row;
     :func:`with_document` parses exactly once and is what the operators use.
@@ -51,7 +57,7 @@ def with_document(df: DataFrame, raw_col: str = "raw_data", out: str = "doc") ->
     The parse is the output of a one-element generator.  Predicates on fields of
     the document (``league_id IS NOT NULL``, a competition name) can then not be
     pushed below it, so Catalyst never copies the parse into a filter near the
-    scan: every text is parsed exactly once, after the input has been spread.
+    scan: every text is parsed exactly once.
     """
     tmp = "__wrapped_doc"
     parsed = df.select("*", F.inline(F.array(F.struct(_wrapped(F.col(raw_col)).alias(tmp)))))
@@ -80,7 +86,7 @@ def array_at(doc: Column, path: str) -> Column:
 
 def array_length(doc: Column, path: str) -> Column:
     """Number of elements of the array at a path; 0 when missing or not an array."""
-    return F.coalesce(F.size(array_at(doc, path)), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(array_at(doc, path)), F.lit(0)).cast("int")
 
 
 def errors_present(doc: Column) -> Column:

@@ -62,22 +62,14 @@ def name_collisions(leagues: DataFrame) -> DataFrame:
     )
     per_snapshot = (
         rows.groupBy(*group, "source_file", "snapshot_at")
-        .agg(
-            F.count_distinct("league_id").alias("__ids"),
-            F.min(F.struct("item_pos", "league_id")).alias("__first"),
-        )
-        .filter(F.col("__ids") >= 2)
+        .agg(F.collect_set("league_id").alias("__ids"), F.min(F.struct("item_pos", "league_id")).alias("__first"))
+        .filter(F.size("__ids") >= 2)
     )
-    colliding_rows = rows.join(
-        per_snapshot.select(*group, "source_file", "snapshot_at"), [*group, "source_file", "snapshot_at"], "left_semi"
+    return per_snapshot.groupBy(*group).agg(
+        F.count_distinct("source_file").alias("snapshots"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("__ids")))).cast("long").alias("ids"),
+        F.max_by("__first.league_id", F.struct("snapshot_at", "source_file")).alias("first_id"),
     )
-    counts = colliding_rows.groupBy(*group).agg(
-        F.count_distinct("source_file").alias("snapshots"), F.count_distinct("league_id").alias("ids")
-    )
-    newest = top_one(
-        per_snapshot, group, [F.col("snapshot_at").desc(), F.col("source_file").desc()]
-    ).select(*group, F.col("__first.league_id").alias("first_id"))
-    return counts.join(newest, group)
 
 
 def chosen_catalogues(catalogue_raw: DataFrame) -> DataFrame:

@@ -148,14 +148,18 @@ def train(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=[assembler, model]).fit(examples)
 
 
+def _chance(label: int) -> Column:
+    return F.coalesce(F.get("__p", F.lit(label)), F.lit(0.0))
+
+
 def probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with p_home, p_draw, p_away (they sum to 1)."""
+    """Rows with p_home, p_draw, p_away (they sum to 1); a result that the training data lacks has probability 0."""
     scored = model.transform(rows).withColumn("__p", vector_to_array("probability"))
     return scored.select(
         *rows.columns,
-        F.col("__p")[0].alias("p_home"),
-        F.col("__p")[1].alias("p_draw"),
-        F.col("__p")[2].alias("p_away"),
+        _chance(0).alias("p_home"),
+        _chance(1).alias("p_draw"),
+        _chance(2).alias("p_away"),
     )
 
 

@@ -104,6 +104,8 @@ def strength_ratings(
             previous = ratings
             if change is None or change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ratings still change by {change} after {iterations} iterations")
     return ratings.join(summary, team_key).select(
         *team_key, F.round("rating", 6).alias("rating"), "matches",
         F.round("mean_margin", 6).alias("mean_margin"), F.lit(done).alias("iterations"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from touchline.operators import outcome, ratings, reports
 from touchline.plans import jobs, refresh
 from touchline.plans.jobs import COMPETITION, LOADED_AT
-from touchline.sources.workspace import new_run_dir
+from touchline.sources.workspace import checkpoint_root, new_run_dir
 from touchline.sources import raw as R
 from touchline.sources import snapshots
 from touchline.streaming import load, quarantine, staging as streaming_staging, upserts
@@ -145,7 +146,8 @@ def streaming_error_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- outcome model and ratings
 # Fixtures kicking off before this instant train the model; the rest test it.
 TRAIN_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
-RATING_ITERATIONS = 60
+# An error ends the job if ratings haven't settled by then.
+RATING_ITERATIONS = 1000
 RATING_PERSIST_EVERY = 5
 
 
@@ -158,23 +160,48 @@ def _examples(spark: SparkSession, root: str, run: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _trained(spark: SparkSession, examples: DataFrame, run: str) -> PipelineModel:
+_SAVED = "root string, path string, trained_at timestamp"
+
+
+def _saved_models(spark: SparkSession) -> str:
+    """The table that lists the saved outcome models of this checkpoint folder."""
+    return f"{checkpoint_root(spark)}/touchline/outcome-models"
+
+
+def _train(spark: SparkSession, root: str, run: str, examples: DataFrame) -> PipelineModel:
+    """Train, save the model in the run's folder and list it for later scoring runs."""
     model = outcome.train(examples.filter(F.col("fixture_date") < F.lit(TRAIN_BEFORE)))
-    model.write().overwrite().save(f"{run}/model")
+    model.write().save(f"{run}/model")
+    entry = spark.range(1).select(F.lit(root).alias("root"), F.lit(f"{run}/model").alias("path"), F.current_timestamp().alias("trained_at"))
+    entry.write.mode("append").parquet(_saved_models(spark))
     return PipelineModel.load(f"{run}/model")
 
 
+def _saved_model(spark: SparkSession, root: str) -> PipelineModel | None:
+    """The model trained last on the tables in ``root``, if there is one."""
+    try:
+        saved = spark.read.schema(_SAVED).parquet(_saved_models(spark))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = saved.filter(F.col("root") == root).agg(F.max_by("path", "trained_at")).first()[0]
+    return PipelineModel.load(newest) if newest else None
+
+
 def outcome_model_training(spark: SparkSession, root: str) -> DataFrame:
     """Train on fixtures before the split instant, save the model, report both splits."""
     run = new_run_dir(spark, "outcome_model_training")
     examples = _examples(spark, root, run)
-    return outcome.evaluate(_trained(spark, examples, run), examples, TRAIN_BEFORE)
+    return outcome.evaluate(_train(spark, root, run, examples), examples, TRAIN_BEFORE)
 
 
 def outcome_probabilities(spark: SparkSession, root: str) -> DataFrame:
-    """Score every distinct unplayed match with the saved outcome model."""
-    run = new_run_dir(spark, "outcome_probabilities")
-    model = _trained(spark, _examples(spark, root, run), run)
+    """Score every distinct unplayed match with the saved outcome model; train one first if none is saved."""
+    model = _saved_model(spark, root)
+    if model is None:
+        run = new_run_dir(spark, "outcome_probabilities")
+        model = _train(spark, root, run, _examples(spark, root, run))
     return outcome.score_unplayed(model, jobs.unplayed_fixtures(spark, root), jobs.stage_standings(spark, root))
 
 
