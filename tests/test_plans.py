@@ -32,3 +32,8 @@ def test_top_one_is_limited_before_the_shuffle(spark, data_dir):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_prediction_reads_each_raw_table_once(spark, data_dir):
+    plan = _plan(jobs.match_prediction(spark, f"{data_dir}/sf0.001")).split("== Initial Plan ==")[0]
+    assert plan.count("standings_raw.parquet") == 0 and plan.count("fixtures_raw.parquet") == 1

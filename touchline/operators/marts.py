@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from touchline.functions.arithmetic import FEATURE_TYPE, clamp, dec, feature_ratio, ratio
 from touchline.operators import fixtures as fx
 from touchline.operators import standings as st
+from touchline.operators.selection import stored
+from touchline.sources.workspace import new_run_dir
 
 TEAM_PERFORMANCE_COLUMNS = [
     "season",
@@ -134,11 +136,13 @@ def match_features(fixtures: DataFrame, standings: DataFrame) -> DataFrame:
     """Per distinct unplayed match: both teams' features from their own latest standing.
 
     Two left joins of the (distinct) unplayed matches against one row per team.
-    The per-team table is reduced before the joins; the planner broadcasts it
-    when its measured size allows and otherwise shuffles both sides on the id.
+    The per-team table is stored once in the run folder, so the documents are
+    parsed once for both joins; the planner broadcasts it when its measured size
+    allows and otherwise shuffles both sides on the id.
     """
     matches = fx.unplayed(fixtures)
     latest = st.latest_per_team(standings).filter(F.col("team_id").isNotNull())
+    latest = stored(latest, new_run_dir(latest.sparkSession, "latest-per-team"))
     h, a = _side(latest, "h"), _side(latest, "a")
     joined = matches.join(h, matches["home_team_id"] == h["h_id"], "left").join(
         a, matches["away_team_id"] == a["a_id"], "left"

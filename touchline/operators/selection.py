@@ -76,9 +76,10 @@ def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Data
     return df.withColumn(rn, F.row_number().over(window)).filter(F.col(rn) == 1).drop(rn)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a fresh folder and read it back, so that no later step computes it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def with_text_rank(
@@ -108,7 +109,7 @@ def with_text_rank(
     hash_out = TEXT_HASH if keep_hash else None
     # The two small tables are written to the run folder once computed, so the
     # final plan reads them instead of re-deriving them from the raw table.
-    colliding = _stored(
+    colliding = stored(
         hashed.select(*keys, "__text_hash")
         .groupBy(*keys)
         .agg(F.count_distinct("__text_hash").alias("__texts"))
@@ -122,7 +123,7 @@ def with_text_rank(
         return plain.withColumn(TEXT_HASH, F.sha2(F.col("raw_data"), 256)) if keep_hash else plain
     small = collisions <= max_broadcast_rows
     side = F.broadcast(colliding) if small else colliding
-    ranked = _stored(
+    ranked = stored(
         hashed.join(side, keys, "left_semi")
         .select(*keys, "__text_hash", "raw_data")
         .dropDuplicates([*keys, "__text_hash"])

@@ -2,7 +2,9 @@
 
 ``root`` is the folder holding the archive tables (``standings_raw.parquet``,
 ``fixtures_raw.parquet``, ``league_catalogue_raw.parquet``,
-``wanted_leagues.parquet``).  Jobs build lazy plans; nothing is collected.  The
+``wanted_leagues.parquet``).  Jobs return lazy
+plans; small tables that several steps of a plan need (text ranks, latest standings, checked marts) are stored in
+the run folder while the plan is built.  The
 parameters the reports are usually run with (the competition of the team mart,
 the audit clock, the as-of instant) are module constants that callers can
 override through the operator functions.
@@ -16,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import catalogue, fixtures, gate, inventory, marts, quality, reports, staging
 from touchline.operators import standings as st
-from touchline.operators.selection import with_text_rank
+from touchline.operators.selection import stored, with_text_rank
 from touchline.sources import raw as R
+from touchline.sources.workspace import new_run_dir
 
 # The competition whose league table the dashboard shows.
 COMPETITION = "Premier Division"
@@ -223,14 +226,15 @@ def match_prediction(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- checks & audits
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four checked models; both marts share one ranked staging of the standings."""
+    """The four checked models; both marts are built once, stored and checked as stored."""
+    run = new_run_dir(spark, "checked-marts")
     ranked = staged_standings(spark, root)
     fixtures_staged = stage_fixtures(spark, root)
     return {
         "stg_standings": stage_standings(spark, root),
         "stg_fixtures": fixtures_staged,
-        "mart_team_performance": marts.team_performance(ranked, COMPETITION, LOADED_AT),
-        "mart_match_prediction": marts.match_prediction(fixtures_staged, ranked, LOADED_AT),
+        "mart_team_performance": stored(marts.team_performance(ranked, COMPETITION, LOADED_AT), f"{run}/team-performance"),
+        "mart_match_prediction": stored(marts.match_prediction(fixtures_staged, ranked, LOADED_AT), f"{run}/match-prediction"),
     }
 
 
