@@ -9,7 +9,7 @@ from tests.helpers import fixture_item, fixtures_doc, raw_table, standings_doc,
 from touchline.operators import gate, staging
 from touchline.operators import fixtures as fx
 from touchline.operators import standings as st
-from touchline.operators.selection import with_text_rank
+from touchline.operators.selection import ranked
 from touchline.streaming import load, quarantine, upserts
 from touchline.streaming import staging as streaming_staging
 
@@ -87,7 +87,7 @@ def test_upsert_ignores_late_older_files(spark, scratch, compact_every):
     _land(first, landing)
     upserts.stream_upsert(spark, landing, f"{scratch}/state", f"{scratch}/ckpt", "team",
                           max_files_per_trigger=1, compact_every=compact_every)
-    expected = st.latest_per_team(staging.stage_standings(with_text_rank(first.unionByName(newer))))
+    expected = st.latest_per_team(ranked(staging.stage_standings, first.unionByName(newer)))
     cols = ["team_id", "points", "updated_at", "source_file"]
     assert _rows(upserts.current(spark, f"{scratch}/state", "team"), cols) == _rows(expected, cols)
 
@@ -104,7 +104,7 @@ def test_fixture_upsert_never_turns_ft_back(spark, scratch):
     assert [(r["fixture_id"], r["status_short"], r["home_goals"]) for r in rows] == [(5, "FT", 2)]
     raw = raw_table(spark, [("f/20240302T060000Z_c.json", "2024-03-02T06:00:00", ft),
                             ("f/20240228T060000Z_c.json", "2024-02-28T06:00:00", ns)])
-    batch = fx.latest_state(staging.stage_fixtures(with_text_rank(raw))).collect()
+    batch = fx.latest_state(ranked(staging.stage_fixtures, raw)).collect()
     assert [(r["fixture_id"], r["status_short"]) for r in batch] == [(5, "FT")]
 
 

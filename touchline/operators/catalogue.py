@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import documents as docs
 from touchline.operators import gate
-from touchline.operators.selection import document_order, top_one, with_text_rank
+from touchline.operators.selection import TEXT_KEY, document_order, ranked, top_one
 
 # Status filter sent with the completed-fixtures request.
 COMPLETED_STATUS_PARAM = "FT-AET-PEN"
@@ -74,11 +74,12 @@ def name_collisions(leagues: DataFrame) -> DataFrame:
 
 def chosen_catalogues(catalogue_raw: DataFrame) -> DataFrame:
     """The accepted catalogue document per (country, season): newest fetch, then path, then text."""
-    doc = F.col("doc")
-    accepted = gate.accepted(with_text_rank(catalogue_raw)).select(
-        *_params(doc), "source_file", "snapshot_at", "text_rank", "doc"
-    )
-    return top_one(accepted, ["country_param", "season_param"], document_order())
+
+
+    def accepted(raw: DataFrame) -> DataFrame:
+        return gate.accepted(raw).select(*_params(F.col("doc")), *TEXT_KEY, "doc")
+
+    return top_one(ranked(accepted, catalogue_raw), ["country_param", "season_param"], document_order())
 
 
 def _first_items(chosen: DataFrame) -> DataFrame:

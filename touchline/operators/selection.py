@@ -8,15 +8,14 @@ to one row per key therefore ends its ordering with the same lineage tie-break:
     then the greatest raw document text.
 
 Carrying the document text on every flattened row would multiply its size by the
-number of items per document, so the last key is replaced by ``text_rank``: the
-dense rank of a raw row's text among the raw rows that share its path and fetch
-time (1 = greatest text).  Only paths that carry several different texts need a
-rank; all others get 1 without moving any text.
+number of items per document, so flattened rows carry a hash of it.  Only texts
+that share their path and fetch time with a different text are compared; their
+ranks meet the flattened rows by that hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,10 +24,8 @@ from touchline.sources.workspace import new_run_dir
 
 TEXT_RANK = "text_rank"
 TEXT_HASH = "text_hash"
-
-# Row cap under which the set of paths that carry several texts is broadcast.
-# Above it the joins fall back to ordinary shuffle joins.
-COLLISION_BROADCAST_ROWS = 200_000
+#: What a text is known by once it no longer travels with its rows.
+TEXT_KEY = ["source_file", "snapshot_at", TEXT_HASH]
 
 
 def lineage_order() -> list[Column]:
@@ -82,62 +79,34 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_text_rank(
-    raw: DataFrame, max_broadcast_rows: int = COLLISION_BROADCAST_ROWS, keep_hash: bool = False
-) -> DataFrame:
-    """Add ``text_rank`` to raw rows (columns ``source_file``, ``snapshot_at``, ``raw_data``).
+def with_text_hash(raw: DataFrame) -> DataFrame:
+    """Add ``text_hash``, the SHA-256 of each raw row's text, if it isn't there."""
+    return raw if TEXT_HASH in raw.columns else raw.withColumn(TEXT_HASH, F.sha2(F.col("raw_data"), 256))
+
 
-    1. Hash every text and count distinct hashes per (source_file, snapshot_at);
-       only small tuples are shuffled, with map-side partial aggregation.
-    2. For the paths with several texts, rank the texts by value.  Only those raw
-       rows are shuffled.
-    3. Attach the rank to every raw row by (path, time, hash); 1 elsewhere.
-       When no path carries two texts, every rank is 1 and no join is planned.
+def text_ranks(raw: DataFrame) -> DataFrame:
+    """``text_rank`` (1: greatest) of each text that shares path and fetch time with a different one.
 
-    The set of colliding paths and the ranks are small tables written to a
-    fresh folder under the session's checkpoint folder; the colliding set is
-    counted there before it is broadcast, and beyond ``max_broadcast_rows`` the
-    joins are left to the planner.  With ``keep_hash``
-    the SHA-256 of each text is kept as ``text_hash``.
+    The paths that hold different texts are found from hashes alone and stored;
+    only their texts are then read and compared.  One row per such text, with the
+    columns of ``TEXT_KEY``; texts that are alone on their path have no row.
     """
-    if TEXT_RANK in raw.columns:
-        return raw
-    keys = ["source_file", "snapshot_at"]
-    spark = raw.sparkSession
-    work = new_run_dir(spark, "text-rank")
-    hashed = raw.withColumn("__text_hash", F.sha2(F.col("raw_data"), 256))
-    hash_out = TEXT_HASH if keep_hash else None
-    # The two small tables are written to the run folder once computed, so the
-    # final plan reads them instead of re-deriving them from the raw table.
-    colliding = stored(
-        hashed.select(*keys, "__text_hash")
-        .groupBy(*keys)
-        .agg(F.count_distinct("__text_hash").alias("__texts"))
-        .filter(F.col("__texts") > 1)
-        .select(*keys),
-        f"{work}/colliding",
-    )
-    collisions = colliding.count()
-    if collisions == 0:
-        plain = raw.withColumn(TEXT_RANK, F.lit(1))
-        return plain.withColumn(TEXT_HASH, F.sha2(F.col("raw_data"), 256)) if keep_hash else plain
-    small = collisions <= max_broadcast_rows
-    side = F.broadcast(colliding) if small else colliding
-    ranked = stored(
-        hashed.join(side, keys, "left_semi")
-        .select(*keys, "__text_hash", "raw_data")
-        .dropDuplicates([*keys, "__text_hash"])
-        .withColumn(
-            TEXT_RANK,
-            F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.col("raw_data").desc())),
-        )
-        .drop("raw_data"),
-        f"{work}/ranked",
-    )
-    ranked_side = F.broadcast(ranked) if small else ranked
-    return (
-        hashed.join(ranked_side, [*keys, "__text_hash"], "left")
-        .withColumn(TEXT_RANK, F.coalesce(F.col(TEXT_RANK), F.lit(1)))
-        .withColumnRenamed("__text_hash", hash_out or "__text_hash")
-        .drop("__text_hash")
-    )
+    keys = TEXT_KEY[:2]
+    work = new_run_dir(raw.sparkSession, "text-rank")
+    hashed = with_text_hash(raw)
+    shared = hashed.groupBy(*keys).agg(F.min(TEXT_HASH).alias("__least"), F.max(TEXT_HASH).alias("__greatest"))
+    shared = stored(shared.filter("__least != __greatest").select(*keys), f"{work}/shared-paths")
+    texts = hashed.join(shared, keys, "left_semi").select(*TEXT_KEY, "raw_data").dropDuplicates(TEXT_KEY)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("raw_data").desc()))
+    return stored(texts.select(*TEXT_KEY, rank.alias(TEXT_RANK)), f"{work}/ranks")
+
+
+def ranked(flatten: Callable[[DataFrame], DataFrame], raw: DataFrame) -> DataFrame:
+    """The rows that ``flatten`` makes of ``raw``, with ``text_hash`` and ``text_rank``.
+
+    ``flatten`` passes ``source_file``, ``snapshot_at`` and ``text_hash`` on.  The
+    ranks join its narrow rows, never the raw documents.
+    """
+    rows = flatten(with_text_hash(raw))
+    joined = rows.join(text_ranks(raw), TEXT_KEY, "left")
+    return joined.select(*rows.columns, F.coalesce(TEXT_RANK, F.lit(1)).alias(TEXT_RANK))

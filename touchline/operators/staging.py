@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import documents as docs
-from touchline.operators.selection import TEXT_HASH, TEXT_RANK
+from touchline.operators.selection import TEXT_HASH
 
 STANDINGS_ITEMS = "$.response[0].league.standings[0]"
 LEAGUE = "$.response[0].league"
@@ -70,8 +70,8 @@ FIXTURE_COLUMNS = ["league_id", "season"] + [name for name, _, _ in FIXTURE_FIEL
 
 
 def _carried(raw: DataFrame) -> list[str]:
-    """Hidden lineage columns passed through when present (see ``with_text_rank``)."""
-    return [c for c in (TEXT_RANK, TEXT_HASH) if c in raw.columns]
+    """The text's hash, passed through when present (see ``selection.ranked``)."""
+    return [TEXT_HASH] if TEXT_HASH in raw.columns else []
 
 
 def parsed(raw: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from touchline.operators import outcome, ratings, reports
 from touchline.plans import jobs, refresh
 from touchline.plans.jobs import COMPETITION, LOADED_AT
 from touchline.sources.workspace import checkpoint_root, new_run_dir
+from touchline.sources import publish, snapshots
 from touchline.sources import raw as R
-from touchline.sources import snapshots
 from touchline.streaming import load, quarantine, staging as streaming_staging, upserts
 
 
@@ -43,24 +43,44 @@ def snapshot_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_raw_load(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the raw tables' landed files into loaded raw tables, then rerun (adds nothing)."""
+    """Stream the raw tables' landed files into loaded raw tables."""
     run = new_run_dir(spark, "incremental_raw_load")
-    for _ in range(2):
-        load.incremental_load(spark, _landing(root), f"{run}/raw", f"{run}/checkpoint")
+    load.incremental_load(spark, _landing(root), f"{run}/raw", f"{run}/checkpoint")
     return load.loaded(spark, f"{run}/raw")
 
 
 def published_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Publish views and marts (twice: publishing is repeatable) and summarise what was read back."""
+    """Publish views and marts and summarise what was read back."""
     run = new_run_dir(spark, "published_marts")
-    for _ in range(2):
-        models = refresh.publish_models(
-            spark, R.read_raw(spark, root, R.STANDINGS), R.read_raw(spark, root, R.FIXTURES),
-            f"{run}/marts", COMPETITION, LOADED_AT,
-        )
+    models = refresh.publish_models(
+        spark, R.read_raw(spark, root, R.STANDINGS), R.read_raw(spark, root, R.FIXTURES),
+        f"{run}/marts", COMPETITION, LOADED_AT,
+    )
     return refresh.published_summary(spark, models)
 
 
+def stage_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the staged standings as a view."""
+    return publish.publish_view(jobs.stage_standings(spark, root), refresh.VIEW_STANDINGS)
+
+
+def stage_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the staged fixtures as a view."""
+    return publish.publish_view(jobs.stage_fixtures(spark, root), refresh.VIEW_FIXTURES)
+
+
+def team_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Build the team mart and publish it as a table."""
+    out = new_run_dir(spark, refresh.MART_TEAMS)
+    return publish.publish_table(spark, jobs.team_performance(spark, root), refresh.MART_TEAMS, out)
+
+
+def match_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Build the prediction mart and publish it as a table."""
+    out = new_run_dir(spark, refresh.MART_PREDICTIONS)
+    return publish.publish_table(spark, jobs.match_prediction(spark, root), refresh.MART_PREDICTIONS, out)
+
+
 def goals_ranking(spark: SparkSession, root: str) -> DataFrame:
     return refresh.goals_ranking(spark, root, new_run_dir(spark, "goals_ranking"), COMPETITION, LOADED_AT)
 
@@ -86,10 +106,9 @@ def upcoming_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the daily refresh twice over the same landing; the second run must change nothing."""
+    """Load what has landed, rebuild and publish the models, and test them."""
     run = new_run_dir(spark, "daily_refresh")
     landing = _landing(root, (R.STANDINGS, R.FIXTURES, R.CATALOGUE))
-    refresh.daily_refresh(spark, landing, run, COMPETITION, LOADED_AT).collect()
     return refresh.daily_refresh(spark, landing, run, COMPETITION, LOADED_AT)
 
 

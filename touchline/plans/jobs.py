@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import catalogue, fixtures, gate, inventory, marts, quality, reports, staging
 from touchline.operators import standings as st
-from touchline.operators.selection import stored, with_text_rank
+from touchline.operators.selection import ranked, stored
 from touchline.sources import raw as R
 from touchline.sources.workspace import new_run_dir
 
@@ -31,16 +31,14 @@ AS_OF = datetime(2024, 6, 1, tzinfo=timezone.utc)
 
 
 # ---------------------------------------------------------------- staged inputs
-def staged_standings(spark: SparkSession, root: str, ranked: bool = True) -> DataFrame:
-    """Staged standings; with ``ranked`` they carry the text tie-break column."""
-    raw = R.read_raw(spark, root, R.STANDINGS)
-    return staging.stage_standings(with_text_rank(raw) if ranked else raw)
+def staged_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Staged standings with the text tie-break column."""
+    return ranked(staging.stage_standings, R.read_raw(spark, root, R.STANDINGS))
 
 
-def staged_fixtures(spark: SparkSession, root: str, ranked: bool = True) -> DataFrame:
-    """Staged fixtures; with ``ranked`` they carry the text tie-break column."""
-    raw = R.read_raw(spark, root, R.FIXTURES)
-    return staging.stage_fixtures(with_text_rank(raw) if ranked else raw)
+def staged_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """Staged fixtures with the text tie-break column."""
+    return ranked(staging.stage_fixtures, R.read_raw(spark, root, R.FIXTURES))
 
 
 # ---------------------------------------------------------------- gate & staging
@@ -49,11 +47,11 @@ def error_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_standings(spark: SparkSession, root: str) -> DataFrame:
-    return staged_standings(spark, root, ranked=False).select(*staging.STANDINGS_COLUMNS)
+    return staging.stage_standings(R.read_raw(spark, root, R.STANDINGS)).select(*staging.STANDINGS_COLUMNS)
 
 
 def stage_fixtures(spark: SparkSession, root: str) -> DataFrame:
-    return staged_fixtures(spark, root, ranked=False).select(*staging.FIXTURE_COLUMNS)
+    return staging.stage_fixtures(R.read_raw(spark, root, R.FIXTURES)).select(*staging.FIXTURE_COLUMNS)
 
 
 def standings_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -105,9 +103,7 @@ def ingest_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return inventory.team_dimension(
-        staged_standings(spark, root, ranked=False), staged_fixtures(spark, root, ranked=False)
-    )
+    return inventory.team_dimension(stage_standings(spark, root), stage_fixtures(spark, root))
 
 
 def competition_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -228,13 +224,13 @@ def match_prediction(spark: SparkSession, root: str) -> DataFrame:
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four checked models; both marts are built once, stored and checked as stored."""
     run = new_run_dir(spark, "checked-marts")
-    ranked = staged_standings(spark, root)
+    standings = staged_standings(spark, root)
     fixtures_staged = stage_fixtures(spark, root)
     return {
         "stg_standings": stage_standings(spark, root),
         "stg_fixtures": fixtures_staged,
-        "mart_team_performance": stored(marts.team_performance(ranked, COMPETITION, LOADED_AT), f"{run}/team-performance"),
-        "mart_match_prediction": stored(marts.match_prediction(fixtures_staged, ranked, LOADED_AT), f"{run}/match-prediction"),
+        "mart_team_performance": stored(marts.team_performance(standings, COMPETITION, LOADED_AT), f"{run}/team-performance"),
+        "mart_match_prediction": stored(marts.match_prediction(fixtures_staged, standings, LOADED_AT), f"{run}/match-prediction"),
     }
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import staging
-from touchline.operators.selection import TEXT_HASH, TEXT_RANK, top_one, with_text_rank
+from touchline.operators.selection import TEXT_HASH, TEXT_KEY, TEXT_RANK, ranked, text_ranks, top_one, with_text_hash
 from touchline.sources.raw import RAW_COLUMNS, RAW_SCHEMA
 from touchline.streaming.sources import raw_stream, run_to_completion
 
@@ -93,7 +93,6 @@ def _merged(spark: SparkSession, state: str, kind: str, upto: int | None = None)
     then one row per key is kept under the job's total order.
     """
     _, key, columns, order, _ = SPECS[kind]
-    doc_key = ["source_file", "snapshot_at", TEXT_HASH]
     batches = _versions(spark, f"{state}/_log", upto)
     bases = _versions(spark, f"{state}/_bases", upto)
     base = bases[-1] if bases else None
@@ -103,14 +102,13 @@ def _merged(spark: SparkSession, state: str, kind: str, upto: int | None = None)
     if not folders:
         return None
     rows = spark.read.parquet(*[f"{f}/rows" for f in folders])
-    docs = spark.read.parquet(*[f"{f}/docs" for f in folders]).dropDuplicates(doc_key)
+    docs = spark.read.parquet(*[f"{f}/docs" for f in folders]).dropDuplicates(TEXT_KEY)
     if len(folders) == 1:
         # A base or a single delta already holds one row per key.
         return rows.select(*columns, TEXT_HASH), docs
-    ranks = with_text_rank(docs.select(*RAW_COLUMNS), keep_hash=True).select(*doc_key, TEXT_RANK)
-    winners = top_one(rows.join(ranks.dropDuplicates(doc_key), doc_key, "left"), [key], order(_by_text_rank()))
+    winners = top_one(rows.join(text_ranks(docs), TEXT_KEY, "left"), [key], order(_by_text_rank()))
     winners = winners.select(*columns, TEXT_HASH)
-    return winners, docs.join(winners.select(*doc_key).distinct(), doc_key, "left_semi")
+    return winners, docs.join(winners.select(*TEXT_KEY).distinct(), TEXT_KEY, "left_semi")
 
 
 def _merge_batch(spark: SparkSession, state: str, kind: str, compact_every: int):
@@ -123,22 +121,18 @@ def _merge_batch(spark: SparkSession, state: str, kind: str, compact_every: int)
     and the deltas after it.
     """
     stage, key, columns, order, drop_null_key = SPECS[kind]
-    doc_key = ["source_file", "snapshot_at", TEXT_HASH]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        ranked = with_text_rank(batch.select(*RAW_COLUMNS), keep_hash=True).persist()
-        try:
-            staged = stage(ranked)
-            if drop_null_key:
-                staged = staged.filter(F.col(key).isNotNull())
-            rows = top_one(staged, [key], order(_by_text_rank())).select(*columns, TEXT_HASH)
-            folder = f"{state}/deltas/v={batch_id}"
-            rows.write.mode("overwrite").parquet(f"{folder}/rows")
-            written = spark.read.parquet(f"{folder}/rows").select(*doc_key).distinct()
-            docs = ranked.select(*RAW_COLUMNS, TEXT_HASH).join(written, doc_key, "left_semi")
-            docs.dropDuplicates(doc_key).write.mode("overwrite").parquet(f"{folder}/docs")
-        finally:
-            ranked.unpersist()
+        raw = with_text_hash(batch.select(*RAW_COLUMNS))
+        staged = ranked(stage, raw)
+        if drop_null_key:
+            staged = staged.filter(F.col(key).isNotNull())
+        rows = top_one(staged, [key], order(_by_text_rank())).select(*columns, TEXT_HASH)
+        folder = f"{state}/deltas/v={batch_id}"
+        rows.write.mode("overwrite").parquet(f"{folder}/rows")
+        written = spark.read.parquet(f"{folder}/rows").select(*TEXT_KEY).distinct()
+        docs = raw.join(written, TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
+        docs.write.mode("overwrite").parquet(f"{folder}/docs")
         spark.createDataFrame([(batch_id,)], LOG_SCHEMA).write.mode("append").parquet(f"{state}/_log")
         if (batch_id + 1) % compact_every == 0:
             merged = _merged(spark, state, kind, upto=batch_id)
