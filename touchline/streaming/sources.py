@@ -1,13 +1,14 @@
-"""Streaming sources: raw tables read as streams of landed Parquet files."""
+"""Streaming sources: raw tables read as streams of landed Parquet or JSON files."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources.raw import RAW_SCHEMA
+from touchline.sources.snapshots import located
 
 
 def as_glob(path: str) -> str:
@@ -29,12 +30,23 @@ def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(as_glob(path))
 
 
+def json_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of JSON snapshot files, or an archive of them, as a stream of raw rows."""
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return located(reader.text(path), path)
+
+
 def tagged_raw_streams(
-    spark: SparkSession, paths: Mapping[str, str], max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    max_files_per_trigger: int | None = None,
+    read: Callable[[SparkSession, str, int | None], DataFrame] = raw_stream,
 ) -> DataFrame:
     """Several raw tables as one stream with a ``table_name`` column."""
     parts = [
-        raw_stream(spark, path, max_files_per_trigger).select(F.lit(name).alias("table_name"), "*")
+        read(spark, path, max_files_per_trigger).select(F.lit(name).alias("table_name"), "*")
         for name, path in paths.items()
     ]
     out = parts[0]
