@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import ratio
 from touchline.functions.documents import array_length, parse_document, with_document
-from touchline.operators import catalogue, outcome
+from touchline.operators import catalogue, gate, outcome
 from touchline.operators.staging import stage_fixtures
 from touchline.plans import io_jobs
 
@@ -36,6 +36,15 @@ def test_only_one_whole_object_is_a_document(spark, text, good):
         assert stage_fixtures(rows).count() == 0
 
 
+def test_gate_splits_good_from_bad(spark):
+    # Feed answers made up for this test.
+    texts = ['{"response":[]}', "<html>", '{"errors":{"token":"missing"}}']
+    rows = spark.createDataFrame([(f"{k}.json", datetime(2025, 1, 1), t) for k, t in enumerate(texts)], "source_file string, snapshot_at timestamp, raw_data string")
+    good, bad = gate.split(rows)
+    assert [r.source_file for r in good.collect()] == ["0.json"]
+    assert sorted((r.raw_data, r.reason) for r in bad.collect()) == [("<html>", "unparseable"), (texts[2], "errors")]
+
+
 def test_ratio_is_rounded_once(spark):
     row = spark.range(1).select(ratio(F.lit(30053), F.lit(10001), 2), ratio(F.lit(2**62), F.lit(3), 2)).first()
     assert [str(v) for v in row] == ["3.00", "1537228672809129301.33"]

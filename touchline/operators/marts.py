@@ -15,7 +15,6 @@ multiplies by an exact ``0.01`` rather than dividing by their sum.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -231,8 +230,3 @@ def match_prediction(
 ) -> DataFrame:
     """Prediction mart: indices and pick for every distinct unplayed match."""
     return score(match_features(fixtures, standings), loaded_at)
-
-
-def for_names(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Rows of the named competitions only."""
-    return df.filter(F.col("competition_name").isin(list(names)))
