@@ -21,6 +21,9 @@ EMPTY_ERROR_VALUES = ["null", "[]", "{}", '""', "0", "false"]
 # Stands after the text in the array that is parsed; missing there when the text closed the array itself.
 _END = "end of text"
 
+# A JSON string. Possessive, so that long texts need no stack.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
 
 def _wrapped(raw: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_END}"]')))
@@ -69,6 +72,21 @@ def is_document(raw: Column) -> Column:
     return parse_document(raw).isNotNull()
 
 
+def compact(raw: Column) -> Column:
+    """A JSON text without the white space between its values; all else stays as written."""
+    return F.regexp_replace(raw, f"({_STRING})|[{JSON_BLANKS}]+", "$1")
+
+
+def comparable(raw: Column) -> Column:
+    """A text that equal JSON documents share, whatever their key order and white space.
+
+    Numbers are compared as written, with all their digits: ``1`` and ``1.0`` differ. They are turned into marked
+    strings before the text is parsed, since parsing would round long ones.
+    """
+    number = rf'\G((?:[^"\-0-9]++|{_STRING})*+)(-?[0-9][0-9.eE+-]*+)'
+    return F.to_json(F.try_parse_json(F.regexp_replace(raw, number, r'$1"\\u0001$2"')))
+
+
 def get(doc: Column, path: str, type_name: str) -> Column:
     """Typed field at a JSON path; missing paths, JSON null and uncastable values give NULL."""
     return F.try_variant_get(doc, path, type_name)
