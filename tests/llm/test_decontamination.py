@@ -65,6 +65,25 @@ def test_finds_exact_and_edited_passages_only(spark, monkeypatch):
     assert {r.doc_id for r in left.collect()} == {d for d, _ in docs} - {d for d, _ in expected}
 
 
+def test_finds_every_passage_that_scores_enough(spark):
+    """Copies with an edit every few words, made up for the test; the untouched copies make all pairs of their items frequent."""
+    rng = random.Random(7)
+    words = [f"word{i}" for i in range(400)]
+    items = [(i, rng.choices(words, k=rng.randint(15, 40))) for i in range(8)]
+    texts = [[*rng.choices(words, k=9), *item] for _, item in items[:4] for _ in range(3)]
+    for _, item in items:
+        for step in (2, 3, 4, 5, 6):
+            replaced = [f"new{k}" if k % step == step - 1 else word for k, word in enumerate(item)]
+            added = [w for k, word in enumerate(item) for w in ([word, f"new{k}"] if k % step == step - 1 else [word])]
+            dropped = [word for k, word in enumerate(item) if k % step != step - 1]
+            texts += [[*rng.choices(words, k=rng.randint(0, 60)), *copy, *rng.choices(words, k=20)] for copy in (replaced, added, dropped)]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in benchmark_passages(docs, benchmark).collect()}
+    scores = {(k, i): best_score(text, item) / len(item) for k, text in enumerate(texts) for i, item in items}
+    assert found == {pair: score for pair, score in scores.items() if score >= 0.5}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -1,11 +1,12 @@
 """Find passages of benchmark items in training documents, exact or edited.
 
-1. The corpus is counted for every word n-gram of the items. Each stretch of an item contributes its rarest
-   n-gram as a seed, so seeds cover the whole item and common phrases cost little.
-2. Where a seed stands in a document, the words around it are aligned with the item (Smith-Waterman), which
-   scores copies with replaced, added or dropped words as well.
+1. The corpus is counted for every word pair of the items. A passage that scores s has s - 1 pairs of its item
+   intact, since each replaced, added or dropped word costs one point and parts one pair of equal words. So an
+   item can do without its most frequent pairs: of the others, its seeds, every such passage still holds some.
+2. Where enough seeds of an item stand close together in a document, the words around them are aligned with the
+   item (Smith-Waterman). The seeds only save alignments; they never lose a passage.
 
-Only the items' n-grams travel to the tasks. Items are handled in slices of bounded size, one pass over the
+Only the items' word pairs travel to the tasks. Items are handled in slices of bounded size, one pass over the
 corpus for each, so a benchmark of any size works.
 """
 
@@ -20,12 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.substring_dedup import smallest_within
 from touchline.llm.words import PLAIN, Words, grams, slices, split_words
 
-SEED_WORDS = 3
-#: Of so many neighbouring n-grams of an item, one is a seed.
-SEED_STRETCH = 4
+SEED_WORDS = 2
+#: Seeds that must stand close together, where an item is long enough. More of them save alignments, but need more frequent seeds.
+SEEDS_TOGETHER = 3
 #: Bytes of item text whose seeds are sent to the tasks at once.
 SLICE_BYTES = 20_000_000
 #: Alignments made together.
@@ -33,60 +33,80 @@ ALIGNED = 1024
 _START = 1 << 20  # an alignment state is its score times this, plus a code for its first word
 
 
+def _found(keys: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each occurrence of one of the sorted ``keys``: its word in ``words`` and the number of the key."""
+    hashes = grams(words.hashes, SEED_WORDS)
+    maybe = np.zeros(1 << 20, bool)
+    maybe[keys & np.uint64(0xFFFFF)] = True
+    at = np.flatnonzero(maybe[hashes & np.uint64(0xFFFFF)] & words.windows(SEED_WORDS))
+    first, last = (np.searchsorted(keys, hashes[at], side) for side in ("left", "right"))
+    count = last - first
+    return np.repeat(at, count), np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+
+
 @dataclass
 class Items:
-    """Some benchmark items: their words, and the seeds with the item and the place each comes from."""
+    """Some benchmark items: their words, and the seeds with the item and the place each comes from.
+
+    A passage that counts scores ``score`` of its item or more, and holds ``together`` of its seeds.
+    """
 
     ids: pa.Array
     words: Words
+    score: np.ndarray
+    together: np.ndarray
     keys: np.ndarray
     item: np.ndarray
     place: np.ndarray
 
-    def found(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each occurrence of a seed: its word in ``words`` and the number of the seed."""
-        hashes = grams(words.hashes, SEED_WORDS)
-        maybe = np.zeros(1 << 16, bool)
-        maybe[self.keys & np.uint64(0xFFFF)] = True
-        at = np.flatnonzero(maybe[hashes & np.uint64(0xFFFF)] & words.windows(SEED_WORDS))
-        first, last = (np.searchsorted(self.keys, hashes[at], side) for side in ("left", "right"))
-        count = last - first
-        seed = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        return np.repeat(at, count), seed
-
-
-def _all_seeds(ids: pa.Array, texts: pa.Array) -> Items:
+    def near(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item and the word where the item would begin, for seeds that begin a stretch with enough of them."""
+        at, seed = _found(self.keys, words)
+        item = self.item[seed]
+        order = np.lexsort((at, item))
+        at, seed, item = at[order], seed[order], item[order]
+        text = np.searchsorted(words.bounds, at, "right") - 1
+        new = np.ones(len(at), bool)  # a word counts once, even if several places of the item have its pair
+        new[1:] = (at[1:] != at[:-1]) | (item[1:] != item[:-1])
+        one, number = np.flatnonzero(new), np.cumsum(new) - 1
+        end = number + self.together[item] - 1
+        last = one[np.minimum(end, len(one) - 1)] if len(one) else end
+        longest = 2 * np.diff(self.words.bounds)[item] - self.score[item]
+        enough = (end < len(one)) & (item[last] == item) & (text[last] == text) & (at[last] - at < longest)
+        return text[enough], item[enough], (at - self.place[seed] + self.words.bounds[item])[enough]
+
+
+def _seeded(docs: DataFrame, ids: pa.Array, texts: pa.Array, least: float) -> Items:
+    """The items with their seeds: all word pairs but the most frequent ones in ``docs``, as far as each can do without."""
     words = split_words(texts, PLAIN)
+    size = np.diff(words.bounds)
+    score = np.ceil(least * size - 1e-9).astype(np.int64)
+    intact = np.maximum(1, score - 1)
+    together = np.minimum(intact, SEEDS_TOGETHER)
+    owner = np.repeat(np.arange(len(size)), size)
     place = np.flatnonzero(words.windows(SEED_WORDS))
-    keys = grams(words.hashes, SEED_WORDS)[place]
-    order = np.argsort(keys, kind="stable")
-    owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    return Items(ids, words, keys[order], owner[place[order]], place[order])
-
-
-def _rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """The rarest seed of each stretch, by counts over all of ``docs``."""
-    keys = np.unique(items.keys)
+    place = place[size[owner[place]] >= 3]
+    pairs = grams(words.hashes, SEED_WORDS)[place]
+    keys, key = np.unique(pairs, return_inverse=True)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(keys), np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                _, seed = items.found(split_words(part["text"], PLAIN))
-                total += np.bincount(np.searchsorted(keys, items.keys[seed]), minlength=len(keys))
+                total += np.bincount(_found(keys, split_words(part["text"], PLAIN))[1], minlength=len(keys))
         found = np.flatnonzero(total)
         yield pa.record_batch([pa.array(found), pa.array(total[found])], names=["key", "n"])
 
     counts = np.zeros(len(keys), np.int64)
-    for key, n in docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n")).collect():
-        counts[key] = n
-    by_place = np.argsort(items.place)
-    rarity = counts[np.searchsorted(keys, items.keys[by_place])]
-    chosen = []
-    for own in np.split(np.arange(len(by_place)), np.flatnonzero(np.diff(items.item[by_place])) + 1):
-        chosen.append(own[np.unique(smallest_within(rarity[own], min(SEED_STRETCH, max(1, len(own)))))])
-    keep = np.sort(by_place[np.concatenate(chosen)]) if len(by_place) else by_place
-    return Items(items.ids, items.words, items.keys[keep], items.item[keep], items.place[keep])
+    for k, n in docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n")).collect():
+        counts[k] = n
+    item = owner[place]
+    order = np.lexsort((counts[key], item))  # from the rarest pair of each item to the most frequent
+    rank = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+    keep = order[rank < (size - 1 - intact + together)[item[order]]]
+    keep = keep[counts[key[keep]] > 0]
+    keep = keep[np.argsort(pairs[keep], kind="stable")]
+    return Items(ids, words, score, together, pairs[keep], item[keep], place[keep])
 
 
 def align(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,24 +136,18 @@ def align(texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def _matches(words: Words, items: Items, least: float) -> dict[tuple[int, int], tuple[float, int, int]]:
     """The best passage of each text and item, if it scores ``least`` or more of the item's words."""
-    at, seed = items.found(words)
-    text = np.searchsorted(words.bounds, at, "right") - 1
-    item = items.item[seed]
-    begin = items.words.bounds[item]
-    length = items.words.bounds[item + 1] - begin
-    slack = 4 + length // 4
-    where = at - (items.place[seed] - begin)  # where the item would begin
-    cases = np.unique(np.stack([text, item, (where - words.bounds[text]) // slack * slack + words.bounds[text]]), axis=1).T
-    out: dict[tuple[int, int], tuple[float, int, int]] = {}
+    text, item, where = items.near(words)
     size = np.diff(items.words.bounds)
+    spare = np.maximum(1, size - items.score)  # the words that a passage can have besides its item's
+    cases = np.unique(np.stack([text, item, (where - words.bounds[text]) // spare[item] * spare[item] + words.bounds[text]]), axis=1).T
+    out: dict[tuple[int, int], tuple[float, int, int]] = {}
     cases = cases[np.argsort(size[cases[:, 1]], kind="stable")]
     for some in np.split(cases, range(ALIGNED, len(cases), ALIGNED)):
         if not len(some):
             continue
         text, item, where = some.T
-        slack = 4 + size[item] // 4
-        low = np.maximum(where - slack, words.bounds[text])
-        high = np.minimum(where + 2 * slack + size[item], words.bounds[text + 1])
+        low = np.maximum(where - spare[item], words.bounds[text])
+        high = np.minimum(where + 2 * spare[item] + size[item], words.bounds[text + 1])
         scores = align(_rows(words.hashes, low, high), _rows(items.words.hashes, items.words.bounds[item], items.words.bounds[item + 1]))
         for t, i, score, first, last in zip(text.tolist(), item.tolist(), scores[0] / size[item], scores[1] + low, scores[2] + low, strict=True):
             if score >= least and score > out.get((t, i), (0.0,))[0]:
@@ -146,14 +160,14 @@ def _rows(hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.where(at < high[:, None], hashes[np.minimum(at, len(hashes) - 1)], np.uint64(0))
 
 
-def _slices(docs: DataFrame, benchmark: DataFrame, text_column: str) -> Iterator[Items]:
+def _slices(docs: DataFrame, benchmark: DataFrame, least: float, text_column: str) -> Iterator[Items]:
     texts = benchmark.select(F.col(benchmark.columns[0]).alias("id"), F.col("text")).where("text is not null")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // SLICE_BYTES + 1
     corpus = docs.select(F.col(text_column).alias("text"))
     for k in range(parts):
         table = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == k).toArrow()
-        yield _rare_seeds(corpus, _all_seeds(table["id"].combine_chunks(), table["text"].combine_chunks()))
+        yield _seeded(corpus, table["id"].combine_chunks(), table["text"].combine_chunks(), least)
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -180,7 +194,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
 
         return find
 
-    found = [rows.mapInArrow(search(items), out) for items in _slices(docs, benchmark, text_column)]
+    found = [rows.mapInArrow(search(items), out) for items in _slices(docs, benchmark, least, text_column)]
     return reduce(DataFrame.unionByName, found).withColumnRenamed("id", id_column)
 
 
@@ -197,6 +211,6 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: flo
 
         return keep
 
-    for items in _slices(docs, benchmark, text_column):
+    for items in _slices(docs, benchmark, least, text_column):
         docs = docs.mapInArrow(clean(items), docs.schema)
     return docs
