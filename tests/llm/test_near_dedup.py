@@ -2,11 +2,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from touchline.llm import near_dedup
 from touchline.llm.components import smallest_reachable
 from touchline.llm.near_dedup import near_duplicates, odd_sketches, sketch_similarity
+from touchline.llm.words import LOWER, split_words
 
 
 def shingles(text, n):
@@ -53,6 +55,26 @@ def test_matches_comparison_of_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found) and len(found) == len(rows)
 
 
+def test_near_copies_among_many_longer_documents_that_hold_them(spark):
+    """The copy is chosen to share only bands with the passage that many longer documents share too."""
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(100_000)]
+    passage = rng.choices(words, k=60)
+    copies = [[*passage[:-6], *rng.choices(words, k=6)] for _ in range(1000)]
+    longer = [[*passage, *rng.choices(words, k=85)] for _ in range(4000)]
+
+    def shared(texts):
+        samples = near_dedup.min_hashes(*near_dedup.shingle_sets(split_words(pa.array([" ".join(t) for t in [passage, *texts]]), LOWER), 4))
+        bands = samples.reshape(len(samples), near_dedup.BANDS, near_dedup.BAND_ROWS)
+        return (bands[1:] == bands[0]).all(axis=2)
+
+    crowd, own = shared(longer).sum(axis=0), shared(copies)
+    copy = copies[np.where(own.any(axis=1), np.where(own, crowd / (crowd + 2), 1).prod(axis=1), 0).argmax()]
+    rows = [(k, " ".join(text)) for k, text in enumerate([passage, copy, *longer])]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 4)
+    assert [(r.doc_id, r.component_id) for r in found.where("not kept").collect()] == [(1, 0)]
+
+
 def test_sketches_estimate_the_share_of_equal_samples():
     rng = np.random.default_rng(1)
     first = rng.integers(0, 2**63, (200, near_dedup.SAMPLES)).astype(np.uint64)

@@ -4,10 +4,11 @@
    a bitmap in which each value flips one bit. The population count of the XOR of two sketches tells how
    many values differ, and so the similarity, from 64 bytes a document.
 2. Documents with equal sets are represented by the smallest id.
-3. MinHash values are cut into bands. Documents that agree on a band are linked with one leader of the
-   band; a link stays if the sketches allow a similarity of ``SIFT`` or more. Similarity obeys the triangle
-   inequality: two documents that are both alike to a third at 0.8 are alike to each other at 0.6 at
-   least, so these loose links keep together all that belongs together.
+3. MinHash values are cut into bands. Documents that agree on a band are compared with one leader of the
+   band, and linked if the sketches allow a similarity of ``SIFT`` or more. Similarity obeys the triangle
+   inequality: what is alike at 0.8 to a document that is alike to the leader at 0.8 is alike to the leader at
+   0.6 at least, and linked with it too. So documents alike to the leader at ``SETTLED`` need no other
+   partner in the band; all others of the band are compared with each other, by their sketches.
 4. Within each loose cluster the full shingle sets are compared, and links at the wanted similarity make
    the final components.
 """
@@ -30,8 +31,12 @@ SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
 #: Least similarity, by the sketches, of a loose link.
 SIFT = 0.5
+#: Least similarity, by the sketches, to the leader of a band that spares a document the comparison with the others.
+SETTLED = 0.8
 #: Documents compared in one task; larger clusters are compared in pairs of blocks of this size.
 BLOCK = 4096
+#: Documents of a band up to which all pairs alike are listed; of more, only links that connect them.
+FEW = 32
 
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _SIGNED = "id long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>"
@@ -113,13 +118,59 @@ def _signed(length: int):
     return sign
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the links whose sketches allow a similarity of SIFT."""
+def _sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each document ``a`` is linked with the leader ``b``, and whether that settles it."""
     for batch in batches:
         if len(batch):
-            first, second = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
-            near = sketch_similarity(np.bitwise_count(first ^ second).sum(axis=1)) >= SIFT
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+            odd = np.bitwise_count(_sketches(batch["sketch_a"]) ^ _sketches(batch["sketch_b"])).sum(axis=1)
+            alike = sketch_similarity(odd)
+            yield pa.record_batch([batch["a"], batch["b"], batch["bands"], pa.array(alike >= SIFT), pa.array(alike >= SETTLED)], names=["a", "b", "bands", "linked", "settled"])
+
+
+def _connected(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+    """Links that connect the documents of each comparison whose sketches allow a similarity of SIFT."""
+    ids, sketches, sizes = table["id"].to_numpy(), _sketches(table["sketch"]), np.diff(bounds)
+    links = [np.zeros((2, 0), np.int64)]
+
+    def near(some: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return sketch_similarity(np.bitwise_count(sketches[some] ^ sketches[other]).sum(axis=-1)) >= SIFT
+
+    small = sizes <= FEW  # all of these at once: each document with the next one, the one after that, and so on
+    last = np.repeat(np.where(small, bounds[1:], 0), sizes)
+    for step in range(1, sizes[small].max(initial=0)):
+        some = np.flatnonzero(np.arange(len(ids)) + step < last)
+        some = some[near(some, some + step)]
+        links.append(np.stack([ids[some], ids[some + step]]))
+    for k in np.flatnonzero(~small):
+        waiting, reached = np.arange(bounds[k], bounds[k + 1]), []
+        while len(waiting):
+            if not reached:
+                reached, waiting = [waiting[0]], waiting[1:]
+            doc = reached.pop()
+            alike = near(waiting, doc)
+            found, waiting = waiting[alike], waiting[~alike]
+            reached.extend(found)
+            links.append(np.stack([ids[found], np.full(len(found), ids[doc])]))
+    return pa.record_batch([pa.array(end) for end in np.concatenate(links, axis=1)], names=["a", "b"])
+
+
+def _sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each comparison; the rows of one follow each other, but may be spread over batches."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held is not None else table
+        keys = np.stack([table[c].to_numpy() for c in ("cluster", "one", "two")])
+        bounds = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])) if len(table) else np.zeros(1, int)
+        if bounds[-1]:
+            yield _connected(table.slice(0, bounds[-1]), bounds)
+        held = table.slice(bounds[-1])
+    if held is not None and len(held):
+        yield _connected(held, np.array([0, len(held)]))
 
 
 def _linked(length: int, percent: int):
@@ -157,7 +208,8 @@ def _comparisons(clusters: DataFrame) -> DataFrame:
     A cluster of up to BLOCK documents is one comparison. A larger one is dealt into blocks, and each pair
     of blocks is a comparison, so any two documents meet and no task holds more than two blocks.
     """
-    sizes = clusters.groupBy(F.col("root").alias("cluster")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = clusters.groupBy(F.col("root").alias("cluster")).agg(F.count("*").alias("n")).where("n > 1")
+    sizes = sizes.select("cluster", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     dealt = clusters.join(sizes, F.col("root") == F.col("cluster")).select(F.col("node").alias("id"), "cluster", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return dealt.withColumn("other", other).select("id", "cluster", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
@@ -181,11 +233,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     same = full.groupBy("n_shingles", "set_a", "set_b").agg(F.min("id").alias("leader"), F.min_by("bands", "id").alias("bands"), F.count("*").alias("copies"))
     banded = same.select(F.col("leader").alias("id"), F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min_by("id", F.xxhash64("band", "id")).alias("b"), F.count("*").alias("members")).where("members > 1").drop("members")
-    loose = banded.join(leaders, "band").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    loose = banded.join(leaders, "band").where("id <> b").groupBy(F.col("id").alias("a"), "b").agg(F.collect_list("band").alias("bands"))
     sketches = full.select("id", "sketch").dropDuplicates(["id"])
     loose = loose.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
     loose = loose.join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-    clusters = stored(_comparisons(smallest_reachable(loose.mapInArrow(_alike, "a long, b long"))), "clusters")
+    judged = stored(loose.mapInArrow(_judged, "a long, b long, bands array<long>, linked boolean, settled boolean"), "judged")
+    others = _comparisons(judged.where("not settled").select(F.col("a").alias("node"), F.explode("bands").alias("root")))
+    keys = ["cluster", "one", "two"]
+    sifted = others.join(sketches, "id").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_sifted, "a long, b long")
+    links = judged.where("linked").select("a", "b").unionByName(sifted)
+    clusters = stored(_comparisons(smallest_reachable(links)), "clusters")
     compared = clusters.join(texts.where("text is not null"), "id").groupBy("cluster", "one", "two").applyInArrow(_linked(shingle_words, percent), "a long, b long")
     equal = full.join(same.where("copies > 1").drop("bands"), ["n_shingles", "set_a", "set_b"]).select(F.col("id").alias("a"), F.col("leader").alias("b"))
     roots = smallest_reachable(compared.unionByName(equal))
