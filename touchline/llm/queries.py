@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, language, near_dedup, pieces, quality_classifier, quality_rules, substring_dedup, token_files, toxicity, url_filter
+from touchline.llm import decontamination, language, near_dedup, pieces, quality_classifier, quality_rules, substring_dedup, token_files, toxicity, url_filter, whitening
 from touchline.sources.workspace import new_run_dir
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -88,3 +88,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     found = language.detect_language(docs, language.train(docs.where(~_held_out(3, 1))))
     return found.select("doc_id", _held_out(3, 1).alias("held_out"), F.col("language").alias("lang_pred"), "score", "parts")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's coordinates on the strongest components, a row for each, scaled to variance 1."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    white = whitening.whiten(vectors, model)
+    count, explained = (model.count, model.explained) if model else (0, [])
+    rows = white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    shares = F.array(*[F.lit(share).cast("double") for share in explained]).cast("array<double>")
+    error = F.lit(whitening.identity_error(white)).cast("double")
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened", F.get(shares, "at").alias("explained"), error.alias("identity_error"))
