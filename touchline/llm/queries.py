@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, language, near_dedup, pieces, quality_classifier, quality_rules, substring_dedup, token_files, toxicity, url_filter, whitening
+from touchline.llm import alignment, decontamination, language, near_dedup, pieces, quality_classifier, quality_rules, substring_dedup, token_files, toxicity, url_filter, whitening
 from touchline.sources.workspace import new_run_dir
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -100,3 +100,12 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     shares = F.array(*[F.lit(share).cast("double") for share in explained]).cast("array<double>")
     error = F.lit(whitening.identity_error(white)).cast("double")
     return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened", F.get(shares, "at").alias("explained"), error.alias("identity_error"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how common its links are in all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = alignment.link_counts(table(spark, root, "documents"), f"{folder}/{BYTE_TOKENIZER}", f"{folder}/{PIECE_MODEL}")
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", F.col("digest").alias("groups_sha256")
+    )
