@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import alignment, decontamination, language, near_dedup, pieces, quality_classifier, quality_rules, substring_dedup, token_files, toxicity, url_filter, whitening
+from touchline.llm import alignment, decontamination, language, near_dedup, pieces, quality_classifier, quality_rules, substring_dedup, suffix_dedup, token_files, toxicity, url_filter, whitening
 from touchline.sources.workspace import new_run_dir
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -109,3 +109,9 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", F.col("digest").alias("groups_sha256")
     )
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document once strings of 50 bytes or more that earlier documents hold are removed."""
+    found = suffix_dedup.remove_repeated_bytes(table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
