@@ -2,7 +2,7 @@
 
 Each token ends at a byte of its text. Where tokens of both sides end at the same byte, the text is cut into groups; all
 tokens of one side in a group are linked with all of the other. Ends are compared along diagonals: as long as both sides
-have one token a group, the same shift between their positions holds, so runs are found by comparing stretches of 1, 2, 4
+have one token a group, the same shift between their positions holds, so runs are found by comparing stretches of 4, 8
 and more ends at once. Only where that breaks off are ends compared one by one, up to the next shared one, which gives the
 new shift.
 
@@ -31,7 +31,6 @@ from touchline.llm.columns import column, map_batches
 from touchline.llm.components import stored
 from touchline.llm.pieces import SPACE
 from touchline.llm.token_files import Encoder, _BYTE_LEVEL, _Unsafe
-from touchline.llm.units import Units
 from touchline.llm.words import slices
 
 #: Bytes of text in a chunk. A worker needs about fifty times as much.
@@ -41,8 +40,7 @@ CHUNK = 4_000_000
 class TwoEncoders:
     """Encodes texts with a byte-level tokenizer file (first) and a SentencePiece model (second).
 
-    The second puts a space before each text, so the first gets one too. Words after single spaces are encoded apart by
-    both, and remembered together.
+    The second puts a space before each text, so the first gets one too.
     """
 
     def __init__(self, first: str, second: str):
@@ -55,35 +53,30 @@ class TwoEncoders:
             self.first_bytes[k] = bytes(back.get(ord(c), ord(c) & 255) for c in token)
         pieces = [self.second.id_to_piece(k) for k in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(x[3:5], 16)]) if self.second.is_byte(k) else x.replace(SPACE, " ").encode() for k, x in enumerate(pieces)]
-        self.by_word = self.first.by_word and not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self.sizes = [np.array([len(x) for x in table], np.int64) for table in (self.first_bytes, self.second_bytes)]
-        self.words = Units(self._word)
-
-    def _same_bytes(self, text: str, first: bytes, second: bytes) -> bool:
+        self.sizes = [np.array([len(x) for x in table], np.int32) for table in (self.first_bytes, self.second_bytes)]
+        single = {x for x in self.first_bytes if len(x) == 1}
+        #: Whether both sides spell every text that normalisation leaves alone.
+        self.complete = self.first.by_word and len(single) == 256 and any(map(self.second.is_byte, range(len(pieces))))
+
+    def _first(self, text: str) -> bytes:
+        try:
+            return b"".join(map(self.first.after_space.__getitem__, text.split(" ")))
+        except _Unsafe:
+            return self.first(" " + text)
+
+    def _spelled(self, text: str, first: bytes, second: bytes) -> bool:
+        if self.complete and SPACE not in text and self.second.normalize(text) == SPACE + text.replace(" ", SPACE):
+            return True
         sides = (first, self.first_bytes), (second, self.second_bytes)
-        return all(b"".join(map(table.__getitem__, np.frombuffer(ids, np.int32).tolist())) == text.encode() for ids, table in sides)
-
-    def _second(self, text: str) -> bytes:
-        return array("i", self.second.encode(text)).tobytes()
-
-    def _word(self, word: str) -> tuple[bytes, bytes]:
-        first, second = self.first.after_space[word], self._second(word)
-        if not self._same_bytes(" " + word, first, second):
-            raise _Unsafe
-        return first, second
+        return all(b"".join(map(table.__getitem__, np.frombuffer(ids, np.int32).tolist())) == b" " + text.encode() for ids, table in sides)
 
-    def __call__(self, text: str | None) -> tuple[bytes, bytes]:
+    def __call__(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
         """32-bit ids of both sides; none if there is no text or if the tokens of a side don't spell it."""
-        if not text:
-            return b"", b""
-        if self.by_word and SPACE not in text and self.second.normalize(text) == SPACE + text.replace(" ", SPACE):
-            try:
-                first, second = zip(*map(self.words.__getitem__, text.split(" ")), strict=True)
-                return b"".join(first), b"".join(second)
-            except _Unsafe:
-                pass
-        first, second = self.first(" " + text), self._second(text)
-        return (first, second) if self._same_bytes(" " + text, first, second) else (b"", b"")
+        texts, out = [text or "" for text in texts], []
+        for text, ids in zip(texts, self.second.encode(texts, num_threads=1), strict=True):
+            pair = (self._first(text) if self.first.by_word else self.first(" " + text)), array("i", ids).tobytes()
+            out.append(pair if text and self._spelled(text, *pair) else (b"", b""))
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -94,27 +87,28 @@ def _encoders(first: str, second: str) -> TwoEncoders:
 
 def shared_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each group begins on both sides, given the rising ends of all tokens; both sides end at the same byte."""
-    a, b, width = first.tobytes(), second.tobytes(), first.itemsize
-    ends_a, ends_b = first.tolist(), second.tolist()
-    i = j = 0
+    first, second = np.append(first, -1), np.append(second, -2)  # so that no stretch goes on past the end
+    ends_a, ends_b, width = first.tolist(), second.tolist(), first.itemsize
+    a, b = first.tobytes(), second.tobytes()
+    i, j, last = 0, 0, len(ends_a) - 1
     runs, loose = [], []
-
-    def alike(step: int) -> bool:
-        return a[at * width : (at + step) * width] == b[(at + shift) * width : (at + shift + step) * width]
-
-    while i < len(ends_a):
+    while i < last:
         x, y = ends_a[i], ends_b[j]
         if x == y:
-            at, shift, step = i + 1, j - i, 1
-            while at + step <= len(ends_a) and alike(step):
+            at, shift, step = i + 1, (j - i) * width, 4
+            while a[(here := at * width) : (to := here + step * width)] == b[here + shift : to + shift]:
                 at += step
                 step *= 2
-            while step > 1:
+            while step > 4:
                 step //= 2
-                if at + step <= len(ends_a) and alike(step):
+                if a[(here := at * width) : (to := here + step * width)] == b[here + shift : to + shift]:
                     at += step
-            runs.append((i, j, at - i))
-            i, j = at, at + shift
+            j += at - i
+            while ends_a[at] == ends_b[j]:
+                at += 1
+                j += 1
+            runs.append((i, j - at + i, at - i))
+            i = at
         else:
             loose.append((i, j))
             while x != y:
@@ -124,7 +118,8 @@ def shared_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
                 else:
                     j += 1
                     y = ends_b[j]
-            i, j = i + 1, j + 1
+            i += 1
+            j += 1
     runs, loose = np.array(runs, np.int64).reshape(-1, 3), np.array(loose, np.int64).reshape(-1, 2)
     length = runs[:, 2]
     within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
@@ -155,10 +150,10 @@ class Aligned:
 
 def align_texts(encoders: TwoEncoders, texts: list[str | None]) -> Aligned:
     """All texts aligned at once: a text's end is an end on both sides."""
-    pairs = [encoders(text) for text in texts]
+    pairs = encoders(texts)
     ids = tuple(np.frombuffer(b"".join(pair[side] for pair in pairs), np.int32) for side in (0, 1))
     tokens = tuple(np.cumsum([0, *(len(pair[side]) // 4 for pair in pairs)]) for side in (0, 1))
-    starts = shared_ends(*(np.cumsum(sizes[own]) for sizes, own in zip(encoders.sizes, ids, strict=True)))
+    starts = shared_ends(*(np.cumsum(sizes[own], dtype=np.int64) for sizes, own in zip(encoders.sizes, ids, strict=True)))
     groups = np.searchsorted(starts[0], tokens[0])
     return Aligned(ids, tuple(np.append(s, len(own)) for s, own in zip(starts, ids, strict=True)), tokens, groups)
 
@@ -215,7 +210,9 @@ _COUNTED = "id long, n_first long, n_second long, n_groups long, n_links long, n
 def _chunk(number: int, ids: list, found: Aligned, digests: list[str]) -> dict:
     """A chunk's different links, how many of its documents hold each, and the links of each document."""
     first, second, group = found.links()
-    keys, kind = np.unique(first.astype(np.int64) << 32 | second, return_inverse=True)
+    coded = pa.array(first.astype(np.int64) << 32 | second).dictionary_encode()
+    keys, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    kind = places[coded.indices.to_numpy()]
     doc = np.searchsorted(found.groups, group, "right") - 1
     own, times = np.unique(doc * len(keys) + kind, return_counts=True)
     doc_of, kind_of = np.divmod(own, max(1, len(keys)))
