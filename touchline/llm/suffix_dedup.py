@@ -145,7 +145,8 @@ class _Group:
     """A group's documents in slices, and what was answered about its ranks."""
 
     def __init__(self, table: pa.Table, window: int, answers: pa.Table | None = None):
-        self.table, self.window = table, window
+        # Each round may get the rows in another order.
+        self.table, self.window = table.take(pc.sort_indices(table, sort_keys=[("id", "ascending"), ("text", "ascending")])), window
         if answers is not None:
             answers = answers.sort_by("bucket").to_pylist()
             self.state = answers.pop()["state"]
@@ -253,7 +254,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_column: str = "d
             marks[gone] += 1
             marks[gone + window] -= 1
             out.append(_left(data, offsets, np.cumsum(marks[:-1]) > 0))
-        return pa.concat_tables(out).add_column(0, "id", table["id"])
+        return pa.concat_tables(out).add_column(0, "id", group.table["id"])
 
     out = T.StructType([T.StructField(name, T.LongType()) for name in ("id", "n_bytes", "n_removed", "n_spans")] + [T.StructField("kept", T.BinaryType())])
     asked = dealt.groupBy("group").applyInArrow(ask_halves, _ASKED)
