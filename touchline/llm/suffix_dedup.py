@@ -27,18 +27,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.llm.columns import column
-from touchline.llm.substring_dedup import smallest_within
-from touchline.llm.words import _FIRST, joined, slices, text_bytes
+from touchline.llm.words import _32, _A, _B, _FIRST, slices, text_bytes
 
 #: Bytes of text in a group of documents and, per bucket of ranks, in the whole table. A worker needs about ten times as much.
-GROUP, BUCKET = 16_000_000, 32_000_000
+GROUP, BUCKET = 16_000_000, 8_000_000
 #: Bytes of text whose positions are ranked at once.
-_SLICE = 1_000_000
+_SLICE = 300_000
 _LAST = np.iinfo(np.int64).max
 _ASKED = "group int, bucket int, size int, ranks binary, values binary, state binary"
 _ANSWERED = "group int, bucket int, size int, smaller binary, other binary, state binary"
 
 
+def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The rank of two strings one after the other, from their own ranks."""
+    out = first * _A
+    out += second
+    out ^= out >> _32
+    out *= _B
+    out ^= out >> _32
+    return out
+
+
 class Ranks:
     """Ranks of all positions of some bytes, for lengths up to ``most``. Past the end, zeros follow."""
 
@@ -60,6 +69,26 @@ class Ranks:
         return joined(self.of[power][positions], self.of[power][positions + length - power])
 
 
+def smallest_within(ranks: np.ndarray, width: int) -> np.ndarray:
+    """The position of a smallest of each ``width`` neighbouring ranks.
+
+    The last bits of a rank give way to those of its position, so that the minimum tells where it is. Among equal ranks any
+    may be chosen: the strings they stand for are equal, and are then compared window by window.
+    """
+    bits = np.uint64((1 << width.bit_length()) - 1)
+    places = np.arange(len(ranks), dtype=np.uint64)
+    best, covered = ranks & ~bits, 1
+    best |= places & bits
+    while covered < width:
+        step = min(covered, width - covered)
+        best = np.minimum(best[:-step], best[step:])
+        covered += step
+    best -= places[: len(best)]
+    best &= bits
+    best += places[: len(best)]
+    return best.view(np.int64)
+
+
 @dataclass
 class Blocks:
     """Blocks of neighbouring windows: first and last window, the position they chose, and the document's id."""
@@ -82,7 +111,9 @@ def find_blocks(texts: pa.Table, window: int) -> tuple[Blocks, np.ndarray, np.nd
     """The blocks of some texts, their bytes, and where each text begins."""
     data, offsets = text_bytes(texts["text"])
     half, ranks = window // 2, Ranks(data, window)
-    fits = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)) >= window
+    fits = np.ones(len(data), bool)
+    for end in range(1, window):  # too close to the end of a text
+        fits[np.maximum(offsets[1:] - end, offsets[:-1])[offsets[1:] > offsets[:-1]]] = False
     windows = np.flatnonzero(fits)
     chosen = smallest_within(ranks.at(slice(None), half), window - half + 1)[windows] if len(windows) else windows
     edge = np.flatnonzero(chosen[1:] != chosen[:-1])
@@ -216,7 +247,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_column: str = "d
     dealt = rows.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(groups)).cast("int"))
 
     def ask_halves(key: tuple, table: pa.Table) -> pa.Table:
-        return _questions(key[0].as_py(), buckets, np.unique(_Group(table, window).half_ranks()), None, b"")
+        return _questions(key[0].as_py(), buckets, np.unique(_Group(table, window).half_ranks(), return_counts=True)[0], None, b"")
 
     def ask_blocks(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         group = _Group(table, window, answers)
