@@ -69,3 +69,31 @@ def test_stamp_round_trip(spark):
     assert row["s"] == "20240520T130445Z"
     back = spark.createDataFrame([(f"feed/standings/{row['s']}_x.json",)], "p string")
     assert back.select(paths.stamp_at(F.col("p")).alias("t")).first()["t"] == datetime(2024, 5, 20, 13, 4, 45)
+
+
+def test_repeated_keys_are_accepted(spark):
+    raw = spark.createDataFrame([('{"a": 1, "a": 2, "b": {"c": null, "c": [3]}}',)], "raw_data string")
+    doc = F.col("doc")
+    row = docs.with_document(raw).select(docs.get(doc, "$.a", "int"), docs.get(doc, "$.b.c[0]", "int")).first()
+    assert tuple(row) == (2, 3)
+
+
+def test_texts_beyond_the_parser_stop_the_run(spark):
+    deep = '{"a": ' * 1200 + '"]}"' + "}" * 1200
+    raw = spark.createDataFrame([("landing/deep.json", deep)], "source_file string, raw_data string")
+    with pytest.raises(Exception, match="landing/deep.json"):
+        gate.classify(raw).collect()
+    fine = '{"a": ' * 900 + '"{[{["' + "}" * 900
+    broken = '{"a": ' * 1200 + "}"
+    rows = spark.createDataFrame([("fine", fine), ("broken", '{"a": [' * 3 + "}")], "source_file string, raw_data string")
+    assert {r.source_file: r.accepted for r in gate.classify(rows).collect()} == {"fine": True, "broken": False}
+    assert spark.createDataFrame([(broken,)], "t string").select(docs.nesting(F.col("t"))).first()[0] == 1200
+
+
+def test_large_texts_stop_the_run_only_if_unparsed(spark, monkeypatch):
+    monkeypatch.setattr(docs, "LARGEST", 50)
+    long = spark.createDataFrame([("long.json", '{"a": "' + "x" * 100 + '"}')], "source_file string, raw_data string")
+    assert gate.classify(long).first()["accepted"]
+    bad = spark.createDataFrame([("bad.json", '{"a": x' + "x" * 100 + '"}')], "source_file string, raw_data string")
+    with pytest.raises(Exception, match="bad.json"):
+        gate.classify(bad).collect()

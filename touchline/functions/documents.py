@@ -18,6 +18,9 @@ JSON_BLANKS = " \t\n\r"
 EMPTY_ERROR_VALUES = ["null", "[]", "{}", '""', "0", "false"]
 
 
+# What the parser takes: bytes of a document, and levels of nesting (one of them is the array around it).
+LARGEST, DEEPEST = 16_000_000, 1000
+
 # Stands after the text in the array that is parsed; missing there when the text closed the array itself.
 _END = "end of text"
 
@@ -29,12 +32,15 @@ def _wrapped(raw: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_END}"]')))
 
 
+def _looks_like_object(raw: Column) -> Column:
+    starts = F.left(F.ltrim(raw, F.lit(JSON_BLANKS)), F.lit(1)) == F.lit("{")
+    return starts & (F.right(F.rtrim(raw, F.lit(JSON_BLANKS)), F.lit(1)) == F.lit("}"))
+
+
 def _document_from(raw: Column, wrapped: Column) -> Column:
-    starts_object = F.left(F.ltrim(raw, F.lit(JSON_BLANKS)), F.lit(1)) == F.lit("{")
-    ends_object = F.right(F.rtrim(raw, F.lit(JSON_BLANKS)), F.lit(1)) == F.lit("}")
     whole = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END)
     single = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    ok = starts_object & ends_object & wrapped.isNotNull() & whole & single
+    ok = _looks_like_object(raw) & wrapped.isNotNull() & whole & single
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
@@ -48,28 +54,53 @@ def parse_document(raw: Column) -> Column:
     The text must also start with ``{`` and end with ``}`` once surrounding white
     space is ignored.
 
+    Where a key repeats within one object, its last value counts. For that the
+    session needs the setting that :func:`with_document` makes.
+
     As a column expression the parse may be evaluated more than once per row;
     :func:`with_document` parses exactly once and is what the operators use.
     """
     return _document_from(raw, _wrapped(raw))
 
 
-def with_document(df: DataFrame, raw_col: str = "raw_data", out: str = "doc") -> DataFrame:
+def nesting(raw: Column) -> Column:
+    """How deep the objects and arrays of a JSON text are nested."""
+    brackets = F.split(F.regexp_replace(raw, rf"{_STRING}|[^\[\]{{}}]++", ""), "")
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+
+    def step(state: Column, bracket: Column) -> Column:
+        now = state["now"] + F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(state["most"], now).alias("most"))
+
+    return F.aggregate(brackets, start, step)["most"]
+
+
+def beyond_limits(raw: Column) -> Column:
+    """True when a text looks like one object but is too large or too deep for the parser to tell."""
+    return _looks_like_object(raw) & ((F.octet_length(raw) > LARGEST) | (nesting(raw) >= DEEPEST))
+
+
+def with_document(
+    df: DataFrame, raw_col: str = "raw_data", out: str = "doc", name_col: str = "source_file"
+) -> DataFrame:
     """Add ``out``: the parsed document of ``raw_col`` (see :func:`parse_document`).
 
     The parse is the output of a one-element generator.  Predicates on fields of
     the document (``league_id IS NOT NULL``, a competition name) can then not be
     pushed below it, so Catalyst never copies the parse into a filter near the
     scan: every text is parsed exactly once.
-    """
-    tmp = "__wrapped_doc"
-    parsed = df.select("*", F.inline(F.array(F.struct(_wrapped(F.col(raw_col)).alias(tmp)))))
-    return parsed.withColumn(out, _document_from(F.col(raw_col), F.col(tmp))).drop(tmp)
-
 
-def is_document(raw: Column) -> Column:
-    """True when the text is exactly one JSON object (see :func:`parse_document`)."""
-    return parse_document(raw).isNotNull()
+    A text that looks like an object but exceeds what the parser takes (``LARGEST``
+    bytes, ``DEEPEST`` levels) ends the run with an error that names its file, since
+    rejecting it could lose a valid document.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    tmp, raw = "__wrapped_doc", F.col(raw_col)
+    parsed = df.select("*", F.inline(F.array(F.struct(_wrapped(raw).alias(tmp)))))
+    name = F.coalesce(F.col(name_col), F.lit("?")) if name_col in df.columns else F.lit("?")
+    error = F.raise_error(F.concat(F.lit("beyond the limits of the JSON parser: "), name)).cast("variant")
+    doc = _document_from(raw, F.col(tmp))
+    return parsed.withColumn(out, F.when(F.col(tmp).isNull() & beyond_limits(raw), error).otherwise(doc)).drop(tmp)
 
 
 def compact(raw: Column) -> Column:
