@@ -125,42 +125,53 @@ def team_performance_all(standings: DataFrame, loaded_at: datetime | None = None
     )
 
 
-def _side(latest: DataFrame, prefix: str) -> DataFrame:
-    cols = ["points", "played", "goals_diff", "home_wins", "home_draws", "home_losses",
-            "away_wins", "away_draws", "away_losses", "form"]
-    return latest.select(F.col("team_id").alias(f"{prefix}_id"), *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
+# What a standing tells about a team.
+STANDING_VALUES = ["points", "played", "goals_diff", "home_wins", "home_draws", "home_losses",
+                   "away_wins", "away_draws", "away_losses", "form"]
 
 
-def match_features(fixtures: DataFrame, standings: DataFrame) -> DataFrame:
-    """Per distinct unplayed match: both teams' features from their own latest standing.
+def _side(latest: DataFrame, prefix: str) -> DataFrame:
+    values = [F.col(c).alias(f"{prefix}_{c}") for c in STANDING_VALUES]
+    return latest.select(F.col("team_id").alias(f"{prefix}_id"), *values)
 
-    Two left joins of the (distinct) unplayed matches against one row per team.
-    The per-team table is stored once in the run folder, so the documents are
-    parsed once for both joins; the planner broadcasts it when its measured size
-    allows and otherwise shuffles both sides on the id.
+
+def with_features(matches: DataFrame) -> DataFrame:
+    """Add the features of both teams to matches that carry their standings as ``h_*`` and ``a_*``."""
+    home_games = F.col("h_home_wins") + F.col("h_home_draws") + F.col("h_home_losses")
+    away_games = F.col("a_away_wins") + F.col("a_away_draws") + F.col("a_away_losses")
+    return matches.withColumns({
+        "home_points": F.coalesce(F.col("h_points"), F.lit(0)).cast("bigint"),
+        "away_points": F.coalesce(F.col("a_points"), F.lit(0)).cast("bigint"),
+        "home_points_per_game": feature_ratio(F.col("h_points"), F.col("h_played")),
+        "away_points_per_game": feature_ratio(F.col("a_points"), F.col("a_played")),
+        "home_goal_diff_per_game": feature_ratio(F.col("h_goals_diff"), F.col("h_played")),
+        "away_goal_diff_per_game": feature_ratio(F.col("a_goals_diff"), F.col("a_played")),
+        "home_home_win_rate": feature_ratio(F.col("h_home_wins"), home_games),
+        "away_away_win_rate": feature_ratio(F.col("a_away_wins"), away_games),
+        "home_form": F.coalesce(F.col("h_form"), F.lit("")),
+        "away_form": F.coalesce(F.col("a_form"), F.lit("")),
+    })
+
+
+def add_standings(matches: DataFrame, standings: DataFrame) -> DataFrame:
+    """Matches with both teams' own latest standing as ``h_*`` and ``a_*``; NULL for a team without one.
+
+    Two left joins against one row per team. The per-team table is stored once in
+    the run folder, so the documents are parsed once for both joins; the planner
+    broadcasts it when its measured size allows and otherwise shuffles both sides
+    on the id.
     """
-    matches = fx.unplayed(fixtures)
     latest = st.latest_per_team(standings).filter(F.col("team_id").isNotNull())
     latest = stored(latest, new_run_dir(latest.sparkSession, "latest-per-team"))
     h, a = _side(latest, "h"), _side(latest, "a")
-    joined = matches.join(h, matches["home_team_id"] == h["h_id"], "left").join(
+    return matches.join(h, matches["home_team_id"] == h["h_id"], "left").join(
         a, matches["away_team_id"] == a["a_id"], "left"
     )
-    home_games = F.col("h_home_wins") + F.col("h_home_draws") + F.col("h_home_losses")
-    away_games = F.col("a_away_wins") + F.col("a_away_draws") + F.col("a_away_losses")
-    return joined.select(
-        *fx.MATCH_KEY,
-        F.coalesce(F.col("h_points"), F.lit(0)).cast("bigint").alias("home_points"),
-        F.coalesce(F.col("a_points"), F.lit(0)).cast("bigint").alias("away_points"),
-        feature_ratio(F.col("h_points"), F.col("h_played")).alias("home_points_per_game"),
-        feature_ratio(F.col("a_points"), F.col("a_played")).alias("away_points_per_game"),
-        feature_ratio(F.col("h_goals_diff"), F.col("h_played")).alias("home_goal_diff_per_game"),
-        feature_ratio(F.col("a_goals_diff"), F.col("a_played")).alias("away_goal_diff_per_game"),
-        feature_ratio(F.col("h_home_wins"), home_games).alias("home_home_win_rate"),
-        feature_ratio(F.col("a_away_wins"), away_games).alias("away_away_win_rate"),
-        F.coalesce(F.col("h_form"), F.lit("")).alias("home_form"),
-        F.coalesce(F.col("a_form"), F.lit("")).alias("away_form"),
-    )
+
+
+def match_features(fixtures: DataFrame, standings: DataFrame) -> DataFrame:
+    """Per distinct unplayed match: both teams' features from their own latest standing."""
+    return with_features(add_standings(fx.unplayed(fixtures), standings)).select(*fx.MATCH_KEY, *FEATURE_COLUMNS)
 
 
 def edge(features: DataFrame) -> Column:
@@ -210,19 +221,21 @@ def suggested_pick(home: Column, draw: Column, away: Column) -> Column:
     )
 
 
-def score(features: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Add the three indices and the pick to match features."""
+def add_indices(features: DataFrame) -> DataFrame:
+    """Add the three indices and the pick to matches with features."""
     scored = features.withColumn("__edge", edge(features))
     scored = scored.withColumn("draw_index", draw_index(F.col("__edge")))
     scored = scored.withColumn("home_win_index", home_win_index(F.col("__edge"), F.col("draw_index")))
     scored = scored.withColumn(
         "away_win_index", away_win_index(F.col("home_win_index"), F.col("draw_index"))
     )
-    scored = scored.withColumn(
-        "suggested_pick",
-        suggested_pick(F.col("home_win_index"), F.col("draw_index"), F.col("away_win_index")),
-    )
-    return scored.withColumn("loaded_at", _clock(loaded_at)).select(*PREDICTION_COLUMNS)
+    pick = suggested_pick(F.col("home_win_index"), F.col("draw_index"), F.col("away_win_index"))
+    return scored.withColumn("suggested_pick", pick).drop("__edge")
+
+
+def score(features: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Match features with the indices, the pick and the build time."""
+    return add_indices(features).withColumn("loaded_at", _clock(loaded_at)).select(*PREDICTION_COLUMNS)
 
 
 def match_prediction(

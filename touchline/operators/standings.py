@@ -16,9 +16,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.arithmetic import ratio
 from touchline.operators.selection import lineage_order, newest_copy_key, top_one
 
 HISTORY_KEY = ["league_id", "season", "team_id", "updated_at"]
@@ -114,15 +115,19 @@ def teams_missing_from_newest(standings: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_team(standings: DataFrame) -> DataFrame:
-    """Each team's own top row across all competitions and seasons (the match-feature rule)."""
-    order = [
+def latest_per_team_order() -> list[Column]:
+    """The order whose first row is a team's latest standing: NULL counts as the largest value."""
+    return [
         F.col("updated_at").desc_nulls_first(),
         F.col("points").desc_nulls_first(),
         F.col("goals_diff").desc_nulls_first(),
         *lineage_order(),
     ]
-    return top_one(standings, ["team_id"], order)
+
+
+def latest_per_team(standings: DataFrame) -> DataFrame:
+    """Each team's own top row across all competitions and seasons (the match-feature rule)."""
+    return top_one(standings, ["team_id"], latest_per_team_order())
 
 
 def standings_history(standings: DataFrame) -> DataFrame:
@@ -288,3 +293,36 @@ def standings_vs_results(standings: DataFrame, results_table: DataFrame) -> Data
         (F.col("feed_points") - F.col("results_points")).alias("points_diff"),
         (F.col("feed_goal_diff") - F.col("results_goal_diff")).alias("goal_diff_diff"),
     )
+
+
+def season_trend(history: DataFrame) -> DataFrame:
+    """Each team's final standing next to the one in its league's previous season, with newcomers and leavers.
+
+    The previous season is the greatest earlier one that the league has any
+    standing of, so a gap between seasons doesn't matter. Teams are matched by id.
+    """
+    keys = ["league_id", "season", "team_id"]
+    final = top_one(history, keys, [F.col("updated_at").desc()]).withColumn(
+        "points_per_game", ratio(F.col("points"), F.col("played"), 2).cast("decimal(15,2)")
+    )
+    by_season = Window.partitionBy("league_id").orderBy("season")
+    seasons = final.select("league_id", "season").distinct().select(
+        "*", F.lag("season").over(by_season).alias("previous_season"), F.lead("season").over(by_season).alias("__next")
+    )
+    own = Window.partitionBy("league_id", "team_id").orderBy("season")
+    before = F.lag(F.struct("season", "rank", "points_per_game")).over(own)
+    rows = final.withColumns({"__before": before, "__after": F.lead("season").over(own)}).join(seasons, keys[:2])
+    stayed = F.coalesce(F.col("__before.season") == F.col("previous_season"), F.lit(False))
+    stays = F.coalesce(F.col("__after") == F.col("__next"), F.lit(False))
+    rows = rows.withColumns({
+        "previous_rank": F.when(stayed, F.col("__before.rank")),
+        "previous_points_per_game": F.when(stayed, F.col("__before.points_per_game")),
+        "newcomer": F.when(F.col("previous_season").isNotNull(), ~stayed),
+        "leaver": F.when(F.col("__next").isNotNull(), ~stays),
+    })
+    change = (F.col("points_per_game") - F.col("previous_points_per_game")).cast("decimal(15,2)")
+    return rows.select(
+        *keys, "team_name", "rank", "points", "played", "goals_diff", "points_per_game", "previous_season",
+        "previous_rank", "previous_points_per_game", (F.col("previous_rank") - F.col("rank")).alias("rank_change"),
+        change.alias("points_per_game_change"), "newcomer", "leaver",
+    )

@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import catalogue, fixtures, gate, inventory, marts, quality, reports, staging
+from touchline.operators import catalogue, fixtures, gate, inventory, marts, previews, profile, projection, quality, reports, staging
 from touchline.operators import standings as st
 from touchline.operators.selection import ranked, stored
 from touchline.sources import raw as R
@@ -199,6 +199,11 @@ def standings_vs_results(spark: SparkSession, root: str) -> DataFrame:
     return st.standings_vs_results(staged_standings(spark, root), table_from_results(spark, root))
 
 
+def season_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Final standings next to those of each league's previous season."""
+    return st.season_trend(standings_history(spark, root))
+
+
 # ---------------------------------------------------------------- marts
 def team_performance(spark: SparkSession, root: str) -> DataFrame:
     return marts.team_performance(staged_standings(spark, root), COMPETITION, LOADED_AT)
@@ -220,6 +225,35 @@ def match_prediction(spark: SparkSession, root: str) -> DataFrame:
     return marts.match_prediction(stage_fixtures(spark, root), staged_standings(spark, root), LOADED_AT)
 
 
+# ---------------------------------------------------------------- previews and projections
+def _stored_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every fixture's latest state, stored since several steps of a plan read it."""
+    return stored(fixture_latest_state(spark, root), new_run_dir(spark, "latest-state"))
+
+
+def match_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Unplayed fixtures with both teams' form, rest days and earlier meetings."""
+    return previews.match_preview(_stored_latest_state(spark, root))
+
+
+def pre_match_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Completed fixtures with the prediction that was possible before kick-off, and the result."""
+    return previews.pre_match_predictions(_stored_latest_state(spark, root), staged_standings(spark, root))
+
+
+def season_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Expected points and title chances at the end of each season."""
+    latest = _stored_latest_state(spark, root)
+    remaining = projection.remaining_fixtures(latest, staged_standings(spark, root))
+    remaining = stored(remaining, new_run_dir(spark, "remaining-fixtures"))
+    return projection.season_projection(fixtures.table_from_results(latest), remaining)
+
+
+def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the archived documents by path and type."""
+    return profile.field_profile(R.read_all_raw(spark, root))
+
+
 # ---------------------------------------------------------------- checks & audits
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four checked models; both marts are built once, stored and checked as stored."""
