@@ -25,13 +25,28 @@ def test_a_stopped_build_leaves_the_mart_readable(spark, scratch):
     spark.sql("DROP TABLE mart_for_test")
 
 
-def test_reports_leave_the_published_mart_alone(spark, data_dir):
+def test_reports_read_the_published_marts_and_change_nothing(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    mart = io_jobs.team_performance(spark, root)
-    before = spark.table(refresh.MART_TEAMS).inputFiles()
+    io_jobs.published_marts(spark, root).collect()
+    marts = {name: spark.table(name) for name in (refresh.MART_TEAMS, refresh.MART_PREDICTIONS)}
+    builds = {name: sorted(mart.inputFiles()) for name, mart in marts.items()}
+    jobs = {io_jobs.goals_ranking: refresh.MART_TEAMS, io_jobs.ppg_ranking: refresh.MART_TEAMS,
+            io_jobs.league_table: refresh.MART_TEAMS, io_jobs.upcoming_matches: refresh.MART_PREDICTIONS}
+    for job, name in jobs.items():
+        report = job(spark, root)
+        assert sorted(report.inputFiles()) == builds[name]
+        assert report.count() == marts[name].count() or job is io_jobs.upcoming_matches
+    assert {name: sorted(spark.table(name).inputFiles()) for name in marts} == builds
     goals = [r["goals_for"] for r in io_jobs.goals_ranking(spark, root).collect()]
-    assert spark.table(refresh.MART_TEAMS).inputFiles() == before
-    assert goals == sorted((r["goals_for"] for r in mart.collect()), key=lambda n: (n is None, -(n or 0)))
+    assert goals == sorted((r["goals_for"] for r in marts[refresh.MART_TEAMS].collect()), key=lambda n: (n is None, -(n or 0)))
+
+
+def test_a_new_build_is_current_for_its_own_tables_only(spark, scratch):
+    for rows, source in ((1, "a"), (2, "b"), (3, "a")):
+        publish.publish_table(spark, spark.range(rows), "mart_for_builds", scratch, source)
+    assert [publish.current_build(spark, "mart_for_builds", x).count() for x in "ab"] == [3, 2]
+    assert publish.current_build(spark, "mart_for_builds", "c") is None
+    spark.sql("DROP TABLE mart_for_builds")
 
 
 def test_rankings_put_missing_values_last(spark):

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline.operators import outcome, ratings, reports
 from touchline.plans import jobs, refresh
 from touchline.plans.jobs import COMPETITION, LOADED_AT
-from touchline.sources.workspace import checkpoint_root, new_run_dir
+from touchline.sources.workspace import current_result, new_run_dir, record_result
 from touchline.sources import publish, snapshots
 from touchline.sources import raw as R
 from touchline.streaming import load, quarantine, staging as streaming_staging, upserts
@@ -54,7 +53,7 @@ def published_marts(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "published_marts")
     models = refresh.publish_models(
         spark, R.read_raw(spark, root, R.STANDINGS), R.read_raw(spark, root, R.FIXTURES),
-        f"{run}/marts", COMPETITION, LOADED_AT,
+        f"{run}/marts", COMPETITION, LOADED_AT, source=root,
     )
     return refresh.published_summary(spark, models)
 
@@ -72,37 +71,42 @@ def stage_fixtures(spark: SparkSession, root: str) -> DataFrame:
 def team_performance(spark: SparkSession, root: str) -> DataFrame:
     """Build the team mart and publish it as a table."""
     out = new_run_dir(spark, refresh.MART_TEAMS)
-    return publish.publish_table(spark, jobs.team_performance(spark, root), refresh.MART_TEAMS, out)
+    return publish.publish_table(spark, jobs.team_performance(spark, root), refresh.MART_TEAMS, out, root)
 
 
 def match_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Build the prediction mart and publish it as a table."""
     out = new_run_dir(spark, refresh.MART_PREDICTIONS)
-    return publish.publish_table(spark, jobs.match_prediction(spark, root), refresh.MART_PREDICTIONS, out)
+    return publish.publish_table(spark, jobs.match_prediction(spark, root), refresh.MART_PREDICTIONS, out, root)
+
+
+def _published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current build of a mart for the tables in ``root``; only if none was ever published, it is built."""
+    mart = publish.current_build(spark, name, root)
+    if mart is None:
+        {refresh.MART_TEAMS: team_performance, refresh.MART_PREDICTIONS: match_prediction}[name](spark, root)
+        mart = publish.current_build(spark, name, root)
+    return mart
 
 
 def goals_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.goals_ranking(spark, root, new_run_dir(spark, "goals_ranking"), COMPETITION, LOADED_AT)
+    """Teams of the published team mart by goals."""
+    return reports.goals_ranking(_published(spark, root, refresh.MART_TEAMS))
 
 
 def ppg_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.ppg_ranking(spark, root, new_run_dir(spark, "ppg_ranking"), COMPETITION, LOADED_AT)
+    """Teams of the published team mart by points per game."""
+    return reports.ppg_ranking(_published(spark, root, refresh.MART_TEAMS))
 
 
 def league_table(spark: SparkSession, root: str) -> DataFrame:
-    """The dashboard's league table, read from the stored team mart, by the feed's rank."""
-    mart = refresh.stored_team_mart(spark, root, new_run_dir(spark, "league_table"), COMPETITION, LOADED_AT)
-    return reports.league_table(mart)
+    """The dashboard's league table, read from the published team mart, by the feed's rank."""
+    return reports.league_table(_published(spark, root, refresh.MART_TEAMS))
 
 
 def upcoming_matches(spark: SparkSession, root: str) -> DataFrame:
-    """The dashboard's upcoming matches from the stored prediction mart, from the report day on."""
-    run = new_run_dir(spark, "upcoming_matches")
-    models = refresh.publish_models(
-        spark, R.read_raw(spark, root, R.STANDINGS), R.read_raw(spark, root, R.FIXTURES),
-        f"{run}/marts", COMPETITION, LOADED_AT,
-    )
-    return reports.upcoming_matches(models[refresh.MART_PREDICTIONS], REPORT_DAY)
+    """The dashboard's upcoming matches from the published prediction mart, from the report day on."""
+    return reports.upcoming_matches(_published(spark, root, refresh.MART_PREDICTIONS), REPORT_DAY)
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -179,32 +183,20 @@ def _examples(spark: SparkSession, root: str, run: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-_SAVED = "root string, path string, trained_at timestamp"
-
-
-def _saved_models(spark: SparkSession) -> str:
-    """The table that lists the saved outcome models of this checkpoint folder."""
-    return f"{checkpoint_root(spark)}/touchline/outcome-models"
+OUTCOME_MODEL = "outcome-model"
 
 
 def _train(spark: SparkSession, root: str, run: str, examples: DataFrame) -> PipelineModel:
     """Train, save the model in the run's folder and list it for later scoring runs."""
     model = outcome.train(examples.filter(F.col("fixture_date") < F.lit(TRAIN_BEFORE)))
     model.write().save(f"{run}/model")
-    entry = spark.range(1).select(F.lit(root).alias("root"), F.lit(f"{run}/model").alias("path"), F.current_timestamp().alias("trained_at"))
-    entry.write.mode("append").parquet(_saved_models(spark))
+    record_result(spark, OUTCOME_MODEL, root, f"{run}/model")
     return PipelineModel.load(f"{run}/model")
 
 
 def _saved_model(spark: SparkSession, root: str) -> PipelineModel | None:
     """The model trained last on the tables in ``root``, if there is one."""
-    try:
-        saved = spark.read.schema(_SAVED).parquet(_saved_models(spark))
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    newest = saved.filter(F.col("root") == root).agg(F.max_by("path", "trained_at")).first()[0]
+    newest = current_result(spark, OUTCOME_MODEL, root)
     return PipelineModel.load(newest) if newest else None
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -30,3 +32,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/touchline/{job}-{uuid.uuid4().hex}"
+
+
+_RESULTS = "source string, path string, made_at timestamp"
+
+
+def _results(spark: SparkSession, kind: str) -> str:
+    return f"{checkpoint_root(spark)}/touchline/results/{kind}"
+
+
+def record_result(spark: SparkSession, kind: str, source: str, path: str) -> None:
+    """Note that ``path`` now holds what was made of the tables in ``source``; later sessions find it again."""
+    row = spark.range(1).select(F.lit(source).alias("source"), F.lit(path).alias("path"), F.current_timestamp().alias("made_at"))
+    row.write.mode("append").parquet(_results(spark, kind))
+
+
+def current_result(spark: SparkSession, kind: str, source: str) -> str | None:
+    """Where the newest result of this kind for the tables in ``source`` lies, if there is one."""
+    try:
+        made = spark.read.schema(_RESULTS).parquet(_results(spark, kind))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return made.filter(F.col("source") == source).agg(F.max_by("path", "made_at")).first()[0]

@@ -32,10 +32,10 @@ def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 def json_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of JSON snapshot files, or an archive of them, as a stream of raw rows."""
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("wholetext", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return located(reader.text(path), path)
+    return located(reader.text(path, wholetext=True), path)
 
 
 def tagged_raw_streams(
