@@ -78,15 +78,13 @@ def test_streaming_staging_equals_batch_staging(spark, scratch):
     assert _rows(streaming_staging.read_staged(spark, f"{scratch}/staged")) == _rows(expected)
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 8])
-def test_upsert_ignores_late_older_files(spark, scratch, compact_every):
+def test_upsert_ignores_late_older_files(spark, scratch):
     first, newer = _standings_files(spark)
     landing = f"{scratch}/landing"
     _land(newer, landing)
-    upserts.stream_upsert(spark, landing, f"{scratch}/state", f"{scratch}/ckpt", "team", compact_every=compact_every)
+    upserts.stream_upsert(spark, landing, f"{scratch}/state", f"{scratch}/ckpt", "team")
     _land(first, landing)
-    upserts.stream_upsert(spark, landing, f"{scratch}/state", f"{scratch}/ckpt", "team",
-                          max_files_per_trigger=1, compact_every=compact_every)
+    upserts.stream_upsert(spark, landing, f"{scratch}/state", f"{scratch}/ckpt", "team", max_files_per_trigger=1)
     expected = st.latest_per_team(ranked(staging.stage_standings, first.unionByName(newer)))
     cols = ["team_id", "points", "updated_at", "source_file"]
     assert _rows(upserts.current(spark, f"{scratch}/state", "team"), cols) == _rows(expected, cols)
@@ -108,6 +106,22 @@ def test_fixture_upsert_never_turns_ft_back(spark, scratch):
     assert [(r["fixture_id"], r["status_short"]) for r in batch] == [(5, "FT")]
 
 
+def test_upsert_orders_texts_of_one_path_across_batches_and_replays(spark, scratch):
+    # Made-up snapshots: two fetches in the same second, which differ only in the team's form.
+    def doc(form):
+        return standings_doc(7, 2024, "L", [[team_row(1, "A", 3, form=form)]])
+
+    parts = [raw_table(spark, [("s/20240101T060000Z_a.json", "2024-01-01T06:00:00", doc(form))]) for form in ("LLL", "WWW", "DDD")]
+    upserts._create(spark, scratch, "team")
+    assert upserts.current(spark, scratch, "team").count() == 0
+    write = upserts._write_batch(spark, scratch, "team")
+    for batch_id, part in [(0, parts[0]), (1, parts[1]), (1, parts[1]), (2, parts[2])]:
+        write(part, batch_id)
+    assert [r["form"] for r in upserts.current(spark, scratch, "team").collect()] == ["WWW"]
+    expected = st.latest_per_team(ranked(staging.stage_standings, parts[0].unionByName(parts[1]).unionByName(parts[2])))
+    assert expected.first()["form"] == "WWW"
+
+
 def test_quarantine_equals_gate_rejections(spark, scratch):
     first, newer = _standings_files(spark)
     landing = f"{scratch}/landing"

@@ -101,12 +101,16 @@ def text_ranks(raw: DataFrame) -> DataFrame:
     return stored(texts.select(*TEXT_KEY, rank.alias(TEXT_RANK)), f"{work}/ranks")
 
 
+def text_ranked(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add ``text_rank`` to rows that carry the columns of ``TEXT_KEY``; ``raw`` holds their texts."""
+    joined = rows.join(text_ranks(raw), TEXT_KEY, "left")
+    return joined.select(*rows.columns, F.coalesce(TEXT_RANK, F.lit(1)).alias(TEXT_RANK))
+
+
 def ranked(flatten: Callable[[DataFrame], DataFrame], raw: DataFrame) -> DataFrame:
     """The rows that ``flatten`` makes of ``raw``, with ``text_hash`` and ``text_rank``.
 
     ``flatten`` passes ``source_file``, ``snapshot_at`` and ``text_hash`` on.  The
     ranks join its narrow rows, never the raw documents.
     """
-    rows = flatten(with_text_hash(raw))
-    joined = rows.join(text_ranks(raw), TEXT_KEY, "left")
-    return joined.select(*rows.columns, F.coalesce(TEXT_RANK, F.lit(1)).alias(TEXT_RANK))
+    return text_ranked(flatten(with_text_hash(raw)), raw)

@@ -1,36 +1,24 @@
-"""Keyed upserts maintained by a stream: latest standing per team, latest state per fixture.
-
-The stored table is log-structured.  Each micro-batch reduces its own rows to one
-candidate per key -- under the same total order as the batch reports
-(``latest_per_team`` / ``fixture_latest_state``) -- and appends only those, so a
-batch costs in proportion to its own size, not to the size of the table.
-Reading merges the newest base with the deltas after it under that order: a
-stored row is replaced only by a row that sorts before it, files arriving late
-never overwrite a better row, and re-applying a batch changes nothing.  Every
-few batches the merged view is written as a new base (compaction).
-
-Deltas and bases are folders ``v=<batch id>`` that count once their id is in a
-small commit log; a replayed batch rewrites its own folder first, so a crash
-between the two steps is harmless.  The order ends in the document text; rows
-keep only a hash of it and each referenced text is stored once, so the choice
-among texts stored under one path is exact across batches without any row
-carrying a whole document.
+"""Latest standing per team and latest state per fixture, kept up to date by a stream.
+
+Each micro-batch reduces its own rows to one per key and writes those to a partition of its own; a batch repeated after
+a stop overwrites its earlier attempt. Reading takes the first row per key over all batches, under the same total order as
+the batch reports (``latest_per_team``, ``fixture_latest_state``), so files that arrive late never displace a better row.
+
+The order ends in the document text. Rows keep only a hash of it, and the texts that they name are stored once per batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import staging
-from touchline.operators.selection import TEXT_HASH, TEXT_KEY, TEXT_RANK, ranked, text_ranks, top_one, with_text_hash
+from touchline.operators.selection import TEXT_HASH, TEXT_KEY, lineage_order, ranked, text_ranked, top_one, with_text_hash
+from touchline.operators.standings import latest_per_team_order
 from touchline.sources.raw import RAW_COLUMNS, RAW_SCHEMA
+from touchline.streaming.load import FILES_PER_BATCH
 from touchline.streaming.sources import raw_stream, run_to_completion
 
-LOG_SCHEMA = "version long"
-# Micro-batches between compactions of the deltas into a new base.
-COMPACT_EVERY = 8
-
 TEAM_COLUMNS = [
     "team_id", "league_id", "season", "competition_name", "team_name", "points", "played", "goals_diff",
     "home_wins", "home_draws", "home_losses", "away_wins", "away_draws", "away_losses", "form",
@@ -43,128 +31,57 @@ FIXTURE_COLUMNS = [
 ]
 
 
-def _lineage(text: Column) -> list[Column]:
-    return [
-        F.col("snapshot_at").desc_nulls_last(),
-        F.col("source_file").desc_nulls_last(),
-        F.col("item_pos").asc_nulls_last(),
-        text,
-    ]
-
-
-def _by_text_rank() -> Column:
-    return F.col(TEXT_RANK).asc_nulls_last()
-
-
-def team_order(text: Column) -> list[Column]:
-    """Each team's own latest row first (NULL update, points, goal difference sort first)."""
-    return [
-        F.col("updated_at").desc_nulls_first(),
-        F.col("points").desc_nulls_first(),
-        F.col("goals_diff").desc_nulls_first(),
-        *_lineage(text),
-    ]
-
+# For each kind: how documents are staged, the key, the columns kept and the order whose first row counts.
+KINDS = {
+    "team": (staging.stage_standings, "team_id", TEAM_COLUMNS, latest_per_team_order),
+    "fixture": (staging.stage_fixtures, "fixture_id", FIXTURE_COLUMNS, lineage_order),
+}
 
-def fixture_order(text: Column) -> list[Column]:
-    """Most recently fetched version of a fixture first."""
-    return _lineage(text)
 
+def _write(df: DataFrame, path: str, batch_id: int) -> None:
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
-SPECS = {
-    "team": (staging.stage_standings, "team_id", TEAM_COLUMNS, team_order, False),
-    "fixture": (staging.stage_fixtures, "fixture_id", FIXTURE_COLUMNS, fixture_order, True),
-}
 
+def _write_batch(spark: SparkSession, state: str, kind: str):
+    """Write a batch's first row per key to ``rows`` and the texts that these rows name to ``texts``."""
+    stage, key, columns, order = KINDS[kind]
 
-def _versions(spark: SparkSession, log: str, upto: int | None = None) -> list[int]:
-    """Committed ids recorded in a small log table (one row per micro-batch or compaction)."""
-    df = spark.read.schema(LOG_SCHEMA).parquet(log)
-    if upto is not None:
-        df = df.filter(F.col("version") <= upto)
-    return sorted({r[0] for r in df.distinct().collect()})
-
-
-def _merged(spark: SparkSession, state: str, kind: str, upto: int | None = None):
-    """Current rows and their referenced texts: the base merged with later deltas.
-
-    Returns ``(rows, docs)`` or ``None`` before the first batch.  Texts of all
-    parts are ranked together (only paths carrying several texts are compared),
-    then one row per key is kept under the job's total order.
-    """
-    _, key, columns, order, _ = SPECS[kind]
-    batches = _versions(spark, f"{state}/_log", upto)
-    bases = _versions(spark, f"{state}/_bases", upto)
-    base = bases[-1] if bases else None
-    folders = ([f"{state}/base/v={base}"] if base is not None else []) + [
-        f"{state}/deltas/v={b}" for b in batches if base is None or b > base
-    ]
-    if not folders:
-        return None
-    rows = spark.read.parquet(*[f"{f}/rows" for f in folders])
-    docs = spark.read.parquet(*[f"{f}/docs" for f in folders]).dropDuplicates(TEXT_KEY)
-    if len(folders) == 1:
-        # A base or a single delta already holds one row per key.
-        return rows.select(*columns, TEXT_HASH), docs
-    winners = top_one(rows.join(text_ranks(docs), TEXT_KEY, "left"), [key], order(_by_text_rank()))
-    winners = winners.select(*columns, TEXT_HASH)
-    return winners, docs.join(winners.select(*TEXT_KEY).distinct(), TEXT_KEY, "left_semi")
-
-
-def _merge_batch(spark: SparkSession, state: str, kind: str, compact_every: int):
-    """Append one micro-batch's per-key winners; fold deltas into a new base every few batches.
-
-    A batch writes only its own rows (one per key it touches) and the texts they
-    reference, into ``deltas/v=<batch id>`` (rewritten on replay), then records
-    its id in the commit log.  Every ``compact_every`` batches the merged view is
-    written as ``base/v=<batch id>`` and recorded; readers take the newest base
-    and the deltas after it.
-    """
-    stage, key, columns, order, drop_null_key = SPECS[kind]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         raw = with_text_hash(batch.select(*RAW_COLUMNS))
         staged = ranked(stage, raw)
-        if drop_null_key:
+        if kind == "fixture":
             staged = staged.filter(F.col(key).isNotNull())
-        rows = top_one(staged, [key], order(_by_text_rank())).select(*columns, TEXT_HASH)
-        folder = f"{state}/deltas/v={batch_id}"
-        rows.write.mode("overwrite").parquet(f"{folder}/rows")
-        written = spark.read.parquet(f"{folder}/rows").select(*TEXT_KEY).distinct()
-        docs = raw.join(written, TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
-        docs.write.mode("overwrite").parquet(f"{folder}/docs")
-        spark.createDataFrame([(batch_id,)], LOG_SCHEMA).write.mode("append").parquet(f"{state}/_log")
-        if (batch_id + 1) % compact_every == 0:
-            merged = _merged(spark, state, kind, upto=batch_id)
-            base = f"{state}/base/v={batch_id}"
-            merged[0].write.mode("overwrite").parquet(f"{base}/rows")
-            merged[1].write.mode("overwrite").parquet(f"{base}/docs")
-            spark.createDataFrame([(batch_id,)], LOG_SCHEMA).write.mode("append").parquet(f"{state}/_bases")
-
-    return merge
+        _write(top_one(staged, [key], order()).select(*columns, TEXT_HASH), f"{state}/rows", batch_id)
+        named = spark.read.parquet(f"{state}/rows").filter(F.col("batch_id") == batch_id).select(*TEXT_KEY).distinct()
+        _write(raw.join(named, TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY), f"{state}/texts", batch_id)
+
+    return write
+
+
+def _create(spark: SparkSession, state: str, kind: str) -> None:
+    """Make both tables readable before the first batch."""
+    stage, _, columns, _ = KINDS[kind]
+    none = with_text_hash(spark.createDataFrame([], RAW_SCHEMA))
+    for name, df in (("rows", stage(none).select(*columns, TEXT_HASH)), ("texts", none)):
+        df.withColumn("batch_id", F.lit(0).cast("long")).write.mode("append").partitionBy("batch_id").parquet(f"{state}/{name}")
 
 
 def stream_upsert(
-    spark: SparkSession,
-    source: str,
-    state: str,
-    checkpoint: str,
-    kind: str,
-    max_files_per_trigger: int | None = None,
-    compact_every: int = COMPACT_EVERY,
+    spark: SparkSession, source: str, state: str, checkpoint: str, kind: str,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ):
-    """Merge a raw table's landed files into the keyed table at ``state``."""
-    for log in ("_log", "_bases"):
-        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(f"{state}/{log}")
+    """Bring the table at ``state`` up to date with a raw table's landed files; ``kind`` is 'team' or 'fixture'."""
+    _create(spark, state, kind)
     stream = raw_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_merge_batch(spark, state, kind, compact_every))
-    return run_to_completion(writer, checkpoint)
+    return run_to_completion(stream.writeStream.foreachBatch(_write_batch(spark, state, kind)), checkpoint)
 
 
 def current(spark: SparkSession, state: str, kind: str) -> DataFrame:
-    """The keyed table as of the last committed batch, without hidden columns."""
-    stage, _, columns, _, _ = SPECS[kind]
-    merged = _merged(spark, state, kind)
-    if merged is None:
-        return stage(spark.createDataFrame([], RAW_SCHEMA)).select(*columns)
-    return merged[0].select(*columns)
+    """The first row per key over all batches."""
+    stage, key, columns, order = KINDS[kind]
+    none = with_text_hash(spark.createDataFrame([], RAW_SCHEMA))
+    schema = stage(none).select(*columns, TEXT_HASH).schema.add("batch_id", "long")
+    rows = spark.read.schema(schema).parquet(f"{state}/rows")
+    texts = spark.read.schema(none.schema.add("batch_id", "long")).parquet(f"{state}/texts")
+    return top_one(text_ranked(rows, texts), [key], order()).select(*columns)
