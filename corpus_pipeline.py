@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import decontamination, near_dedup, pieces, quality_classifier, substring_dedup
+from touchline.llm.columns import column
 from touchline.llm.components import stored
 from touchline.llm.queries import PIECE_MODEL, table
 
@@ -19,20 +20,20 @@ from touchline.llm.queries import PIECE_MODEL, table
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier, learned on all of them, accepts."""
     scored = quality_classifier.score_quality(docs, quality_classifier.train(docs))
-    return scored.where("quality_score >= 0.5").select(*docs.columns)
+    return scored.where("quality_score >= 0.5").select(*map(column, docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
     groups = near_dedup.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*map(column, docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages that occur earlier; one of which nothing is left goes."""
     found = substring_dedup.remove_repeated_passages(docs)
     left = found.where("n_removed < n_words or n_words = 0")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*map(column, docs.columns))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,7 +45,7 @@ def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document with its piece ids, and whether decoding them gives the text again."""
     found = pieces.encode_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return found.select(*docs.columns, "piece_ids", F.size("piece_ids").alias("n_tokens"), same.alias("round_trip"))
+    return found.select(*map(column, docs.columns), "piece_ids", F.size("piece_ids").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [

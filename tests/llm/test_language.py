@@ -50,3 +50,10 @@ def test_switched_and_odd_texts(spark, model_and_held):
     assert found[4].language == "en" and max(p.n_words for p in found[4].parts if p.language == "de") > 14
     assert found[5].language in model.languages
     assert language.detect_language(docs.limit(0), model).count() == 0
+
+
+def test_tables_without_rows_or_languages(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert language.detect_language(none, language.train(none)).count() == 0
+    plain = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
+    assert tuple(language.detect_language(plain, language.train(plain)).first()) == (1, "und", 0.0, [])

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.columns import map_batches
 from touchline.llm.words import PLAIN, Words, grams, slices, split_words
 
 SEED_WORDS = 2
@@ -212,5 +213,5 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least: flo
         return keep
 
     for items in _slices(docs, benchmark, least, text_column):
-        docs = docs.mapInArrow(clean(items), docs.schema)
+        docs = map_batches(docs, clean(items), docs.schema)
     return docs

@@ -141,7 +141,7 @@ def detect_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc
 
     ``language`` is the one with most words by probability and ``score`` its share of the words. ``parts`` are the
     stretches of words that are likeliest in one language (language, first word, number of words). A text that is
-    null or has no letter gets ``und``, a score of 0 and no parts.
+    null or has no letter gets ``und``, a score of 0 and no parts; so does every text if the model learned no language.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     names = np.array(model.languages, object)
@@ -173,8 +173,9 @@ def detect_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc
                     names=["id", "language", "score", "parts"],
                 )
 
-    if not model.languages:
-        raise ValueError("no document has a language to learn")
     kind = docs.schema[id_column].dataType.simpleString()
-    out = f"id {kind}, language string, score double, parts array<struct<language: string, first_word: int, n_words: int>>"
+    parts_kind = "array<struct<language: string, first_word: int, n_words: int>>"
+    if not model.languages:
+        return docs.select(id_column, F.lit("und").alias("language"), F.lit(0.0).alias("score"), F.array().cast(parts_kind).alias("parts"))
+    out = f"id {kind}, language string, score double, parts {parts_kind}"
     return rows.mapInArrow(detect, out).withColumnRenamed("id", id_column)

@@ -18,9 +18,9 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.llm.columns import map_batches
 from touchline.llm.units import Units
 from touchline.llm.words import slices
 
@@ -160,4 +160,4 @@ def encode_pieces(docs: DataFrame, model: str, ids_column: str = "piece_ids", de
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(decoded, pa.string())], names=out.names)
 
-    return docs.select(*[F.col(f"`{c}`") for c in docs.columns]).mapInArrow(encode, out)
+    return map_batches(docs, encode, out)

@@ -13,6 +13,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.columns import column
 from touchline.llm.components import stored
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -38,7 +39,7 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     docs = docs.drop(*names)
-    row, text = F.struct(*docs.columns).alias("row"), F.coalesce(F.col(text_column), F.lit(""))
+    row, text = F.struct(*map(column, docs.columns)).alias("row"), F.coalesce(F.col(text_column), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(row, text.alias("text"), F.array_remove(F.split(text, _SPACE), "").alias("words"), lines.alias("lines"))
 

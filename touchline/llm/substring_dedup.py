@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.llm.columns import column
 from touchline.llm.words import Words, grams, split_words
 
 #: Groups of documents, and buckets of hashes, per shuffle partition. A group must fit a worker's memory; each group asks
@@ -155,7 +156,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, first: int = 5,
     docs = docs.drop("n_words", "n_removed")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups, buckets = int(GROUPS * partitions), max(1, int(BUCKETS * partitions))
-    dealt = docs.select(F.pmod(F.xxhash64(id_column), F.lit(groups)).cast("int").alias("group"), F.struct(*docs.columns).alias("row"))
+    dealt = docs.select(F.pmod(F.xxhash64(id_column), F.lit(groups)).cast("int").alias("group"), F.struct(*map(column, docs.columns)).alias("row"))
     lengths = levels(window, first)
 
     def ask_first(key: tuple, table: pa.Table) -> pa.Table:
