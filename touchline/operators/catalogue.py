@@ -73,27 +73,28 @@ def name_collisions(leagues: DataFrame) -> DataFrame:
 
 
 def chosen_catalogues(catalogue_raw: DataFrame) -> DataFrame:
-    """The accepted catalogue document per (country, season): newest fetch, then path, then text."""
+    """The accepted catalogue per (country, season): newest fetch, then path, then text.
 
+    ``leagues`` lists the position, id and name of its leagues; documents stay behind.
+    """
+
+    def league(item: Column, position: Column) -> Column:
+        return F.struct(
+            position.alias("item_pos"),
+            docs.get(item, "$.league.id", "bigint").alias("league_id"),
+            docs.get(item, "$.league.name", "string").alias("matched_name"),
+        )
 
     def accepted(raw: DataFrame) -> DataFrame:
-        return gate.accepted(raw).select(*_params(F.col("doc")), *TEXT_KEY, "doc")
+        doc = F.col("doc")
+        leagues = F.transform(docs.array_at(doc, "$.response"), league).alias("leagues")
+        return gate.accepted(raw).select(*_params(doc), *TEXT_KEY, leagues)
 
     return top_one(ranked(accepted, catalogue_raw), ["country_param", "season_param"], document_order())
 
 
 def _first_items(chosen: DataFrame) -> DataFrame:
-    items = chosen.select(
-        "country_param",
-        "season_param",
-        F.posexplode(docs.array_at(F.col("doc"), "$.response")).alias("item_pos", "item"),
-    ).select(
-        "country_param",
-        "season_param",
-        "item_pos",
-        docs.get(F.col("item"), "$.league.id", "bigint").alias("league_id"),
-        docs.get(F.col("item"), "$.league.name", "string").alias("matched_name"),
-    ).filter(F.col("matched_name").isNotNull())
+    items = chosen.select("country_param", "season_param", F.inline("leagues")).filter("matched_name is not null")
     items = items.withColumn("name_lower", F.lower("matched_name"))
     return top_one(items, ["country_param", "season_param", "name_lower"], [F.col("item_pos").asc()])
 

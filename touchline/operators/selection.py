@@ -8,9 +8,9 @@ to one row per key therefore ends its ordering with the same lineage tie-break:
     then the greatest raw document text.
 
 Carrying the document text on every flattened row would multiply its size by the
-number of items per document, so flattened rows carry a hash of it.  Only texts
-that share their path and fetch time with a different text are compared; their
-ranks meet the flattened rows by that hash.
+number of items per document, so flattened rows carry a hash of it.  Texts are
+fetched and compared only where rows show that one path holds different ones;
+their ranks meet the flattened rows by that hash.
 """
 
 from __future__ import annotations
@@ -84,33 +84,32 @@ def with_text_hash(raw: DataFrame) -> DataFrame:
     return raw if TEXT_HASH in raw.columns else raw.withColumn(TEXT_HASH, F.sha2(F.col("raw_data"), 256))
 
 
-def text_ranks(raw: DataFrame) -> DataFrame:
-    """``text_rank`` (1: greatest) of each text that shares path and fetch time with a different one.
+def text_ranked(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add ``text_rank`` (1: greatest) to stored rows that carry the columns of ``TEXT_KEY``.
 
-    The paths that hold different texts are found from hashes alone and stored;
-    only their texts are then read and compared.  One row per such text, with the
-    columns of ``TEXT_KEY``; texts that are alone on their path have no row.
+    Only texts that share path and fetch time with a different one need a rank.
+    The rows themselves tell which these are; ``raw`` is read for them alone, and
+    not at all when there are none.
     """
-    keys = TEXT_KEY[:2]
+    path = TEXT_KEY[:2]
     work = new_run_dir(raw.sparkSession, "text-rank")
-    hashed = with_text_hash(raw)
-    shared = hashed.groupBy(*keys).agg(F.min(TEXT_HASH).alias("__least"), F.max(TEXT_HASH).alias("__greatest"))
-    shared = stored(shared.filter("__least != __greatest").select(*keys), f"{work}/shared-paths")
-    texts = hashed.join(shared, keys, "left_semi").select(*TEXT_KEY, "raw_data").dropDuplicates(TEXT_KEY)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("raw_data").desc()))
-    return stored(texts.select(*TEXT_KEY, rank.alias(TEXT_RANK)), f"{work}/ranks")
-
-
-def text_ranked(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add ``text_rank`` to rows that carry the columns of ``TEXT_KEY``; ``raw`` holds their texts."""
-    joined = rows.join(text_ranks(raw), TEXT_KEY, "left")
+    shared = rows.groupBy(*path).agg(F.min(TEXT_HASH).alias("__least"), F.max(TEXT_HASH).alias("__greatest"))
+    shared = stored(shared.filter("__least != __greatest").select(*path), f"{work}/shared-paths")
+    if shared.isEmpty():
+        return rows.withColumn(TEXT_RANK, F.lit(1))
+    texts = with_text_hash(raw.join(shared, path, "left_semi")).select(*TEXT_KEY, "raw_data").dropDuplicates(TEXT_KEY)
+    rank = F.row_number().over(Window.partitionBy(*path).orderBy(F.col("raw_data").desc()))
+    ranks = stored(texts.select(*TEXT_KEY, rank.alias(TEXT_RANK)), f"{work}/ranks")
+    joined = rows.join(ranks, TEXT_KEY, "left")
     return joined.select(*rows.columns, F.coalesce(TEXT_RANK, F.lit(1)).alias(TEXT_RANK))
 
 
 def ranked(flatten: Callable[[DataFrame], DataFrame], raw: DataFrame) -> DataFrame:
     """The rows that ``flatten`` makes of ``raw``, with ``text_hash`` and ``text_rank``.
 
-    ``flatten`` passes ``source_file``, ``snapshot_at`` and ``text_hash`` on.  The
-    ranks join its narrow rows, never the raw documents.
+    ``flatten`` passes ``source_file``, ``snapshot_at`` and ``text_hash`` on. Its
+    narrow rows are stored in the run folder, so the documents are read and parsed
+    once, however many steps of a plan use the rows.
     """
-    return text_ranked(flatten(with_text_hash(raw)), raw)
+    rows = flatten(with_text_hash(raw))
+    return text_ranked(stored(rows, f"{new_run_dir(raw.sparkSession, 'flattened')}/rows"), raw)

@@ -256,12 +256,12 @@ def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- checks & audits
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four checked models; both marts are built once, stored and checked as stored."""
+    """The four checked models, built from rows that are staged once; all are stored and checked as stored."""
     run = new_run_dir(spark, "checked-marts")
     standings = staged_standings(spark, root)
-    fixtures_staged = stage_fixtures(spark, root)
+    fixtures_staged = stored(stage_fixtures(spark, root), f"{run}/fixtures")
     return {
-        "stg_standings": stage_standings(spark, root),
+        "stg_standings": standings.select(*staging.STANDINGS_COLUMNS),
         "stg_fixtures": fixtures_staged,
         "mart_team_performance": stored(marts.team_performance(standings, COMPETITION, LOADED_AT), f"{run}/team-performance"),
         "mart_match_prediction": stored(marts.match_prediction(fixtures_staged, standings, LOADED_AT), f"{run}/match-prediction"),
