@@ -198,3 +198,26 @@ def sanity_checks(fixtures: DataFrame) -> DataFrame:
         *[F.struct(F.lit(name).alias("rule"), F.col(name).alias("violations")) for name, _ in rules]
     )
     return totals.select(F.inline(rows))
+
+
+VERSION_VALUES = ["fixture_date", "status_short", "home_team_id", "away_team_id", "home_goals", "away_goals"]
+
+
+def versions(fixtures: DataFrame) -> DataFrame:
+    """The history of every fixture: one row per unbroken run of fetches that agree in ``VERSION_VALUES``.
+
+    Each fetch time counts once, with the row that ``latest_state`` would choose.
+    A state that comes back after another one is a new version. Rows are hashed by
+    fixture once; all steps run on that partitioning.
+    """
+    keyed = fixtures.filter(F.col("fixture_id").isNotNull()).repartition("fixture_id")
+    states = top_one(keyed, ["fixture_id", "snapshot_at"], lineage_order())
+    history = Window.partitionBy("fixture_id").orderBy("snapshot_at")
+    state = F.struct(*VERSION_VALUES)
+    changed = ~state.eqNullSafe(F.lag(state).over(history))
+    numbered = states.withColumn("changed", changed.cast("bigint")).withColumn("version", F.sum("changed").over(history))
+    runs = numbered.groupBy("fixture_id", "version", *VERSION_VALUES).agg(
+        F.min("snapshot_at").alias("valid_from"), F.count(F.lit(1)).alias("fetches")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("fixture_id").orderBy("version"))
+    return runs.select("fixture_id", "version", *VERSION_VALUES, "valid_from", following.alias("valid_to"), "fetches")

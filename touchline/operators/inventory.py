@@ -7,6 +7,7 @@ document text itself is only hashed or parsed in place and never shuffled.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,6 +153,42 @@ def ingest_coverage(resolved: DataFrame, standings_raw: DataFrame, fixtures_raw:
     )
 
 
+# Status codes after which a match gets no further result for now: finished, postponed or abandoned.
+SETTLED = ["FT", "AET", "PEN", "PST", "ABD"]
+
+
+def live_fetch_plan(manifest: DataFrame, coverage: DataFrame, latest: DataFrame, at: datetime) -> DataFrame:
+    """Each feed request with its last good fetch and whether it is due at the instant ``at``.
+
+    A request is due if it was never fetched well, or if matches of its league and
+    season kicked off since. Completed fixtures are also due while an earlier match
+    has no result. Cancelled matches never count. The matches meet one row per
+    league, season and endpoint, however many wanted leagues share it.
+    """
+    league = ["country", "league_name", "season"]
+    fetched = coverage.select(*league, "last_standings_at", "last_fixtures_at")
+    last = F.when(F.col("endpoint") == "standings", F.col("last_standings_at")).otherwise(F.col("last_fixtures_at"))
+    requests = manifest.join(fetched, league, "left").withColumn("last_fetch_at", last)
+    began = latest.filter(F.col("fixture_date") < F.lit(at)).filter("status_short is null or status_short != 'CANC'")
+    matches = began.select(F.col("league_id").alias("match_league"), F.col("season").alias("match_season"), "fixture_date", "status_short")
+    asked = requests.select("league_id", "season", "endpoint", "last_fetch_at").distinct()
+    same = (F.col("league_id").cast("string") == F.col("match_league")) & (F.col("season").cast("string") == F.col("match_season"))
+    unsettled = F.col("status_short").isNull() | ~F.col("status_short").isin(SETTLED)
+    is_open = (
+        F.col("last_fetch_at").isNull()
+        | (F.col("fixture_date") >= F.col("last_fetch_at"))
+        | ((F.col("endpoint") == "fixtures") & unsettled)
+    )
+    counts = asked.join(matches, same).filter(is_open).groupBy("league_id", "season", "endpoint").agg(
+        F.count(F.lit(1)).alias("open_matches")
+    )
+    planned = requests.join(counts, ["league_id", "season", "endpoint"], "left").fillna(0, ["open_matches"])
+    return planned.select(
+        *league, "league_id", "endpoint", "dataset", "params", "file_name", "last_fetch_at", "open_matches",
+        (F.col("last_fetch_at").isNull() | (F.col("open_matches") > 0)).alias("due"),
+    )
+
+
 def team_dimension(standings: DataFrame, fixtures: DataFrame) -> DataFrame:
     """One row per team id: latest name, name variants, competitions, first and last sighting.
 

@@ -15,6 +15,7 @@ multiplies by an exact ``0.01`` rather than dividing by their sum.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -77,7 +78,7 @@ PREDICTION_COLUMNS = [
 ]
 
 # Weights of the feature gaps in the edge, and the score bounds.
-PPG_WEIGHT, GDPG_WEIGHT, VENUE_WEIGHT = 10, 6, 8
+WEIGHTS = (10, 6, 8)  # points per game, goal difference per game, win rate at the venue
 DRAW_BASE, DRAW_SLOPE, DRAW_MIN, DRAW_MAX = 30, "0.3", 20, 35
 HOME_MIN, HOME_MAX, AWAY_MIN = 15, 70, 15
 
@@ -174,13 +175,13 @@ def match_features(fixtures: DataFrame, standings: DataFrame) -> DataFrame:
     return with_features(add_standings(fx.unplayed(fixtures), standings)).select(*fx.MATCH_KEY, *FEATURE_COLUMNS)
 
 
-def edge(features: DataFrame) -> Column:
+def edge(features: DataFrame, weights: Sequence[int | Column] = WEIGHTS) -> Column:
     """Weighted home-minus-away feature gap (exact decimal)."""
-    f = features
+    f, (points, goal_diff, venue) = features, weights
     gap = (
-        F.lit(PPG_WEIGHT) * (f["home_points_per_game"] - f["away_points_per_game"])
-        + F.lit(GDPG_WEIGHT) * (f["home_goal_diff_per_game"] - f["away_goal_diff_per_game"])
-        + F.lit(VENUE_WEIGHT) * (f["home_home_win_rate"] - f["away_away_win_rate"])
+        F.lit(points) * (f["home_points_per_game"] - f["away_points_per_game"])
+        + F.lit(goal_diff) * (f["home_goal_diff_per_game"] - f["away_goal_diff_per_game"])
+        + F.lit(venue) * (f["home_home_win_rate"] - f["away_away_win_rate"])
     )
     return gap.cast("decimal(20,6)")
 
@@ -221,9 +222,9 @@ def suggested_pick(home: Column, draw: Column, away: Column) -> Column:
     )
 
 
-def add_indices(features: DataFrame) -> DataFrame:
+def add_indices(features: DataFrame, weights: Sequence[int | Column] = WEIGHTS) -> DataFrame:
     """Add the three indices and the pick to matches with features."""
-    scored = features.withColumn("__edge", edge(features))
+    scored = features.withColumn("__edge", edge(features, weights))
     scored = scored.withColumn("draw_index", draw_index(F.col("__edge")))
     scored = scored.withColumn("home_win_index", home_win_index(F.col("__edge"), F.col("draw_index")))
     scored = scored.withColumn(

@@ -111,8 +111,8 @@ def match_preview(latest: DataFrame) -> DataFrame:
     )
 
 
-def pre_match_predictions(latest: DataFrame, standings: DataFrame) -> DataFrame:
-    """Each completed fixture's prediction from the standings known before its kick-off, next to its result.
+def pre_match_features(latest: DataFrame, standings: DataFrame) -> DataFrame:
+    """Each completed fixture with the features known before its kick-off, and how it ended (``actual``).
 
     A team's known standing is its best row by the order of ``latest_per_team``
     among those updated strictly before kick-off. A standing that arrives later
@@ -135,9 +135,14 @@ def pre_match_predictions(latest: DataFrame, standings: DataFrame) -> DataFrame:
     })
     home, away = F.col("home_goals"), F.col("away_goals")
     actual = F.when(home > away, "HOME").when(home < away, "AWAY").otherwise("DRAW")
-    return marts.add_indices(marts.with_features(rows)).select(
+    return marts.with_features(rows).withColumn("actual", actual)
+
+
+def pre_match_predictions(latest: DataFrame, standings: DataFrame) -> DataFrame:
+    """Each completed fixture's prediction from ``pre_match_features``, next to its result."""
+    return marts.add_indices(pre_match_features(latest, standings)).select(
         "fixture_id", "league_id", "season", "fixture_date", "home_team_id", "away_team_id",
         F.col("h_updated_at").alias("home_updated_at"), F.col("a_updated_at").alias("away_updated_at"),
         "home_win_index", "draw_index", "away_win_index", "suggested_pick",
-        actual.alias("actual"), (F.col("suggested_pick") == actual).alias("correct"),
+        "actual", (F.col("suggested_pick") == F.col("actual")).alias("correct"),
     )

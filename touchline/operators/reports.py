@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.fixtures import COMPLETED
+from touchline.operators.fixtures import COMPLETED, MATCH_KEY
 
 LEAGUE_TABLE_LABELS = [
     ("rank", "Rank"),
@@ -124,3 +124,16 @@ def prediction_calibration(predictions: DataFrame, latest: DataFrame) -> DataFra
         )
         .withColumn("hit_rate", F.round(F.col("hits") / F.col("predictions"), 6))
     )
+
+
+def prediction_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Predictions of build ``now`` that build ``before`` lacks or gives other indices."""
+    values = ["home_win_index", "draw_index", "away_win_index", "suggested_pick"]
+    old = before.select(*[F.col(c).alias(f"key_{c}") for c in MATCH_KEY], *[F.col(c).alias(f"old_{c}") for c in values])
+    new = now.select(*MATCH_KEY, *[F.col(c).alias(f"new_{c}") for c in values])
+    same = [F.col(c).eqNullSafe(F.col(f"key_{c}")) for c in MATCH_KEY]
+    differs = [F.col(f"old_{c}") != F.col(f"new_{c}") for c in values[:3]]
+    # Every prediction has a pick.
+    change = F.when(F.col("old_suggested_pick").isNull(), "added").when(differs[0] | differs[1] | differs[2], "changed")
+    found = new.join(old, same, "left").withColumn("change", change).filter(F.col("change").isNotNull())
+    return found.select(*MATCH_KEY, "change", *[f"old_{c}" for c in values], *[f"new_{c}" for c in values])

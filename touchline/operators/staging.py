@@ -202,3 +202,29 @@ def dropped_group_rows(raw: DataFrame) -> DataFrame:
     return per_doc.groupBy("league_id", "season").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("dropped").cast("bigint").alias("dropped_rows")
     )
+
+
+GROUP_FIELDS = [field for field in STANDINGS_FIELDS
+                if field[0] in ("rank", "team_id", "team_name", "points", "played", "goals_diff", "form", "updated_at")]
+GROUP_FIELDS += [("group_name", "$.group", "string"), ("description", "$.description", "string")]
+
+
+def stage_groups(raw: DataFrame) -> DataFrame:
+    """One typed row per team of every standings group of documents that name their league and season.
+
+    Unlike :func:`stage_standings` this covers all groups, such as those of a cup. A
+    group that isn't an array has no rows but keeps its position.
+    """
+    doc = F.col("doc")
+    passed = ["source_file", "snapshot_at", *_carried(raw)]
+    groups = parsed(raw).select(
+        *request_params(doc),
+        docs.get(doc, f"{LEAGUE}.name", "string").alias("competition_name"),
+        *passed,
+        F.posexplode(docs.array_at(doc, f"{LEAGUE}.standings")).alias("group_pos", "group"),
+    )
+    header = ["league_id", "season", "competition_name", *passed, "group_pos"]
+    teams = groups.filter("league_id is not null and season is not null").select(
+        *header, F.posexplode(docs.array_at(F.col("group"), "$")).alias("item_pos", "item")
+    )
+    return teams.select(*header, "item_pos", *[docs.get(F.col("item"), path, kind).alias(name) for name, path, kind in GROUP_FIELDS])

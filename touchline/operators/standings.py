@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.arithmetic import ratio
-from touchline.operators.selection import lineage_order, newest_copy_key, top_one
+from touchline.operators.selection import document_order, lineage_order, newest_copy_key, top_one
 
 HISTORY_KEY = ["league_id", "season", "team_id", "updated_at"]
 
@@ -326,3 +326,18 @@ def season_trend(history: DataFrame) -> DataFrame:
         "previous_rank", "previous_points_per_game", (F.col("previous_rank") - F.col("rank")).alias("rank_change"),
         change.alias("points_per_game_change"), "newcomer", "leaver",
     )
+
+
+def group_tables(groups: DataFrame) -> DataFrame:
+    """The newest table of every league and season with all its groups.
+
+    ``groups`` holds the ranked rows of ``stage_groups``. All rows of the newest
+    document rank first; the planner cuts older ones before the shuffle.
+    """
+    newest = F.rank().over(Window.partitionBy("league_id", "season").orderBy(*document_order()))
+    rows = groups.withColumn("newest", newest).filter(F.col("newest") == 1)
+    key = ["league_id", "season", "group_pos", "item_pos"]
+    return rows.dropDuplicates(key).select(
+        *key, "competition_name", "group_name", "rank", "team_id", "team_name", "points", "played", "goals_diff",
+        "form", "description", "updated_at",
+    )

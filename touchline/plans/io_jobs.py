@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from touchline.operators import outcome, ratings, reports
+from touchline.operators import marts, outcome, ratings, reports
+from touchline.operators.selection import stored
 from touchline.plans import jobs, refresh
-from touchline.plans.jobs import COMPETITION, LOADED_AT
+from touchline.plans.jobs import COMPETITION, LOADED_AT, TRAIN_BEFORE
 from touchline.sources.workspace import current_result, new_run_dir, record_result
 from touchline.sources import publish, snapshots
 from touchline.sources import raw as R
@@ -24,6 +25,8 @@ from touchline.streaming import load, quarantine, staging as streaming_staging,
 
 # Day from which the upcoming-matches report lists fixtures (fixed so reports are reproducible).
 REPORT_DAY = date(2025, 6, 1)
+# Snapshots fetched from this instant on are the delivery whose effect on the predictions is reported.
+DELIVERED_SINCE = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
 def _landing(root: str, names=R.RAW_TABLES) -> dict[str, str]:
@@ -109,6 +112,22 @@ def upcoming_matches(spark: SparkSession, root: str) -> DataFrame:
     return reports.upcoming_matches(_published(spark, root, refresh.MART_PREDICTIONS), REPORT_DAY)
 
 
+def prediction_changes(spark: SparkSession, root: str, since: datetime = DELIVERED_SINCE) -> DataFrame:
+    """Publish the prediction mart with the snapshots fetched since an instant, and list what they changed.
+
+    The build without them is stored beside it. Both come from rows that are staged once.
+    """
+    run = new_run_dir(spark, "prediction-changes")
+    standings = jobs.staged_standings(spark, root)
+    fixtures = stored(jobs.stage_fixtures(spark, root), f"{run}/fixtures")
+    earlier = F.col("snapshot_at") < F.lit(since)
+    before = marts.match_prediction(fixtures.filter(earlier), standings.filter(earlier), LOADED_AT)
+    before = stored(before, f"{run}/before")
+    now = marts.match_prediction(fixtures, standings, LOADED_AT)
+    publish.publish_table(spark, now, refresh.MART_PREDICTIONS, f"{run}/{refresh.MART_PREDICTIONS}", root)
+    return reports.prediction_changes(before, publish.current_build(spark, refresh.MART_PREDICTIONS, root))
+
+
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Load what has landed, rebuild and publish the models, and test them."""
     run = new_run_dir(spark, "daily_refresh")
@@ -167,8 +186,6 @@ def streaming_error_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- outcome model and ratings
-# Fixtures kicking off before this instant train the model; the rest test it.
-TRAIN_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
 # An error ends the job if ratings haven't settled by then.
 RATING_ITERATIONS = 1000
 RATING_PERSIST_EVERY = 5

@@ -16,7 +16,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import catalogue, fixtures, gate, inventory, marts, previews, profile, projection, quality, reports, staging
+from touchline.operators import catalogue, fixtures, forecast, gate, inventory, marts, previews, profile, projection, quality, reports
+from touchline.operators import staging, tuning
 from touchline.operators import standings as st
 from touchline.operators.selection import ranked, stored
 from touchline.sources import raw as R
@@ -28,6 +29,10 @@ COMPETITION = "Premier Division"
 LOADED_AT = datetime(2026, 7, 1, tzinfo=timezone.utc)
 # Instant of the point-in-time league tables.
 AS_OF = datetime(2024, 6, 1, tzinfo=timezone.utc)
+# Models learn from fixtures that kick off before this instant and are tested on the rest.
+TRAIN_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
+# Instant for which the next feed requests are planned.
+PLAN_AT = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
 # ---------------------------------------------------------------- staged inputs
@@ -102,6 +107,13 @@ def ingest_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def live_fetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The feed requests of the next ingest, with those that are due."""
+    resolved = stored(resolve_leagues(spark, root), new_run_dir(spark, "resolved-leagues"))
+    coverage = inventory.ingest_coverage(resolved, R.read_raw(spark, root, R.STANDINGS), R.read_raw(spark, root, R.FIXTURES))
+    return inventory.live_fetch_plan(catalogue.request_manifest(resolved), coverage, fixture_latest_state(spark, root), PLAN_AT)
+
+
 def team_dimension(spark: SparkSession, root: str) -> DataFrame:
     return inventory.team_dimension(stage_standings(spark, root), stage_fixtures(spark, root))
 
@@ -123,6 +135,11 @@ def fixture_latest_state(spark: SparkSession, root: str) -> DataFrame:
     return fixtures.latest_state(staged_fixtures(spark, root))
 
 
+def fixture_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every fixture with the time span in which it held."""
+    return fixtures.versions(staged_fixtures(spark, root))
+
+
 def fixture_reschedules(spark: SparkSession, root: str) -> DataFrame:
     return fixtures.reschedules(staged_fixtures(spark, root))
 
@@ -199,6 +216,11 @@ def standings_vs_results(spark: SparkSession, root: str) -> DataFrame:
     return st.standings_vs_results(staged_standings(spark, root), table_from_results(spark, root))
 
 
+def group_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The newest table of every league and cup season, with all its groups."""
+    return st.group_tables(ranked(lambda raw: staging.stage_groups(gate.accepted(raw)), R.read_raw(spark, root, R.STANDINGS)))
+
+
 def season_trend(spark: SparkSession, root: str) -> DataFrame:
     """Final standings next to those of each league's previous season."""
     return st.season_trend(standings_history(spark, root))
@@ -249,6 +271,20 @@ def season_projection(spark: SparkSession, root: str) -> DataFrame:
     return projection.season_projection(fixtures.table_from_results(latest), remaining)
 
 
+def score_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected goals of both sides in every unplayed fixture."""
+    latest = _stored_latest_state(spark, root)
+    run = new_run_dir(spark, "team-strengths")
+    pairs = stored(forecast.pair_totals(forecast.results(latest)), f"{run}/pairs")
+    return forecast.score_forecast(latest, pairs, stored(forecast.team_strengths(pairs), f"{run}/strengths"))
+
+
+def prediction_weights(spark: SparkSession, root: str) -> DataFrame:
+    """How well other weights of the prediction's features would have done, before and after the split instant."""
+    examples = previews.pre_match_features(_stored_latest_state(spark, root), staged_standings(spark, root))
+    return tuning.compare_weights(examples, TRAIN_BEFORE)
+
+
 def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Every field of the archived documents by path and type."""
     return profile.field_profile(R.read_all_raw(spark, root))
