@@ -3,96 +3,116 @@
 One model describes accepted URLs, one rejected URLs; both are learned from the URLs that rules decide. They
 are Markov models of variable order: the chance of a character after the last four is smoothed with that after
 the last three, and so on. A URL is judged by the mean difference of its log-likelihoods per character, against
-the threshold that best separates the URLs with known verdicts.
+the threshold that best separates the URLs with known verdicts that the models didn't learn from.
+
+The models are tables of exact counts that grow with the input and stay on the cluster. URLs are dealt into small
+blocks; a block asks for the value of each run of characters once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.words import mix, text_bytes
+from touchline.llm.components import stored
+from touchline.llm.words import text_bytes
 
 ORDER = 4
-#: Counts are kept in tables of this many hashed slots, so a model has the same size for any number of URLs.
-SLOT_BITS = 18
 #: How strongly a shorter context counts, in characters seen.
 SMOOTHING = 2.0
+#: One in so many URLs with a known verdict sets the threshold instead of teaching the models.
+HELD_OUT = 5
+#: Bytes of URLs in a block.
+BLOCK = 2_000_000
 _BINS, _RANGE = 2000, 5.0
 
 
-def _slots(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each character: its URL, and for each order the slots of the context and of context and character."""
+def _runs(urls: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte: its URL, and the byte after the ORDER bytes before it as one number, the byte itself lowest."""
     data, offsets = text_bytes(urls)
     owner = np.repeat(np.arange(len(urls)), np.diff(offsets))
     place = np.arange(len(data)) - offsets[:-1][owner]
-    contexts, state = [], np.zeros(len(data), np.uint64)
+    run = np.zeros(len(data), np.int64)
     for k in range(ORDER + 1):
-        contexts.append(mix(state + np.uint64(k + 1)))
-        at = np.arange(len(data)) - k - 1
-        state = state * np.uint64(257) + np.where(place > k, data[np.maximum(at, 0)], 0).astype(np.uint64) + np.uint64(1)
-    context = np.stack(contexts)
-    cut = np.uint64(64 - SLOT_BITS)
-    return owner, (context >> cut).astype(np.int64), (mix(context + data.astype(np.uint64) + np.uint64(1)) >> cut).astype(np.int64)
-
-
-@dataclass
-class UrlModel:
-    """Counts by slot for rejected (row 0) and accepted (row 1) URLs, and the threshold between them."""
-
-    counts: np.ndarray
-    threshold: float = 0.0
-
-    def scores(self, urls: pa.Array) -> np.ndarray:
-        """Mean log ratio per character: higher is likelier accepted; 0 for a null or empty URL."""
-        owner, context, full = _slots(urls)
-        logs = []
-        for own in self.counts:
-            chance = np.full(len(owner), 1 / 256)
-            for k in range(ORDER + 1):
-                chance = (own[full[k]] + SMOOTHING * chance) / (np.maximum(own[context[k]], own[full[k]]) + SMOOTHING)
-            logs.append(np.log(chance))
-        return np.bincount(owner, logs[1] - logs[0], minlength=len(urls)) / np.maximum(1, np.bincount(owner, minlength=len(urls)))
-
-
-def train(decided: DataFrame) -> UrlModel:
-    """Learn from all rows of ``decided`` (``url``, ``accepted``: boolean)."""
-    rows = decided.select("url", F.col("accepted").cast("int").alias("accepted")).where("url is not null and accepted is not null")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 1 << SLOT_BITS), np.int64)
-        for batch in batches:
-            for kind in (0, 1):
-                own = batch["url"].filter(pa.array(batch["accepted"].to_numpy() == kind))
-                _, context, full = _slots(own)
-                total[kind] += np.bincount(np.concatenate([context.ravel(), full.ravel()]), minlength=1 << SLOT_BITS)
-        kind, slot = np.nonzero(total)
-        yield pa.record_batch([pa.array(kind), pa.array(slot), pa.array(total[kind, slot])], names=["kind", "slot", "n"])
-
-    counts = np.zeros((2, 1 << SLOT_BITS))
-    sums = rows.mapInArrow(count, "kind long, slot long, n long").groupBy("kind", "slot").agg(F.sum("n").alias("n")).toArrow()
-    counts[sums["kind"].to_numpy(), sums["slot"].to_numpy()] = sums["n"].to_numpy()
-    model = UrlModel(counts)
-
-    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = np.clip((model.scores(batch["url"]) + _RANGE) / (2 * _RANGE) * _BINS, 0, _BINS - 1).astype(np.int64)
-            yield pa.record_batch([batch["accepted"], pa.array(at)], names=["accepted", "bin"])
+        run |= np.where(place >= k, np.roll(data, k), 0).astype(np.int64) << 8 * k
+    return owner, run
+
+
+def _count(block: pa.Table) -> pa.Table:
+    """The different runs of a block, and how often rejected and accepted URLs that teach hold them."""
+    owner, run = _runs(block["url"])
+    kinds, at = np.unique(run, return_inverse=True)
+    teaches = block["teaches"].to_numpy()[owner]
+    sums = [np.bincount(at[teaches == kind], minlength=len(kinds)) for kind in (0, 1)]
+    return pa.table([pa.repeat(block["block"][0], len(kinds)), pa.array(kinds), *map(pa.array, sums)], ["block", "run", "n0", "n1"])
+
+
+def _score(block: pa.Table, values: pa.Table) -> pa.Table:
+    """Each URL of a block with the mean value of its runs."""
+    owner, run = _runs(block["url"])
+    values = values.sort_by("run")
+    value = values["value"].to_numpy()[np.searchsorted(values["run"].to_numpy(), run)]
+    score = np.bincount(owner, value, len(block)) / np.maximum(1, np.bincount(owner, minlength=len(block)))
+    return block.select(["url", "accepted", "teaches"]).append_column("score", pa.array(score))
+
 
+def run_values(counts: DataFrame) -> DataFrame:
+    """The log ratio of the chances of each run's last byte, accepted to rejected, from counts of runs (run, n0, n1).
+
+    From the empty context to the longest, a chance is the share of the byte after that context, smoothed with the
+    chance after the context without its first byte. A context is followed by 256 different bytes at most.
+    """
+    lower = None
+    for k in range(ORDER + 1):
+        level = counts.groupBy(F.col("run").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key")).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+        context = Window.partitionBy(F.shiftright("key", 8))
+        level = level.withColumns({f"all{c}": F.sum(f"n{c}").over(context) for c in (0, 1)})
+        if lower is None:
+            level = level.withColumns({f"lower{c}": F.lit(1 / 256) for c in (0, 1)})
+        else:
+            level = level.withColumn("rest", F.col("key").bitwiseAND((1 << 8 * k) - 1)).join(lower, "rest")
+        chances = [((F.col(f"n{c}") + SMOOTHING * F.col(f"lower{c}")) / (F.col(f"all{c}") + SMOOTHING)).alias(f"lower{c}") for c in (0, 1)]
+        lower = level.select(F.col("key").alias("rest"), *chances)
+    return lower.select(F.col("rest").alias("run"), F.log(F.col("lower1") / F.col("lower0")).alias("value"))
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """Score each different URL of ``urls`` (``url``, ``accepted``: boolean or null) that isn't null or empty.
+
+    Returns ``url``, ``accepted``, ``teaches`` (1 or 0 if the model of accepted or rejected URLs learned from it, else -1)
+    and ``score``: higher is likelier accepted. Repeated URLs count once.
+    """
+    known = urls.where("url <> ''").groupBy("url").agg(F.max("accepted").alias("accepted"))
+    held = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
+    teaches = F.when(F.col("accepted").isNull() | held, -1).otherwise(F.col("accepted").cast("int"))
+    known = stored(known.withColumn("teaches", teaches), "urls")
+    blocks = (known.agg(F.sum(F.octet_length("url").cast("long"))).first()[0] or 0) // BLOCK + 1
+    dealt = known.withColumn("block", F.pmod(F.xxhash64("url", F.lit(1)), F.lit(blocks)))
+    counts = stored(dealt.groupBy("block").applyInArrow(_count, "block long, run long, n0 long, n1 long"), "url-runs")
+    totals = stored(counts.groupBy("run").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "url-run-totals")
+    values = counts.select("block", "run").join(run_values(totals), "run")
+    scored = dealt.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(_score, "url string, accepted boolean, teaches int, score double")
+    return stored(scored, "url-scores")
+
+
+def best_threshold(scored: DataFrame) -> float:
+    """The score that best separates accepted from rejected URLs among those held out, each class weighing the same.
+
+    0 if one of the classes is missing there.
+    """
+    place = F.floor((F.col("score") + _RANGE) / (2 * _RANGE) * _BINS)
+    held = scored.where("accepted is not null and teaches = -1")
     bins = np.zeros((2, _BINS))
-    for accepted, at, n in rows.mapInArrow(histogram, "accepted int, bin long").groupBy("accepted", "bin").count().collect():
-        bins[accepted, at] = n
-    # Of all borders between bins, the one with the fewest errors, each class weighing the same.
-    share = np.cumsum(bins, axis=1) / np.maximum(1, bins.sum(axis=1, keepdims=True))
+    for accepted, at, n in held.groupBy("accepted", F.greatest(F.lit(0), F.least(F.lit(_BINS - 1), place))).count().collect():
+        bins[int(accepted), at] = n
+    if not bins.any(axis=1).all():
+        return 0.0
+    share = np.cumsum(bins, axis=1) / bins.sum(axis=1, keepdims=True)
     right = share[0] - share[1]
     best = np.flatnonzero(right >= right.max() - 1e-9)
-    model.threshold = float((best.mean() + 1) / _BINS * 2 * _RANGE - _RANGE) if bins.any(axis=1).all() else 0.0
-    return model
+    return float((best.mean() + 1) / _BINS * 2 * _RANGE - _RANGE)
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -107,7 +127,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url_column: str = "url")
 
     ``rules`` maps a host and path beginning, like ``example.net/en/``, to its verdict. A rule holds for its host
     and all subdomains; the longest that fits decides. Other URLs are judged by the language models, learned from
-    all that rules decide; a URL without a character to judge scores 0. The five columns replace any of the same names.
+    those that rules decide; a URL without a character to judge scores 0. The five columns replace any of the same names.
     """
     pages = pages.drop("host", "path", "rule", "verdict", "score")
     host, path = url_parts(F.col(url_column))
@@ -119,12 +139,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url_column: str = "url")
         rule = F.when(fits, own).otherwise(rule)
     ruled = parts.withColumn("rule", rule)
     known = F.when(F.col("rule").isin([r for r, verdict in rules.items() if verdict == "allow"]), True).when(F.col("rule").isNotNull(), False)
-    model = train(ruled.select(F.col(url_column).alias("url"), known.alias("accepted")))
-
-    @F.arrow_udf("double")
-    def score(urls: pa.Array) -> pa.Array:
-        return pa.array(model.scores(urls))
-
-    scored = ruled.withColumn("score", score(url_column))
-    by_score = F.when(F.col("score") >= model.threshold, "allow").otherwise("block")
-    return scored.withColumn("verdict", F.when(known, "allow").when(~known, "block").otherwise(by_score))
+    ruled = ruled.withColumn("known", known)
+    scored = score_urls(ruled.select(F.col(url_column).alias("url"), F.col("known").alias("accepted")))
+    threshold = best_threshold(scored)
+    judged = ruled.join(scored.select(F.col("url").alias("scored_url"), "score"), F.col(url_column) == F.col("scored_url"), "left").fillna(0.0, ["score"])
+    allowed = F.coalesce("known", F.col("score") >= threshold)
+    return judged.withColumn("verdict", F.when(allowed, "allow").otherwise("block")).drop("known", "scored_url")
