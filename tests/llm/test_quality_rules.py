@@ -37,3 +37,18 @@ def test_rules_that_reject_more_come_first(spark):
     table = spark.createDataFrame([(k, "a b c") for k in range(300)], "doc_id long, text string")
     assert order_rules(table, {"never": "n_words > 5", "always": "n_words = 3"}) == ["always", "never"]
     assert apply_rules(table.limit(0)).count() == 0
+
+
+def test_cheaper_rules_come_first(spark):
+    table = spark.createDataFrame([(k, "some words that stand here " * 80) for k in range(1000)], "doc_id long, text string")
+    slow = "length(regexp_replace(text, '[aeiou]', '')) > 3"
+    assert order_rules(table, {"a slow rule": slow, "quick": "n_words > 3"}) == ["quick", "a slow rule"]
+    assert order_rules(table, {"b": "n_words > 3", "a": "n_words > 2"}) == ["a", "b"]
+
+
+def test_other_text_columns_and_odd_names(spark):
+    rows = [("plain words stand here", "LOUD WORDS ALL THE WAY", 1)]
+    table = spark.createDataFrame(rows, "text string, body string, `a.b` int")
+    for name, failed in (("text", None), ("body", "shouting")):
+        found = apply_rules(table, text_column=name).first()
+        assert (found.text, found.body, found["a.b"], found.failed_rule) == (*rows[0], failed)

@@ -8,6 +8,7 @@ work, never the verdict.
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,9 @@ RULES = {
 }
 #: Documents (on average) on which costs and rejections are measured.
 SAMPLE = 2000
+#: How often a rule runs over the sample while it is timed, and the least seconds that count as its cost.
+REPEATS, LEAST = 50, 0.05
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -37,7 +41,7 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     (lines with a word that equal an earlier line); ``n_repeat_words`` (words in a window of three words that
     stands in the text twice or more). They replace columns of the same names.
     """
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    names = MEASURES
     docs = docs.drop(*names)
     row, text = F.struct(*map(column, docs.columns)).alias("row"), F.coalesce(F.col(text_column), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -73,32 +77,47 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return found.select("row.*", *names[:4], F.coalesce(total, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
+def _seconds(rows: DataFrame, condition: str) -> float:
+    """How long a condition takes over all rows, without the first run, which compiles it."""
+    job, times = rows.agg(F.count_if(F.expr(condition))), []
+    for _ in range(4):
+        began = time.perf_counter()
+        job.first()
+        times.append(time.perf_counter() - began)
+    return min(times[1:])
+
+
 def order_rules(docs: DataFrame, rules: dict[str, str], sample: int = SAMPLE) -> list[str]:
-    """Rule names by rejections per second on a sample of ``docs`` (with a column ``text``), best first."""
+    """Rule names by rejections per second on a sample of ``docs`` (with a column ``text``), best first.
+
+    A rule's cost is its time beyond that of an empty rule, in steps of a factor of two, so that small differences
+    between runs don't change the order. Rules of equal worth are ordered by name.
+    """
     count = docs.count()
     if not count:
-        return list(rules)
+        return sorted(rules)
     some = stored(measures(docs.sample(min(1.0, sample / count), seed=1)), "rule-sample")
+    rejected = some.agg(*[F.count_if(F.expr(rule)) for rule in rules.values()]).first() if rules else []
+    often = some.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+    empty = _seconds(often, "again < 0")
     worth = {}
-    for name, rule in rules.items():
-        rejected = some.agg(F.count_if(F.expr(rule)))
-        rejected.first()  # compiles the rule
-        began = time.perf_counter()
-        worth[name] = (rejected.first()[0] + 0.5) / (time.perf_counter() - began)
-    return sorted(rules, key=worth.__getitem__, reverse=True)
+    for (name, rule), n in zip(rules.items(), rejected, strict=True):
+        cost = max(LEAST, _seconds(often, f"again > 0 and ({rule})") - empty)
+        worth[name] = (n + 0.5) / 2 ** round(math.log2(cost / LEAST))
+    return sorted(rules, key=lambda name: (-worth[name], name))
 
 
 def apply_rules(docs: DataFrame, first: str = "false", rules: dict[str, str] | None = None, text_column: str = "text") -> DataFrame:
     """Add ``measures`` and ``failed_rule``, the first rule of the cascade that rejects the document, or null.
 
     ``first`` is a condition that rejects before all rules (as ``first``); ``rules`` maps names to conditions over
-    the measures and ``text`` (``RULES`` if not given). A condition that is null doesn't reject.
+    the measures and ``text`` (``RULES`` if not given), which stands for ``text_column``. A condition that is null
+    doesn't reject. The new columns replace any of the same names; repeated rows are judged alike and all stay.
     """
     rules = RULES if rules is None else rules
-    texts = docs if text_column == "text" else docs.drop("text").withColumnRenamed(text_column, "text")
-    order = order_rules(texts.select("text"), rules)
+    docs = docs.drop(*MEASURES, "failed_rule")
+    texts = docs.select(F.struct(*map(column, docs.columns)).alias("whole"), column(text_column).alias("text"))
     cascade = F.when(F.expr(first), "first")
-    for name in order:
+    for name in order_rules(texts.select("text"), rules):
         cascade = cascade.when(F.expr(rules[name]), name)
-    judged = measures(texts).withColumn("failed_rule", cascade)
-    return judged if text_column == "text" else judged.withColumnRenamed("text", text_column)
+    return measures(texts).withColumn("failed_rule", cascade).select("whole.*", *MEASURES, "failed_rule")
