@@ -28,3 +28,15 @@ def test_odd_texts(spark):
     found = {r.doc_id: r.quality_score for r in score_quality(docs, train(docs)).collect()}
     assert [found[k] for k in (1, 2, 3)] == [0, 0, 0] and 0 < found[4] < 1
     assert score_quality(docs.limit(0), train(docs.limit(0))).count() == 0
+
+
+def test_plain_text_in_scripts_without_spaces_and_short_texts(spark, data_dir):
+    texts = [
+        "昨日、市の図書館で新しい展示が始まりました。地元の学生が集めた古い写真が並び、多くの人が足を止めていました。展示は来月の終わりまで続きます。",
+        "今天早上，城里的图书馆开放了新的阅览室。许多家庭带着孩子来看书，工作人员介绍了借书的办法。",
+        "เมื่อวานนี้ห้องสมุดของเมืองเปิดห้องอ่านหนังสือใหม่ มีครอบครัวจำนวนมากมาเยี่ยมชม",
+        "The library opens today.",
+    ]
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    plain = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.quality_score >= 0.5 for r in score_quality(plain, train(docs)).collect())

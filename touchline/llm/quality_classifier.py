@@ -43,17 +43,29 @@ _SHAPE = np.arange(256, dtype=np.uint64)
 _SHAPE[_UPPER], _SHAPE[_LOWER], _SHAPE[48:58], _SHAPE[128:], _SHAPE[:33] = 65, 97, 48, 97, 32
 
 
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Whether a character of a script that sets no spaces between words begins at each byte of a UTF-8 text.
+
+    These are the Chinese and Japanese scripts (U+3000 to U+9FFF), Thai, Lao, Burmese and Khmer.
+    """
+    after = np.roll(data, -1)
+    thai = (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB)
+    burmese = (data == 0xE1) & ((after >= 0x80) & (after <= 0x82) | (after >= 0x9E) & (after <= 0x9F))
+    return (data >= 0xE3) & (data <= 0xE9) | thai | burmese
+
+
 def _measured(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The measures of LIMITS, a row for each text, and the features of the scorer."""
+    """The measures of LIMITS, a row for each text (NaN: too short to tell), and the features of the scorer."""
     words = split_words(texts)
     count, n = len(texts), np.diff(words.bounds)
     owner = np.repeat(np.arange(count), np.diff(words.offsets))
     doc = np.repeat(np.arange(count), n)
-    some = np.maximum(1, n)
 
     def total(flags: np.ndarray, of: np.ndarray) -> np.ndarray:
         return np.bincount(of[flags], minlength=count)
 
+    # Where words aren't set apart by spaces, two characters count as one.
+    some = np.maximum(np.maximum(1, n), total(_unspaced(words.data), owner) / 2)
     capitals, small = total(_UPPER[words.data], owner), total(_LOWER[words.data], owner)
     same = np.zeros(len(doc), bool)
     same[1:] = (words.hashes[1:] == words.hashes[:-1]) & (doc[1:] == doc[:-1])
@@ -61,14 +73,15 @@ def _measured(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray
     runs = mix(grams(words.hashes, 5)[at] + doc[at].astype(np.uint64))
     distinct = np.bincount(doc[at][np.unique(runs, return_index=True)[1]], minlength=count)
     all_runs = np.bincount(doc[at], minlength=count)
-    characters = np.bincount(doc, words.ends - words.starts, minlength=count)
+    before = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])  # characters before each byte
+    characters = np.bincount(doc, before[words.ends] - before[words.starts], minlength=count)
     measures = np.stack(
         [
             total(_SYMBOL[words.data], owner) / some,
             capitals / np.maximum(1, capitals + small),
             np.bincount(doc[same], minlength=count) / some,
             total(words.data == 33, owner) / some,
-            1 - distinct / np.maximum(1, all_runs),
+            np.where(all_runs > 0, 1 - distinct / np.maximum(1, all_runs), np.nan),
             characters / some,
         ],
         axis=1,
@@ -80,8 +93,8 @@ def _measured(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray
     slot = (mix(runs) % np.uint64(DIMENSIONS)).astype(np.int64)
     features = np.bincount(owner * DIMENSIONS + slot, minlength=count * DIMENSIONS).reshape(count, DIMENSIONS)
     features = features / np.maximum(1, np.diff(words.offsets))[:, None]
-    # The measures count as well, each by the tenth of its range that it falls into.
-    tenth = np.minimum(9, measures / [high for _, high in LIMITS.values()] * 5).astype(np.uint64)
+    # The measures count as well, each by the tenth of its range that it falls into; the first if it can't tell.
+    tenth = np.nan_to_num(np.minimum(9, measures / [high for _, high in LIMITS.values()] * 5)).astype(np.uint64)
     slot = (mix(tenth + np.arange(1, len(LIMITS) + 1, dtype=np.uint64) * np.uint64(1000)) % np.uint64(DIMENSIONS)).astype(np.int64)
     np.add.at(features, (np.arange(count)[:, None], slot), 0.2)
     return measures, np.sqrt(features).astype(np.float32)
