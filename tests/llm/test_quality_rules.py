@@ -40,7 +40,7 @@ def test_rules_that_reject_more_come_first(spark):
 
 
 def test_cheaper_rules_come_first(spark):
-    table = spark.createDataFrame([(k, "some words that stand here " * 80) for k in range(1000)], "doc_id long, text string")
+    table = spark.createDataFrame([(k, "some words that stand here " * 800) for k in range(1000)], "doc_id long, text string")
     slow = "length(regexp_replace(text, '[aeiou]', '')) > 3"
     assert order_rules(table, {"a slow rule": slow, "quick": "n_words > 3"}) == ["quick", "a slow rule"]
     assert order_rules(table, {"b": "n_words > 3", "a": "n_words > 2"}) == ["a", "b"]

@@ -29,8 +29,8 @@ RULES = {
 }
 #: Documents (on average) on which costs and rejections are measured.
 SAMPLE = 2000
-#: How often a rule runs over the sample while it is timed, and the least seconds that count as its cost.
-REPEATS, LEAST = 50, 0.05
+#: The least seconds over the sample that count as a rule's cost; less can't be told from Spark's own work.
+LEAST = 0.05
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -80,7 +80,7 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
 def _seconds(rows: DataFrame, condition: str) -> float:
     """How long a condition takes over all rows, without the first run, which compiles it."""
     job, times = rows.agg(F.count_if(F.expr(condition))), []
-    for _ in range(4):
+    for _ in range(3):
         began = time.perf_counter()
         job.first()
         times.append(time.perf_counter() - began)
@@ -98,11 +98,10 @@ def order_rules(docs: DataFrame, rules: dict[str, str], sample: int = SAMPLE) ->
         return sorted(rules)
     some = stored(measures(docs.sample(min(1.0, sample / count), seed=1)), "rule-sample")
     rejected = some.agg(*[F.count_if(F.expr(rule)) for rule in rules.values()]).first() if rules else []
-    often = some.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
-    empty = _seconds(often, "again < 0")
+    empty = _seconds(some, "n_words < 0")
     worth = {}
     for (name, rule), n in zip(rules.items(), rejected, strict=True):
-        cost = max(LEAST, _seconds(often, f"again > 0 and ({rule})") - empty)
+        cost = max(LEAST, _seconds(some, rule) - empty)
         worth[name] = (n + 0.5) / 2 ** round(math.log2(cost / LEAST))
     return sorted(rules, key=lambda name: (-worth[name], name))
 
