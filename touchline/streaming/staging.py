@@ -27,7 +27,7 @@ def stream_staged(
     columns = staging.STANDINGS_COLUMNS if kind == "standings" else staging.FIXTURE_COLUMNS
     staged = stage(raw_stream(spark, source, max_files_per_trigger)).select(*columns)
     writer = staged.writeStream.format("parquet").outputMode("append").option("path", target)
-    return run_to_completion(writer, checkpoint)
+    return run_to_completion(spark, writer, checkpoint)
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:

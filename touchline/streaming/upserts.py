@@ -74,7 +74,7 @@ def stream_upsert(
     """Bring the table at ``state`` up to date with a raw table's landed files; ``kind`` is 'team' or 'fixture'."""
     _create(spark, state, kind)
     stream = raw_stream(spark, source, max_files_per_trigger)
-    return run_to_completion(stream.writeStream.foreachBatch(_write_batch(spark, state, kind)), checkpoint)
+    return run_to_completion(spark, stream.writeStream.foreachBatch(_write_batch(spark, state, kind)), checkpoint)
 
 
 def current(spark: SparkSession, state: str, kind: str) -> DataFrame:
