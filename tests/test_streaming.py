@@ -10,6 +10,7 @@ from touchline.operators import gate, staging
 from touchline.operators import fixtures as fx
 from touchline.operators import standings as st
 from touchline.operators.selection import ranked
+from touchline.sources import workspace
 from touchline.streaming import load, quarantine, upserts
 from touchline.streaming import staging as streaming_staging
 
@@ -131,3 +132,24 @@ def test_quarantine_equals_gate_rejections(spark, scratch):
     expected = gate.error_gate({"standings_raw": first.unionByName(newer)}).filter(~F.col("accepted"))
     assert got == _rows(expected, ["source_file", "reason"])
     assert quarantine.accepted_rows(spark, f"{scratch}/ok").count() == 3
+
+
+def _many_files(spark, folder):
+    # Invented snapshots of about 10 KB each, in 24 files.
+    text = '{"response": ["%s"]}' % ("x" * 10_000)
+    rows = [(f"s/20240101T0600{k:02}Z_a.json", "2024-01-01T06:00:00", text) for k in range(24)]
+    raw_table(spark, rows).repartition(24, "source_file").write.option("maxRecordsPerFile", 1).parquet(folder)
+
+
+def _stored_files(df):
+    return df.select(F.input_file_name()).distinct().count()
+
+
+def test_gated_texts_are_read_in_small_scans(spark, scratch, monkeypatch):
+    _many_files(spark, f"{scratch}/landing")
+    monkeypatch.setitem(workspace.TEXT_SCANS, "spark.sql.files.maxPartitionBytes", "1m")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    quarantine.stream_gate(spark, {"standings_raw": f"{scratch}/landing"}, f"{scratch}/ok", f"{scratch}/bad", f"{scratch}/ckpt")
+    accepted = quarantine.accepted_rows(spark, f"{scratch}/ok")
+    assert accepted.count() == _stored_files(accepted) == 24
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
