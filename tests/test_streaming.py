@@ -153,3 +153,11 @@ def test_gated_texts_are_read_in_small_scans(spark, scratch, monkeypatch):
     accepted = quarantine.accepted_rows(spark, f"{scratch}/ok")
     assert accepted.count() == _stored_files(accepted) == 24
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_loaded_texts_are_dealt_out_by_their_size(spark, scratch, monkeypatch):
+    _many_files(spark, f"{scratch}/landing")
+    monkeypatch.setattr(workspace, "TEXT_PER_TASK", 10_000)
+    load.incremental_load(spark, {"standings_raw": f"{scratch}/landing"}, f"{scratch}/raw", f"{scratch}/ckpt")
+    loaded = load.loaded(spark, f"{scratch}/raw")
+    assert loaded.count() == 24 and _stored_files(loaded) > 10
