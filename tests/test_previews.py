@@ -232,3 +232,11 @@ def test_profile_of_deep_and_changing_documents(spark):
     rows = [("t", *r) for r in raw.collect()]
     found = profile.field_profile({"t": raw}).collect()
     assert {tuple(r)[:3]: tuple(r)[3:] for r in found} == _profile(rows)
+
+
+def test_profile_reads_each_document_once(spark):
+    # Made-up document: 900 levels deep, with a number of 900 digits inside.
+    text = '{"a":' * 900 + "1" * 900 + "}" * 900
+    plan = profile.field_profile({"t": raw_table(spark, [("p/1.json", "2024-01-01T00:00:00", text)])})
+    assert sum(r.occurrences for r in plan.collect()) == 900
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("Generate ") == 2

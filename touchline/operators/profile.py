@@ -2,97 +2,54 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.documents import with_document
-from touchline.operators.selection import stored
-from touchline.sources.workspace import new_run_dir
 
-# Levels of nesting that one pass over the documents unfolds; deeper values go on in a further pass.
-LEVELS = 10
+_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", float: "number"}
 
-_VALUE = "struct<path: string, value: variant, open: boolean>"
+_COUNTS = "array<struct<path: string, json_type: string, n: long>>"
 
 
-def _members(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "map<string,variant>")
-
-
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def json_type(value: Column) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(F.is_variant_null(value), "null")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
-
-
-def _value(path: Column, value: Column, unfolded: bool = False) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), F.lit(not unfolded).alias("open")).cast(_VALUE)
-
-
-def _unfold(path: Column, value: Column) -> Column:
-    """The members of an object or the elements of an array, with their paths (NULL for the document itself)."""
-    prefix = F.coalesce(F.concat(path, F.lit(".")), F.lit(""))
-    members = F.transform(F.map_entries(_members(value)), lambda e: _value(F.concat(prefix, e["key"]), e["value"]))
-    elements = F.transform(_elements(value), lambda e: _value(F.concat(path, F.lit("[]")), e))
-    return F.coalesce(members, elements, F.array().cast(f"array<{_VALUE}>"))
-
-
-def _walk(values: DataFrame, levels: int) -> DataFrame:
-    """Unfold open values level by level. Each step passes a value on, closed, together with what it contains."""
-    kept = [c for c in values.columns if c not in ("path", "value", "open")]
-    for _ in range(levels):
-        path, value = F.col("path"), F.col("value")
-        step = F.when(F.col("open"), F.concat(F.array(_value(path, value, True)), _unfold(path, value)))
-        values = values.select(*kept, F.inline(F.coalesce(step, F.array(_value(path, value, True)))))
-    return values
+def count_fields(text: str) -> list[tuple[str, str, int]]:
+    """How often each path and type occurs in a JSON object, at any depth; the object itself doesn't count."""
+    found: Counter = Counter()
+    inside = [("", json.loads(text, parse_int=float))]
+    while inside:
+        prefix, value = inside.pop()
+        if type(value) is dict:
+            entered = [(prefix + name, member) for name, member in value.items()]
+        else:
+            entered = [(prefix, element) for element in value]
+        found.update([(path, type(value)) for path, value in entered])
+        for path, value in entered:
+            if type(value) is dict:
+                inside.append((path + ".", value))
+            elif type(value) is list:
+                inside.append((path + "[]", value))
+    # Half of a surrogate pair can stand in a JSON name, but not in a column.
+    return [(path.encode("utf-8", "replace").decode(), _TYPES[kind], n) for (path, kind), n in found.items()]
 
 
 def field_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Occurrences, files and fetch span of each field of all documents, per table, path and type.
 
     A path joins member names with ``.`` and adds ``[]`` for each array entered.
-    Values are unfolded inside the tasks that read the documents, ``LEVELS`` at a
-    time; only counts per file are shuffled. Documents that are deeper continue from
-    their innermost values, which are stored, until nothing is left to unfold.
+    Each document is walked once in the task that reads it; only its counts are
+    shuffled.
     """
-    parts = [with_document(raw).select(F.lit(name).alias("table_name"), "source_file", "snapshot_at", "doc") for name, raw in tables.items()]
+    parts = [with_document(raw).filter("doc is not null").withColumn("table_name", F.lit(name)) for name, raw in tables.items()]
     documents = parts[0]
     for part in parts[1:]:
         documents = documents.unionByName(part)
-    run = new_run_dir(documents.sparkSession, "field-profile")
-    values = documents.filter("doc is not null").select(
-        "table_name", "source_file", "snapshot_at", F.lit(None).cast("string").alias("path"), F.col("doc").alias("value"), F.lit(True).alias("open")
-    )
-    counts, passes = None, 0
-    while True:
-        walked = _walk(values, LEVELS)
-        kind = json_type(F.col("value"))
-        found = walked.select("table_name", "source_file", "snapshot_at", "path", "open", kind.alias("json_type"))
-        # A value still open was only just reached: the next pass counts it.
-        per_file = found.groupBy("table_name", "path", "json_type", "source_file", "open").agg(
-            F.count("*").alias("occurrences"), F.min("snapshot_at").alias("first"), F.max("snapshot_at").alias("last")
-        )
-        per_file = stored(per_file, f"{run}/counts-{passes}")
-        closed = per_file.filter("not open")
-        counts = closed if counts is None else counts.unionByName(closed)
-        if per_file.filter("open").isEmpty():
-            break
-        values = stored(walked.filter("open"), f"{run}/values-{passes}")
-        passes += 1
-    return counts.filter("path is not null").groupBy("table_name", "path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"), F.count_distinct("source_file").alias("files"),
-        F.min("first").alias("first_snapshot_at"), F.max("last").alias("last_snapshot_at"),
+    counted = F.udf(count_fields, _COUNTS, useArrow=False)("raw_data")  # Arrow would move thousands of texts at once
+    fields = documents.select("table_name", "source_file", "snapshot_at", F.inline(counted))
+    return fields.groupBy("table_name", "path", "json_type").agg(
+        F.sum("n").alias("occurrences"), F.count_distinct("source_file").alias("files"),
+        F.min("snapshot_at").alias("first_snapshot_at"), F.max("snapshot_at").alias("last_snapshot_at"),
     )
