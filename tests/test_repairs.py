@@ -82,3 +82,11 @@ def test_scoring_uses_the_saved_model(spark, data_dir, monkeypatch):
     io_jobs.outcome_model_training(spark, root)
     monkeypatch.setattr(outcome, "train", None)
     assert io_jobs.outcome_probabilities(spark, root).count() > 0
+
+
+def test_scoring_reads_each_document_once(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    monkeypatch.setattr(io_jobs, "TRAIN_BEFORE", datetime(2025, 6, 1, tzinfo=timezone.utc))
+    scored = io_jobs.outcome_probabilities(spark, root)
+    assert scored.count() > 0
+    assert "parse_json" not in scored._jdf.queryExecution().optimizedPlan().toString()

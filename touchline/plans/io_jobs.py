@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from touchline.operators import marts, outcome, ratings, reports
+from touchline.operators import fixtures, marts, outcome, ratings, reports
 from touchline.operators.selection import stored
 from touchline.plans import jobs, refresh
 from touchline.plans.jobs import COMPETITION, LOADED_AT, TRAIN_BEFORE
@@ -191,12 +191,10 @@ RATING_ITERATIONS = 1000
 RATING_PERSIST_EVERY = 5
 
 
-def _examples(spark: SparkSession, root: str, run: str) -> DataFrame:
+def _examples(spark: SparkSession, latest: DataFrame, standings: DataFrame, run: str) -> DataFrame:
     """Labelled examples, written once to the run folder so training passes read them cheaply."""
     path = f"{run}/examples"
-    outcome.labelled_examples(
-        jobs.fixture_latest_state(spark, root), jobs.stage_standings(spark, root)
-    ).write.mode("overwrite").parquet(path)
+    outcome.labelled_examples(latest, standings).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -220,17 +218,25 @@ def _saved_model(spark: SparkSession, root: str) -> PipelineModel | None:
 def outcome_model_training(spark: SparkSession, root: str) -> DataFrame:
     """Train on fixtures before the split instant, save the model, report both splits."""
     run = new_run_dir(spark, "outcome_model_training")
-    examples = _examples(spark, root, run)
+    examples = _examples(spark, jobs.fixture_latest_state(spark, root), jobs.stage_standings(spark, root), run)
     return outcome.evaluate(_train(spark, root, run, examples), examples, TRAIN_BEFORE)
 
 
 def outcome_probabilities(spark: SparkSession, root: str) -> DataFrame:
-    """Score every distinct unplayed match with the saved outcome model; train one first if none is saved."""
+    """Score every distinct unplayed match with the saved outcome model; train one first if none is saved.
+
+    Documents are parsed once: training and scoring share the staged rows.
+    """
+    run = new_run_dir(spark, "outcome_probabilities")
+    standings = stored(jobs.stage_standings(spark, root), f"{run}/standings")
     model = _saved_model(spark, root)
     if model is None:
-        run = new_run_dir(spark, "outcome_probabilities")
-        model = _train(spark, root, run, _examples(spark, root, run))
-    return outcome.score_unplayed(model, jobs.unplayed_fixtures(spark, root), jobs.stage_standings(spark, root))
+        fixtures_staged = jobs.staged_fixtures(spark, root)
+        model = _train(spark, root, run, _examples(spark, fixtures.latest_state(fixtures_staged), standings, run))
+    else:
+        fixtures_staged = jobs.stage_fixtures(spark, root)
+    unplayed = stored(fixtures.unplayed(fixtures_staged), f"{run}/unplayed")
+    return outcome.score_unplayed(model, unplayed, standings)
 
 
 def team_strength_ratings(spark: SparkSession, root: str) -> DataFrame:
