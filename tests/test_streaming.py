@@ -43,6 +43,14 @@ def _standings_files(spark):
     return first, newer
 
 
+def test_incremental_load_sorts_texts_once(spark):
+    first, _ = _standings_files(spark)
+    batch = first.withColumn("table_name", F.split("source_file", "/")[0]).withColumn("path_month", load.path_month(F.col("source_file")))
+    written = load.one_per_path(batch, 3).withColumn("batch_id", F.lit(0)).sortWithinPartitions(*load.PARTITIONS)
+    assert written.count() == 2
+    assert written._jdf.queryExecution().executedPlan().toString().count(" Sort [") == 1
+
+
 def test_incremental_load_restart_and_rerun(spark, scratch):
     first, newer = _standings_files(spark)
     landing, target, ckpt = f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/ckpt"
