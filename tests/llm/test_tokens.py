@@ -31,6 +31,14 @@ def test_encoder_matches_the_tokenizer():
         assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_after_a_newline_are_remembered_apart():
+    encode, library = Encoder(BYTES), Tokenizer.from_file(BYTES)
+    text = "one two.\nThree four.\nÉté five\nsix.\n\nSeven"
+    assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert encode.line_start.keys() == {"Three", "Été", "six.\n\nSeven"}
+    assert encode.rest.keys() == {"."}
+
+
 def test_backtracking_matches_the_library():
     encode, library = PieceEncoder(PIECES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
     assert encode.by_word

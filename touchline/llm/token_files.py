@@ -16,6 +16,7 @@ import json
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,6 +40,7 @@ _GAP = re.compile(r"(?<=\S) (?=\S)")
 _LETTERS = regex.compile(r"\p{L}+")
 #: Byte-level tokenizers write bytes as characters; those that aren't printable come after 255, in order.
 _BYTE_LEVEL = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
+_ALPHABET = "".join(chr(_BYTE_LEVEL.get(byte, byte)) for byte in range(256))
 
 
 class _Unsafe(Exception):
@@ -48,7 +50,7 @@ class _Unsafe(Exception):
 class Encoder:
     """Encodes whole texts with a tokenizer file, giving little-endian 32-bit ids.
 
-    Byte-level tokenizers split a text before each single space and after each run of letters anyway. So its words
+    Byte-level tokenizers split a text at each single space or newline and after each run of letters anyway. So its words
     are encoded apart, each new one once, and remembered; that never changes a result. Other tokenizers get each
     text whole.
     """
@@ -58,29 +60,40 @@ class Encoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for each core
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize  # asking for the model takes as long as a short word
         settings = json.loads(self.tokenizer.to_str())
         split = settings["pre_tokenizer"] or {}
         self.by_word = settings["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
         self.special = [token["content"] for token in settings["added_tokens"]]
         self.after_space = Units(self._after_space, self.MOST)
+        self.line_start = Units(self._line_start, self.MOST // 10)
         self.rest = Units(self.whole, self.MOST // 10)
+        self.newline = self.whole("\n")
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _letters(self, word: str) -> bytes:
-        """A space and letters: one unit of merging, which the model takes in the byte-level alphabet."""
-        found = self.tokenizer.model.tokenize(f" {word}".encode().decode("latin-1").translate(_BYTE_LEVEL))
-        return array("I", [token.id for token in found]).tobytes()
+        """Letters, with or without a space before: one unit of merging, which the model takes in the byte-level alphabet."""
+        unit = charmap_decode(word.encode(), "strict", _ALPHABET)[0]
+        return array("I", [token.id for token in self.merge(unit)]).tobytes()
+
+    def _line_start(self, word: str) -> bytes:
+        return self._letters(word) if _LETTERS.fullmatch(word) else self.whole(word)
 
     def _after_space(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self._letters(" " + word)
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Unsafe
+        line, newline, following = word.partition("\n")
+        if newline and not line[-1].isspace() and not following[0].isspace():
+            return self.after_space[line] + self.newline + self.line_start[following]
         head = _LETTERS.match(word)
         if not head:
             return self.whole(" " + word)
         if head.end() == len(word):
-            return self._letters(word)
+            return self._letters(" " + word)
         return self.after_space[head[0]] + self.rest[word[head.end() :]]
 
     def __call__(self, text: str) -> bytes:
