@@ -1,6 +1,8 @@
 import random
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from touchline.llm import suffix_dedup
@@ -52,3 +54,14 @@ def test_empty_and_short_texts(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], kind)).count() == 0
     found = remove_repeated_bytes(spark.createDataFrame([(1, None, "x"), (2, "short", None), (3, "short", "y")], kind)).collect()
     assert sorted((r.id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found) == [(1, 0, 0, b""), (2, 5, 0, b"short"), (3, 5, 0, b"short")]
+
+
+def test_ranks_spread_evenly_over_buckets():
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("abcdefghij ", k=2000)) for _ in range(40)]
+    group, buckets = suffix_dedup._Group(pa.table({"id": range(40), "text": texts}), 50), 16
+    halves = np.unique(group.half_ranks())
+    blocks, _, _, _, _ = suffix_dedup._block_questions(*group.block_ranks(np.ones(len(group.half_ranks()), bool)))
+    for ranks in (halves, blocks):
+        sizes = suffix_dedup._questions(0, buckets, ranks, None, b"")["size"].to_numpy()[:-1]
+        assert len(sizes) == buckets and sizes.max() < 1.3 * sizes.mean()

@@ -106,6 +106,14 @@ class Blocks:
         within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
         return np.repeat(self.first[block], many) + within, np.repeat(block, many)
 
+    def spots(self, some: np.ndarray | slice, half: int) -> np.ndarray:
+        """The rank of what follows the chosen positions of some blocks, for half a window.
+
+        Positions are chosen for their small ranks, which would crowd into the first buckets. The product with an odd number
+        spreads them evenly and keeps different ones different.
+        """
+        return self.ranks.at(self.chosen[some], half) * _A
+
 
 def find_blocks(texts: pa.Table, window: int) -> tuple[Blocks, np.ndarray, np.ndarray]:
     """The blocks of some texts, their bytes, and where each text begins."""
@@ -189,7 +197,7 @@ class _Group:
 
     def half_ranks(self) -> np.ndarray:
         half = self.window // 2
-        return np.concatenate([b.ranks.at(b.chosen, half) for b, _, _ in self.blocks()])
+        return np.concatenate([b.spots(slice(None), half) for b, _, _ in self.blocks()])
 
     def block_ranks(self, alive: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each living block: the rank of its chosen position, its own rank, and its document."""
@@ -200,7 +208,7 @@ class _Group:
             first, last, chosen = b.first[some], b.last[some], b.chosen[some]
             shape = ((chosen - first) * self.window + last - first).astype(np.uint64)
             own = joined(joined(b.ranks.at(first, self.window), b.ranks.at(last, self.window)), shape)
-            out.append((b.ranks.at(chosen, self.window // 2), own, b.ids[some]))
+            out.append((b.spots(some, self.window // 2), own, b.ids[some]))
         return tuple(map(np.concatenate, zip(*out, strict=True)))
 
     def window_ranks(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
